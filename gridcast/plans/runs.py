@@ -20,6 +20,8 @@ from gridcast.operators import layers
 from gridcast.operators import models as md
 from gridcast.operators import odds as od
 from gridcast.operators import players as pl
+from gridcast.operators import rca as rc
+from gridcast.operators import reports as rp
 from gridcast.plans.tables import RUN_TIME, Lake
 from gridcast.sources import ingest
 
@@ -436,3 +438,188 @@ def team_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return layers.player_statistics(layers.silver_players(lake(spark, folder).raw("rosters")))
+
+
+# --- root causes -------------------------------------------------------------------------------
+
+
+def missed_grades(spark: SparkSession, folder: str) -> DataFrame:
+    return rc.missed_grades(grades(lake(spark, folder))).select("grade_id", "game_id", "miss_types")
+
+
+def _pit_targets(lk: Lake) -> DataFrame:
+    return cal.training_targets(lk.schedule).select("game_id", "league_id", "season", "week", "home_team", "away_team")
+
+
+def point_in_time_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    lk = lake(spark, folder)
+    p = rc.point_in_time_profiles(lk.results, _pit_targets(lk))
+    return p.select("game_id", *[f"{s}_profile_{c}" for s in ("home", "away") for c in ("games", "pf_mean", "pa_mean")])
+
+
+def game_signals(spark: SparkSession, folder: str) -> DataFrame:
+    lk = lake(spark, folder)
+    return rc.game_signals(lk.plays, lk.schedule)
+
+
+def profile_swing(spark: SparkSession, folder: str) -> DataFrame:
+    lk = lake(spark, folder)
+    t = _pit_targets(lk)
+    p = rc.point_in_time_profiles(lk.results, t).join(lk.schedule.select("game_id", "home_score", "away_score"), "game_id")
+    return rc.profile_swing(p, F.col("home_score"), F.col("away_score")).select("game_id", "home_pf_swing", "away_pf_swing")
+
+
+def rca_rows(lk: Lake) -> DataFrame:
+    """Root-cause rows for every missed grade of the logged predictions."""
+    g = grades(lk)
+    snap = feat.ratings_snapshot(lk.ratings, g.select("league_id", "season", "week").distinct())
+    return rc.rca_report(
+        g, lk.pick_log, lk.results, lk.plays, lk.schedule, lk.rating_games, snap,
+        F.lit("rca-standard"), F.col("prediction_run_id"), RUN_TIME,
+    )
+
+
+def projection_stages(spark: SparkSession, folder: str) -> DataFrame:
+    return rca_rows(lake(spark, folder)).select(
+        "grade_id", "game_id", "stage_source", "stage_pbp_home", "stage_pbp_away", "stage_nfelo_home",
+        "stage_nfelo_away", "stage_market_home", "stage_market_away", "profile_source", "rca_home_games",
+        "rca_away_games", "rca_home_pf_mean", "rca_home_pa_mean", "rca_away_pf_mean", "rca_away_pa_mean",
+    )
+
+
+def rank_causes(spark: SparkSession, folder: str) -> DataFrame:
+    return rc.explode_causes(rca_rows(lake(spark, folder)))
+
+
+def rca_report(spark: SparkSession, folder: str) -> DataFrame:
+    return rca_rows(lake(spark, folder))
+
+
+def unanalyzed_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Grades not yet explained, against a root-cause log holding the 2025 season's misses."""
+    g = grades(lake(spark, folder))
+    log = rc.missed_grades(g.where(F.col("season") == 2025)).select("grade_id")
+    return rc.unanalyzed_misses(g, log)
+
+
+def pick_miss_view(spark: SparkSession, folder: str) -> DataFrame:
+    lk = lake(spark, folder)
+    return rc.pick_miss_view(grades(lk), rca_rows(lk))
+
+
+def explode_causes(spark: SparkSession, folder: str) -> DataFrame:
+    return rc.explode_causes(rca_rows(lake(spark, folder)))
+
+
+def miss_narratives(spark: SparkSession, folder: str) -> DataFrame:
+    return rc.miss_narratives(rca_rows(lake(spark, folder)))
+
+
+# --- reports -----------------------------------------------------------------------------------
+
+
+def _board(lk: Lake) -> DataFrame:
+    return rp.latest_picks(lk.pick_log)
+
+
+def latest_picks(spark: SparkSession, folder: str) -> DataFrame:
+    return _board(lake(spark, folder)).select(
+        "game_id", "prediction_id", "spread_pick", "spread_confidence", "total_pick", "total_confidence"
+    )
+
+
+def period_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.period_counts(lake(spark, folder).pick_log)
+
+
+def high_confidence_picks(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.high_confidence_picks(_board(lake(spark, folder))).select(
+        "league_id", F.col("rank").cast("int").alias("rank"), "game_id", "spread_confidence", "total_confidence"
+    )
+
+
+def pick_board_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.pick_board_summary(_board(lake(spark, folder)))
+
+
+def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.model_leaderboard(grades(lake(spark, folder))).withColumn("rank", F.col("rank").cast("int"))
+
+
+def pick_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.pick_metrics(grades(lake(spark, folder)), ("season", "week"))
+
+
+def best_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.best_weeks(grades(lake(spark, folder))).withColumn("rank", F.col("rank").cast("int"))
+
+
+def cause_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.cause_summary(rca_rows(lake(spark, folder)))
+
+
+def cause_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.cause_by_week(rca_rows(lake(spark, folder)))
+
+
+def missed_picks(spark: SparkSession, folder: str) -> DataFrame:
+    """Missed spread picks of each league's latest graded season."""
+    g = rc.missed_grades(grades(lake(spark, folder)))
+    seasons = g.groupBy("league_id").agg(F.max("season").alias("season"))
+    return rp.missed_picks(g, seasons).select("grade_id", "game_id", "season", "week", "spread_pick", "spread_confidence")
+
+
+def game_detail(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.game_detail(rca_rows(lake(spark, folder)))
+
+
+def turnover_misses(spark: SparkSession, folder: str) -> DataFrame:
+    lk = lake(spark, folder)
+    return rp.turnover_misses(rc.missed_grades(grades(lk)), rc.game_signals(lk.plays, lk.schedule)).select(
+        "grade_id", "game_id", "game_home_turnovers", "game_away_turnovers"
+    )
+
+
+def miss_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.miss_type_counts(rc.missed_grades(grades(lake(spark, folder))))
+
+
+def stage_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    lk = lake(spark, folder)
+    stages = lk.pick_log.select(
+        "prediction_id", *[f"{k}_proj_{s}" for k in ("pbp", "nfelo", "market") for s in ("home", "away")]
+    ).dropDuplicates(["prediction_id"])
+    missed = rc.missed_grades(grades(lk)).join(stages, "prediction_id", "left")
+    return rp.stage_comparison(missed)
+
+
+def _current_loaded_weeks(lk: Lake) -> DataFrame:
+    loaded = cal.loaded_weeks(lk.plays)
+    latest = loaded.groupBy("league_id").agg(F.max("season").alias("season"))
+    return loaded.join(latest, ["league_id", "season"], "left_semi")
+
+
+def team_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Team scoring over all loaded weeks of each league's latest season."""
+    lk = lake(spark, folder)
+    return rp.team_scoring(lk.results, _current_loaded_weeks(lk))
+
+
+def net_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    lk = lake(spark, folder)
+    return rp.net_ratings(rp.team_scoring(lk.results, _current_loaded_weeks(lk)))
+
+
+def top_teams(spark: SparkSession, folder: str) -> DataFrame:
+    lk = lake(spark, folder)
+    weeks = rp.recent_loaded_weeks(cal.loaded_weeks(lk.plays), 4)
+    return rp.top_teams(rp.net_ratings(rp.team_scoring(lk.results, weeks))).withColumn("rank", F.col("rank").cast("int"))
+
+
+def localize_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    p = lake(spark, folder).pick_log
+    return p.select(
+        "prediction_id",
+        rp.localize_timestamp(F.col("predicted_at")).alias("predicted_at_la"),
+        rp.localize_timestamp(F.col("kickoff_et")).alias("kickoff_la"),
+    )
