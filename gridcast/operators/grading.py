@@ -82,12 +82,12 @@ GRADE_CONTEXT = (
 )
 
 
-def grade_predictions(predictions: DataFrame, schedule: DataFrame) -> DataFrame:
+def grade_predictions(predictions: DataFrame, schedule: DataFrame, carry=()) -> DataFrame:
     """Grade each prediction of a scored game with the schedule's score and closing lines.
 
     Exact repeats collapse. `*_correct` is NULL on a push or without a pick; errors are projected
     minus actual (2 dp); `grade_id` is the prediction id. The schedule's lines, `game_type` and
-    `gameday` replace the prediction's.
+    `gameday` replace the prediction's. `carry` names extra prediction columns to keep.
     """
     g = scored_games(schedule).select(
         "game_id",
@@ -146,6 +146,7 @@ def grade_predictions(predictions: DataFrame, schedule: DataFrame) -> DataFrame:
         "home_spread",
         "total_line",
         *GRADE_CONTEXT,
+        *carry,
     )
 
 

@@ -80,7 +80,8 @@ def normal_draws(spark: SparkSession, n: int, seed: int) -> DataFrame:
 
 
 def sampled_probabilities(
-    slate: DataFrame, home: str, away: str, home_std: str, away_std: str, cfg: SimulationConfig = SimulationConfig()
+    slate: DataFrame, home: str, away: str, home_std: str, away_std: str, cfg: SimulationConfig = SimulationConfig(),
+    keys=("game_id",),
 ) -> DataFrame:
     """Cover and over/under shares from `n` independent normal score draws per side.
 
@@ -91,8 +92,9 @@ def sampled_probabilities(
     spark = slate.sparkSession
     draws = F.broadcast(normal_draws(spark, cfg.n_simulations, cfg.random_seed))
     floor = F.lit(cfg.std_floor)
+    keys = list(keys)
     g = slate.select(
-        "game_id",
+        *keys,
         F.col(home).alias("_h"),
         F.col(away).alias("_a"),
         F.greatest(F.col(home_std), floor).alias("_hs"),
@@ -100,23 +102,23 @@ def sampled_probabilities(
         "home_spread",
         "away_spread",
         "total_line",
-    ).repartition("game_id")
+    ).repartition(*keys)
     x = g.crossJoin(draws)
     hs = F.greatest(F.col("_h") + F.col("_hs") * F.col("z_home"), F.lit(0.0))
     as_ = F.greatest(F.col("_a") + F.col("_as") * F.col("z_away"), F.lit(0.0))
-    x = x.select("game_id", "home_spread", "away_spread", "total_line", hs.alias("hs"), as_.alias("as_"))
+    x = x.select(*keys, "home_spread", "away_spread", "total_line", hs.alias("hs"), as_.alias("as_"))
 
     def share(cond: Column) -> Column:
         # A NULL condition (no line) stays NULL, so a market without a line gets no probability.
         return F.avg(cond.cast("double"))
 
-    probs = x.groupBy("game_id").agg(
+    probs = x.groupBy(*keys).agg(
         share(F.col("hs") - F.col("as_") + F.col("home_spread") > 0).alias("home_cover_pct"),
         share(F.col("as_") - F.col("hs") + F.col("away_spread") > 0).alias("away_cover_pct"),
         share(F.col("hs") + F.col("as_") > F.col("total_line")).alias("over_pct"),
         share(F.col("hs") + F.col("as_") < F.col("total_line")).alias("under_pct"),
     )
-    return slate.join(probs, "game_id", "left")
+    return slate.join(probs, keys, "left")
 
 
 def score_grid(spark: SparkSession, max_points: int = 60) -> DataFrame:
@@ -257,11 +259,17 @@ def monte_carlo_stages(inp: ModelInputs, nfelo_blend: float | Column | None = No
     return feat.market_blend(m, "nfelo_home", "nfelo_away", cfg.market_blend)
 
 
-def model_monte_carlo(inp: ModelInputs, nfelo_blend: float | Column | None = None) -> DataFrame:
-    """Seeded Monte Carlo: stages, then normal draws around the market-stage means."""
+def model_monte_carlo(inp: ModelInputs, nfelo_blend: float | Column | None = None, keys=("game_id",)) -> DataFrame:
+    """Seeded Monte Carlo: stages, then normal draws around the market-stage means.
+
+    `keys` identify one slate row (add a parameter column such as a blend weight to score several
+    parameter sets in one plan).
+    """
     staged = monte_carlo_stages(inp, nfelo_blend)
-    probs = sampled_probabilities(staged, "market_home", "market_away", "home_std", "away_std", inp.config.simulation)
-    return pick_rows(probs, "monte_carlo", "market_home", "market_away", _stages(probs))
+    probs = sampled_probabilities(staged, "market_home", "market_away", "home_std", "away_std", inp.config.simulation, keys)
+    extra = _stages(probs)
+    extra.update({k: F.col(k) for k in keys if k != "game_id"})
+    return pick_rows(probs, "monte_carlo", "market_home", "market_away", extra)
 
 
 def _normal_model(df: DataFrame, home: Column, away: Column, margin: Column, total: Column) -> DataFrame:

@@ -22,7 +22,11 @@ from gridcast.operators import odds as od
 from gridcast.operators import players as pl
 from gridcast.operators import rca as rc
 from gridcast.operators import reports as rp
+from gridcast.plans import checks as ck
+from gridcast.plans import jobs
 from gridcast.plans.tables import RUN_TIME, Lake
+from gridcast.session import checkpoint_dir
+from gridcast.sources.sinks import TableStore
 from gridcast.sources import ingest
 
 # As-of time of the calendar runs: a Wednesday late in the 2026 season.
@@ -623,3 +627,82 @@ def localize_timestamps(spark: SparkSession, folder: str) -> DataFrame:
         rp.localize_timestamp(F.col("predicted_at")).alias("predicted_at_la"),
         rp.localize_timestamp(F.col("kickoff_et")).alias("kickoff_la"),
     )
+
+
+# --- jobs --------------------------------------------------------------------------------------
+
+RUN_ISO = "2026-11-25T08:00:00-05:00"
+
+
+def new_store(spark: SparkSession, label: str) -> TableStore:
+    """A fresh table root for one run, inside the shared folder named by `spark.checkpoint.dir`."""
+    import uuid
+
+    return TableStore(spark, f"{checkpoint_dir(spark)}/gridcast-tables/{label}-{uuid.uuid4().hex[:12]}")
+
+
+def bootstrap_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """All bootstrap checks per league (the gate itself is `quality.enforce`)."""
+    return ck.bootstrap_checks(lake(spark, folder))
+
+
+def weekly_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly checks of the largest league (league 1) for its current season."""
+    ids = spark.createDataFrame([(1,)], "league_id bigint")
+    return ck.weekly_checks(lake(spark, folder), ids).drop("league_id")
+
+
+def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from gridcast.operators.quality import duplicate_keys as dup
+
+    lk = lake(spark, folder)
+    return dup(
+        {
+            "games": (lk.raw("games"), ["game_id"]),
+            "plays": (lk.raw("plays"), ["game_id", "play_id"]),
+            "rosters": (lk.raw("rosters"), ["season", "gsis_id", "week", "team"]),
+            "pick_log": (lk.raw("pick_log"), ["prediction_id"]),
+        }
+    )
+
+
+def predict_week(spark: SparkSession, folder: str) -> DataFrame:
+    lk = lake(spark, folder)
+    return jobs.predict_week(lk, new_store(spark, "predict"), "run-2026-standard", RUN_ISO)
+
+
+def grade_week(spark: SparkSession, folder: str) -> DataFrame:
+    lk = lake(spark, folder)
+    out = jobs.grade_week(lk, new_store(spark, "grade"), lk.pick_log, "grade-standard", RUN_TIME)
+    return out.select(
+        "prediction_id", "game_id", "season", "week", "spread_pick", "total_pick", "actual_spread_result",
+        "actual_total_result", "spread_correct", "total_correct",
+    )
+
+
+def backfill_grades(spark: SparkSession, folder: str) -> DataFrame:
+    lk = lake(spark, folder)
+    return jobs.backfill_grades(lk, new_store(spark, "backfill"), lk.pick_log, "backfill-standard", RUN_TIME)
+
+
+def backtest_season(spark: SparkSession, folder: str) -> DataFrame:
+    lk = lake(spark, folder)
+    return jobs.backtest_season(lk, new_store(spark, "backtest"), jobs.finished_seasons(lk), RUN_ISO)
+
+
+def blend_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    lk = lake(spark, folder)
+    return jobs.blend_sweep(lk, new_store(spark, "sweep"), jobs.finished_seasons(lk), RUN_ISO)
+
+
+def multi_league_weekly_run(spark: SparkSession, folder: str) -> DataFrame:
+    lk = lake(spark, folder)
+    return jobs.multi_league_weekly_run(lk, new_store(spark, "weekly"), "weekly-standard", RUN_ISO)
+
+
+def ingest_feed_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed odds of each league's weeks whose coverage passes, upserted into fresh odds tables."""
+    lk = lake(spark, folder)
+    gate = od.coverage_gate(lk.schedule, lk.feed_odds).where("passed").where(F.col("matched") > 0)
+    out = jobs.ingest_feed_odds(lk, new_store(spark, "feed"), gate.select("league_id", "season", "week"))
+    return out.select(*[c for c in od.FEED_ODDS_COLUMNS if c != "league_id"])
