@@ -21,13 +21,8 @@ def col_of(value) -> Column:
 
 
 def round_to(value, digits: int) -> Column:
-    """Round half up to `digits` decimals, computed in doubles.
-
-    `floor(x * 10^d + 0.5 + 1e-6) / 10^d` gives the same digits in every engine, unlike the
-    decimal-based `round`, so stored values can be compared across Spark and SQL checks.
-    """
-    scale = float(10**digits)
-    return F.floor(col_of(value) * F.lit(scale) + F.lit(0.5 + 1e-6)) / F.lit(scale)
+    """Round half away from zero to `digits` decimals, as SQL's ROUND does."""
+    return F.round(col_of(value), digits)
 
 
 def nan_to_null(value) -> Column:
