@@ -64,9 +64,10 @@ def model_leaderboard(grades: DataFrame, threshold: float = 0.55) -> DataFrame:
         round_to(F.try_divide(F.count_if("spread_correct"), F.count("spread_correct")), 3).alias("spread_accuracy"),
         round_to(F.try_divide(F.count_if("total_correct"), F.count("total_correct")), 3).alias("total_accuracy"),
         F.count_if(hc & F.col("spread_correct")).alias("hc_hits"),
-        F.count_if(hc).alias("hc_games"),
+        F.count_if(hc & F.col("spread_correct").isNotNull()).alias("hc_games"),
     ).withColumn("hc_rate", round_to(F.try_divide(F.col("hc_hits"), F.col("hc_games")), 3))
-    w = Window.orderBy(F.desc_nulls_last("spread_accuracy"), "model_id")
+    # One row per model, so this unpartitioned window sorts a handful of rows.
+    w = Window.orderBy(F.desc_nulls_last("spread_accuracy"), F.desc("games"), "model_id")
     return agg.withColumn("rank", F.row_number().over(w))
 
 
