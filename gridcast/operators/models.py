@@ -2,9 +2,9 @@
 
 Every model maps a slate (one row per game with its lines) plus shared feature tables to the same
 pick-row shape (`PICK_COLUMNS`). Probabilities are Column expressions (closed-form normal law,
-logistic scores) or bounded cross joins against broadcast helper tables: the Monte Carlo draws
-(`n` rows) and the Poisson score grid (61 x 61 rows). Both helpers have a size fixed by a parameter,
-never by the data, so broadcasting them is safe at any scale.
+logistic scores) or per-game generators: each game row expands into its `n` Monte Carlo draws or its
+61 x 61 Poisson score grid inside the task that holds it and is summed back map-side, so neither
+needs a join or a broadcast and only one partial row per game leaves a task.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.config import ENSEMBLE_WEIGHTS, MODEL_IDS, ModelConfig, SimulationConfig
@@ -60,23 +61,21 @@ def normal_probabilities(df: DataFrame, margin: Column, total: Column, home_std:
     )
 
 
-def _uniform(seed: int, stream: str) -> Column:
-    """A uniform in (0, 1) from the first 32 bits of md5('seed:i:stream'); the same in any engine."""
-    h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("i").cast("string"), F.lit(stream)))
-    return (F.conv(F.substring(h, 1, 8), 16, 10).cast("double") + F.lit(0.5)) / F.lit(4294967296.0)
+def _uniform(seed: int, stream: int) -> Column:
+    """A uniform in (0, 1) from a 53-bit slice of xxhash64(seed, stream, i), i the draw index."""
+    h = F.xxhash64(F.lit(seed), F.lit(stream), F.col("i"))
+    return (F.shiftrightunsigned(h, 11).cast("double") + F.lit(0.5)) / F.lit(float(2**53))
 
 
-def normal_draws(spark: SparkSession, n: int, seed: int) -> DataFrame:
-    """`n` pairs of independent standard normal draws by Box-Muller over hashed uniforms.
+def normal_draw_columns(seed: int) -> tuple[Column, Column]:
+    """Two independent standard normal draws (Box-Muller) for draw index column `i`.
 
-    The table depends only on `(n, seed)`, not on partitioning, so every game sees the same draws.
+    The draws depend only on `(seed, i)`, never on the game or the partitioning, so every game sees
+    the same `n` draws and a rerun reproduces every share exactly.
     """
-    u1, u2 = _uniform(seed, "u1"), _uniform(seed, "u2")
+    u1, u2 = _uniform(seed, 1), _uniform(seed, 2)
     r = F.sqrt(F.lit(-2.0) * F.log(u1))
-    return spark.range(n).withColumnRenamed("id", "i").select(
-        (r * F.cos(F.lit(2 * math.pi) * u2)).alias("z_home"),
-        (r * F.sin(F.lit(2 * math.pi) * u2)).alias("z_away"),
-    )
+    return r * F.cos(F.lit(2 * math.pi) * u2), r * F.sin(F.lit(2 * math.pi) * u2)
 
 
 def sampled_probabilities(
@@ -86,11 +85,11 @@ def sampled_probabilities(
     """Cover and over/under shares from `n` independent normal score draws per side.
 
     Deviations are floored at `std_floor`; scores are clipped at 0 and not rounded; all comparisons
-    are strict. The draws are broadcast (their size is the parameter `n`) and the slate is spread
-    over tasks by `game_id`, so each task aggregates its own games map-side.
+    are strict. Each game row is expanded to its `n` draws inside the task that holds it (a
+    generator, not a join) and the shares are combined map-side, so only one partial row per game
+    and task is shuffled. Games are spread over tasks by key first, so a slate of many games uses
+    every core.
     """
-    spark = slate.sparkSession
-    draws = F.broadcast(normal_draws(spark, cfg.n_simulations, cfg.random_seed))
     floor = F.lit(cfg.std_floor)
     keys = list(keys)
     g = slate.select(
@@ -103,9 +102,10 @@ def sampled_probabilities(
         "away_spread",
         "total_line",
     ).repartition(*keys)
-    x = g.crossJoin(draws)
-    hs = F.greatest(F.col("_h") + F.col("_hs") * F.col("z_home"), F.lit(0.0))
-    as_ = F.greatest(F.col("_a") + F.col("_as") * F.col("z_away"), F.lit(0.0))
+    x = g.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(cfg.n_simulations - 1))))
+    z_home, z_away = normal_draw_columns(cfg.random_seed)
+    hs = F.greatest(F.col("_h") + F.col("_hs") * z_home, F.lit(0.0))
+    as_ = F.greatest(F.col("_a") + F.col("_as") * z_away, F.lit(0.0))
     x = x.select(*keys, "home_spread", "away_spread", "total_line", hs.alias("hs"), as_.alias("as_"))
 
     def share(cond: Column) -> Column:
@@ -121,39 +121,31 @@ def sampled_probabilities(
     return slate.join(probs, keys, "left")
 
 
-def score_grid(spark: SparkSession, max_points: int = 60) -> DataFrame:
-    """All `(i, j)` score pairs in `0..max_points` with `ln(i!)` and `ln(j!)`."""
-
-    def lnfact(c: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(1), F.greatest(c, F.lit(1))), F.lit(0.0), lambda acc, k: acc + F.log(k))
-
-    pts = spark.range(max_points + 1).select(F.col("id").cast("int").alias("k"))
-    pts = pts.select("k", F.when(F.col("k") == 0, F.lit(0.0)).otherwise(lnfact(F.col("k"))).alias("lf"))
-    return pts.select(F.col("k").alias("i"), F.col("lf").alias("lf_i")).crossJoin(
-        pts.select(F.col("k").alias("j"), F.col("lf").alias("lf_j"))
-    )
+def poisson_pmf(rate: Column, max_points: int) -> Column:
+    """Array of Poisson probabilities of `0..max_points` points at `rate` (log-space, ln k! summed)."""
+    ks = F.sequence(F.lit(0), F.lit(max_points))
+    lnfact = lambda k: F.aggregate(F.sequence(F.lit(1), F.greatest(k, F.lit(1))), F.lit(0.0), lambda acc, j: acc + F.log(j))
+    return F.transform(ks, lambda k: F.exp(k * F.log(rate) - rate - F.when(k == 0, F.lit(0.0)).otherwise(lnfact(k))))
 
 
 def poisson_probabilities(slate: DataFrame, home: str, away: str, max_points: int = 60) -> DataFrame:
     """Probabilities from independent Poisson scores summed over the `0..max_points` grid.
 
     Rates are at least 0.5. Mass where an inequality is an equality (a push) or outside the grid
-    counts for neither side; nothing is renormalized.
+    counts for neither side; nothing is renormalized. Each game's two probability arrays are
+    expanded into its score grid inside its own task and summed map-side.
     """
-    grid = F.broadcast(score_grid(slate.sparkSession, max_points))
     g = slate.select(
         "game_id",
-        F.greatest(F.col(home), F.lit(0.5)).alias("_lh"),
-        F.greatest(F.col(away), F.lit(0.5)).alias("_la"),
+        poisson_pmf(F.greatest(F.col(home), F.lit(0.5)), max_points).alias("_ph"),
+        poisson_pmf(F.greatest(F.col(away), F.lit(0.5)), max_points).alias("_pa"),
         "home_spread",
         "away_spread",
         "total_line",
     )
-    x = g.crossJoin(grid)
-    p = F.exp(
-        F.col("i") * F.log("_lh") - F.col("_lh") - F.col("lf_i") + F.col("j") * F.log("_la") - F.col("_la") - F.col("lf_j")
-    )
-    x = x.select("game_id", "home_spread", "away_spread", "total_line", "i", "j", p.alias("p"))
+    x = g.select("game_id", "home_spread", "away_spread", "total_line", "_pa", F.posexplode("_ph").alias("i", "p_i"))
+    x = x.select("game_id", "home_spread", "away_spread", "total_line", "i", "p_i", F.posexplode("_pa").alias("j", "p_j"))
+    x = x.select("game_id", "home_spread", "away_spread", "total_line", "i", "j", (F.col("p_i") * F.col("p_j")).alias("p"))
 
     def mass(line: str, cond: Column) -> Column:
         return F.when(F.first(F.col(line)).isNotNull(), F.sum(F.when(cond, F.col("p")).otherwise(0.0)))
@@ -423,19 +415,21 @@ def model_ensemble(picks: DataFrame, group=("prediction_run_id", "game_id"), wei
 
 
 def all_models(inp: ModelInputs, model_ids=MODEL_IDS) -> DataFrame:
-    """Run the chosen families and stack their pick rows; the ensemble always blends all seven."""
+    """Run the chosen families and stack their pick rows; the ensemble always blends all seven.
+
+    The seven families are stacked once and kept (one row per game and family, a slate-sized
+    table), so the ensemble reads those rows instead of scoring every family a second time.
+    """
     unknown = [m for m in model_ids if m not in FAMILIES and m != "ensemble"]
     if unknown:
         raise ValueError(f"unknown model ids: {', '.join(unknown)}")
-    frames = {m: FAMILIES[m](inp) for m in FAMILIES if m in model_ids or "ensemble" in model_ids}
-    out = None
-    for m in model_ids:
-        if m == "ensemble":
-            stacked = None
-            for f in frames.values():
-                stacked = f if stacked is None else stacked.unionByName(f, allowMissingColumns=True)
-            frame = model_ensemble(stacked, group=("game_id",))
-        else:
-            frame = frames[m]
-        out = frame if out is None else out.unionByName(frame, allowMissingColumns=True)
+    wanted = [m for m in FAMILIES if m in model_ids or "ensemble" in model_ids]
+    stacked = None
+    for m in wanted:
+        f = FAMILIES[m](inp)
+        stacked = f if stacked is None else stacked.unionByName(f, allowMissingColumns=True)
+    stacked = stacked.persist(StorageLevel.MEMORY_AND_DISK)
+    out = stacked.where(F.col("model_id").isin([m for m in model_ids if m != "ensemble"]))
+    if "ensemble" in model_ids:
+        out = out.unionByName(model_ensemble(stacked, group=("game_id",)), allowMissingColumns=True)
     return out

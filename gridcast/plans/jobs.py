@@ -2,7 +2,7 @@
 
 Jobs compose the operators into one plan per step and write through `TableStore`. No job loops
 over weeks or leagues on the driver: a backtest scores every week of a season in one plan, a blend
-sweep cross-joins the blend values into that plan, and grading covers every pending week at once.
+sweep repeats each slate row once per blend value in that plan, and grading covers every pending week at once.
 The few actions a job takes are small (gates, emptiness checks, counts for reports).
 """
 
@@ -174,7 +174,7 @@ def backtest_picks(
     """Monte Carlo picks for every REG week with odds of the chosen `(league_id, season)` rows.
 
     Profiles are fixed to the prior season. With `blends`, every game is scored once per rating
-    blend value in the same plan (the values are a small parameter table cross-joined in).
+    blend value in the same plan (each slate row is repeated once per value by a generator).
     """
     weeks = cal.weeks_with_odds(lk.schedule, lk.odds, start_week, end_week).join(seasons, ["league_id", "season"], "left_semi")
     slate = cal.week_slate(lk.odds, lk.schedule, weeks, include_completed=True)
@@ -182,8 +182,7 @@ def backtest_picks(
     keys = ("game_id",)
     blend = None
     if blends:
-        params = lk.spark.createDataFrame([(float(b),) for b in blends], "nfelo_blend double")
-        slate = slate.crossJoin(F.broadcast(params))
+        slate = slate.withColumn("nfelo_blend", F.explode(F.array(*[F.lit(float(b)) for b in blends])))
         keys = ("game_id", "nfelo_blend")
         blend = F.col("nfelo_blend")
     inp = lk.model_inputs(slate)

@@ -259,9 +259,9 @@ def ratings_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     lk = lake(spark, folder)
     r = lk.ratings
     seasons = r.groupBy("league_id").agg(F.min("season").alias("lo"), (F.max("season") + 1).alias("hi"))
-    targets = seasons.select(
-        "league_id", F.explode(F.sequence("lo", "hi")).alias("season")
-    ).crossJoin(spark.range(0, 23).select(F.col("id").alias("week")))
+    targets = seasons.select("league_id", F.explode(F.sequence("lo", "hi")).alias("season")).select(
+        "league_id", "season", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(22).cast("bigint"))).alias("week")
+    )
     return feat.ratings_snapshot(r, targets)
 
 

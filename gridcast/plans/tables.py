@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,14 @@ from gridcast.sources.landing import read_landing
 RUN_TIME = datetime(2026, 11, 25, 13, 0, tzinfo=timezone.utc)
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Keep a small derived table in executor memory (spilling to disk) once it is computed.
+
+    A lost executor's blocks are recomputed from the plan, so this only saves work.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class Lake:
     """Lazy landing and derived tables of one folder."""
 
@@ -42,8 +51,12 @@ class Lake:
 
     @cached_property
     def schedule(self) -> DataFrame:
-        """Counted games, one row per game_id (the schedule every model and grade reads)."""
-        return ingest.ingest_schedule(self.games_raw, None, COUNTED_GAME_TYPES, RUN_TIME)
+        """Counted games, one row per game_id (the schedule every model and grade reads).
+
+        One row per game is a small fraction of the play table, and nearly every run reads it, so
+        it is kept once computed.
+        """
+        return keep(ingest.ingest_schedule(self.games_raw, None, COUNTED_GAME_TYPES, RUN_TIME))
 
     @cached_property
     def schedule_all_types(self) -> DataFrame:
@@ -100,25 +113,28 @@ class Lake:
         return od.flatten_feed_odds(self.matched_feed, self.schedule)
 
     # --- features ------------------------------------------------------------------------------
+    # The feature tables below are aggregates (one row per game, or per team and season), orders of
+    # magnitude smaller than the play table they summarise. They are kept once computed so that the
+    # model families, the ensemble and the reports that share them do not rescan the plays.
     @cached_property
     def results(self) -> DataFrame:
-        return feat.game_results(self.plays)
+        return keep(feat.game_results(self.plays))
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return feat.scoring_profiles(self.results)
+        return keep(feat.scoring_profiles(self.results))
 
     @cached_property
     def epa(self) -> DataFrame:
-        return feat.epa_profiles(self.plays)
+        return keep(feat.epa_profiles(self.plays))
 
     @cached_property
     def elo(self) -> DataFrame:
-        return feat.elo_ratings(self.games_clean, self.config.elo)
+        return keep(feat.elo_ratings(self.games_clean, self.config.elo))
 
     @cached_property
     def weights(self) -> DataFrame:
-        return feat.logistic_fit(feat.line_training_set(self.results, self.odds), self.config.logistic)
+        return keep(feat.logistic_fit(feat.line_training_set(self.results, self.odds), self.config.logistic))
 
     @cached_property
     def situational(self) -> DataFrame:
@@ -128,11 +144,15 @@ class Lake:
     def slate(self) -> DataFrame:
         """Each league's upcoming week of its current season, with `profile_season` = prior season."""
         s = cal.week_slate(self.odds, self.schedule)
-        return s.withColumn("profile_season", F.col("season") - 1)
+        return keep(s.withColumn("profile_season", F.col("season") - 1))
 
     def snapshot_for(self, slate: DataFrame) -> DataFrame:
         return feat.ratings_snapshot(self.ratings, slate.select("league_id", "season", "week").distinct())
 
+    @cached_property
+    def slate_snapshot(self) -> DataFrame:
+        return keep(self.snapshot_for(self.slate))
+
     def model_inputs(self, slate: DataFrame | None = None):
         from gridcast.operators.models import ModelInputs
 
@@ -144,7 +164,7 @@ class Lake:
             elo=self.elo,
             weights=self.weights,
             rating_games=self.rating_games,
-            snapshot=self.snapshot_for(s),
+            snapshot=self.slate_snapshot if slate is None else self.snapshot_for(s),
             situational=self.situational,
             config=self.config,
         )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -35,11 +36,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
     A cluster names one folder that every executor can reach; jobs cut long lineages and keep
-    streaming progress there. The setting is read from the session and never invented here.
+    their written tables and streaming progress there. The setting is read from the session. Only a
+    local-mode session (one machine, so its own disk is shared by all tasks) without the setting
+    gets a fresh folder of its own.
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        value = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="gridcast-"))
     return value.rstrip("/")
 
 
