@@ -276,13 +276,15 @@ FEED_ODDS_COLUMNS = (
 
 
 def flatten_feed_odds(
-    matched: DataFrame, schedule: DataFrame, preferred: str = "draftkings", all_books: bool = False
+    matched: DataFrame, schedule: DataFrame, preferred: str = "draftkings", all_books: bool = False,
+    order=("fetched_at", FILE_PATH, ROW_INDEX), carry=(),
 ) -> DataFrame:
     """Wide odds rows from matched feed events: one per game (the chosen book), latest event wins.
 
     With `all_books`, one row per game and bookmaker instead. `spread_line` is the home outcome's
     point as the feed gives it (the home handicap), `total_line` the Over point; a missing market
-    gives NULLs; unmatched or bookless events are dropped; `source` is `odds_api`.
+    gives NULLs; unmatched or bookless events are dropped; `source` is `odds_api`. `order` decides
+    the latest event (fetch time, then file position by default); `carry` names extra columns kept.
     """
     m = matched.where(F.col("game_id").isNotNull())
     if all_books:
@@ -298,9 +300,10 @@ def flatten_feed_odds(
     if all_books:
         keys = ["game_id", "_book_key"]
     cols = [c for c in FEED_ODDS_COLUMNS if c not in ("season", "week", "league_id")] + ["kickoff_et", "fetched_at"]
-    latest = latest_per_key(wide, keys, ["fetched_at", FILE_PATH, ROW_INDEX], keep=cols)
+    cols += [c for c in carry if c not in cols]
+    latest = latest_per_key(wide, keys, list(order), keep=cols)
     sched = schedule.select("game_id", "league_id", "season", "week")
-    return latest.join(sched, "game_id", "inner").select(*FEED_ODDS_COLUMNS, "kickoff_et", "fetched_at")
+    return latest.join(sched, "game_id", "inner").select(*FEED_ODDS_COLUMNS, "kickoff_et", "fetched_at", *carry)
 
 
 def feed_weeks(matched: DataFrame, schedule: DataFrame) -> DataFrame:

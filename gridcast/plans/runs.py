@@ -706,3 +706,30 @@ def ingest_feed_odds(spark: SparkSession, folder: str) -> DataFrame:
     gate = od.coverage_gate(lk.schedule, lk.feed_odds).where("passed").where(F.col("matched") > 0)
     out = jobs.ingest_feed_odds(lk, new_store(spark, "feed"), gate.select("league_id", "season", "week"))
     return out.select(*[c for c in od.FEED_ODDS_COLUMNS if c != "league_id"])
+
+
+# --- streams -----------------------------------------------------------------------------------
+
+
+def stream_feed_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """Consume the feed snapshots as a stream into a fresh odds table; return the final table."""
+    from gridcast.streaming.feed_odds import run_feed_stream
+
+    lk = lake(spark, folder)
+    store = new_store(spark, "feed-stream")
+    out = run_feed_stream(
+        spark, f"{folder.rstrip('/')}/odds_feed*.parquet", lk.schedule, lk.name_map, store, f"{store.root}/_checkpoint"
+    )
+    return out.select("game_id", "spread_line", "total_line", "home_moneyline", "away_moneyline", "bookmaker")
+
+
+def incremental_plays_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the play files as a stream into a fresh season-partitioned play table; return it."""
+    from gridcast.streaming.plays import run_plays_stream
+
+    lk = lake(spark, folder)
+    store = new_store(spark, "plays-stream")
+    out = run_plays_stream(
+        spark, f"{folder.rstrip('/')}/plays*.parquet", lk.schedule, f"{store.root}/plays", f"{store.root}/_checkpoint"
+    )
+    return out.select("game_id", "play_id", "season", "week", "game_type", "epa")

@@ -45,6 +45,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
         value = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="gridcast-"))
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
