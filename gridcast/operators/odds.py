@@ -38,7 +38,8 @@ def closing_odds(schedule: DataFrame) -> DataFrame:
     """One row per counted game with full closing odds; source and bookmaker are `nflverse`.
 
     `kickoff_et` is the schedule's day and kickoff clock (New York time) when both are known;
-    `ingested_at` is carried so that later merges can keep the newest row.
+    `ingested_at` (and the file position, when present) is carried so that later merges can keep
+    the newest row.
     """
     counted = schedule.where(F.col("game_type").isin(list(COUNTED_GAME_TYPES)))
     kickoff = (
@@ -46,7 +47,7 @@ def closing_odds(schedule: DataFrame) -> DataFrame:
         if "gametime" in schedule.columns
         else F.lit(None).cast("string")
     )
-    extra = [c for c in ("ingested_at",) if c in schedule.columns]
+    extra = [c for c in ("ingested_at", FILE_PATH, ROW_INDEX) if c in schedule.columns]
     return counted.where(_has_full_odds()).select(
         *[c for c in ODDS_TABLE_COLUMNS if c not in ("source", "bookmaker")],
         F.lit("nflverse").alias("source"),

@@ -114,6 +114,37 @@ class TableStore:
         )
 
 
+def write_by_season(df: DataFrame, path: str) -> None:
+    """Write a table partitioned by `season` (a NULL season gets its own partition)."""
+    df.write.mode("overwrite").partitionBy("season").parquet(path)
+
+
+def replace_season_partition(
+    spark: SparkSession, path: str, incoming: DataFrame, season: int, key: str = "game_id",
+    order: Sequence[Column | str] = ("ingested_at",), schema: StructType | None = None,
+) -> DataFrame:
+    """Swap one season of a season-partitioned table and return the whole table.
+
+    Incoming rows of `season` are cast to the stored types, reduced to the last row per `key`
+    (greatest `order`), and written over that season's partition alone (dynamic partition
+    overwrite), so every other season's files stay untouched. Rerunning with the same incoming
+    rows gives the same table. Partition folders do not record the type of `season`; pass the
+    table's `schema` to keep it exactly.
+    """
+    schema = schema or spark.read.parquet(path).schema
+    stored = {f.name: f.dataType for f in schema.fields}
+    inc = incoming.where(F.col("season") == F.lit(season))
+    inc = latest_per_key(inc, [key], list(order))
+    inc = inc.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name in inc.columns])
+    missing = [f.name for f in schema.fields if f.name not in inc.columns]
+    inc = inc.withColumns({c: F.lit(None).cast(stored[c]) for c in missing}).select(*[f.name for f in schema.fields])
+    (
+        inc.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("season").parquet(path)
+    )
+    return spark.read.schema(schema).parquet(path)
+
+
 def upsert_by_key(
     existing: DataFrame | None, incoming: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
