@@ -21,20 +21,25 @@ from gridcast.functions.dedupe import FILE_PATH, ROW_INDEX
 PROFILE_KEY = ["league_id", "season", "team"]
 
 
-def game_results(plays: DataFrame) -> DataFrame:
-    """Per game: teams and the maximum of each running score; games with a NULL maximum dropped."""
-    return (
-        plays.groupBy("game_id")
-        .agg(
-            F.any_value("league_id").alias("league_id"),
-            F.any_value("season").alias("season"),
-            F.any_value("week").alias("week"),
-            F.any_value("home_team").alias("home_team"),
-            F.any_value("away_team").alias("away_team"),
-            F.max("total_home_score").alias("home_score"),
-            F.max("total_away_score").alias("away_score"),
-        )
-        .where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+def game_results(plays: DataFrame, keys=("game_id",), drop_unscored: bool = True) -> DataFrame:
+    """Per game: teams and the maximum of each running score; games with a NULL maximum dropped.
+
+    `keys` may add `season` to keep a game's plays of different seasons apart (partial results that
+    `roll_up_results` combines); `drop_unscored=False` keeps games whose maxima are NULL.
+    """
+    out = plays.groupBy(*keys).agg(
+        *[F.any_value(c).alias(c) for c in ("league_id", "season", "week", "home_team", "away_team") if c not in keys],
+        F.max("total_home_score").alias("home_score"),
+        F.max("total_away_score").alias("away_score"),
+    )
+    out = out.select("game_id", "league_id", "season", "week", "home_team", "away_team", "home_score", "away_score")
+    return out.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull()) if drop_unscored else out
+
+
+def roll_up_results(season_results: DataFrame) -> DataFrame:
+    """Per-game results from per-(game, season) partial results (maxima of maxima)."""
+    return game_results(
+        season_results.withColumnsRenamed({"home_score": "total_home_score", "away_score": "total_away_score"})
     )
 
 
@@ -382,8 +387,6 @@ FIT_SCHEMA = "league_id bigint, market string, weights array<double>, rows bigin
 
 def _fit_group(cfg: LogisticConfig):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(pdf) < cfg.min_rows:
-            return pd.DataFrame({"league_id": [], "market": [], "weights": [], "rows": []})
         pdf = pdf.sort_values("game_id", kind="mergesort")
         x = np.vstack(pdf["features"].to_numpy()).astype(float)
         y = pdf["label"].to_numpy(dtype=float)
@@ -406,8 +409,10 @@ def logistic_fit(training: DataFrame, cfg: LogisticConfig = LogisticConfig()) ->
     Rows are sorted by `game_id` inside each group so the weights do not depend on partitioning.
     A market with fewer than `min_rows` rows gets no model.
     """
+    t = training.select("league_id", "market", "game_id", "features", "label")
+    sizes = t.groupBy("league_id", "market").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= cfg.min_rows)
     return (
-        training.select("league_id", "market", "game_id", "features", "label")
+        t.join(sizes.drop("_n"), ["league_id", "market"], "left_semi")
         .groupBy("league_id", "market")
         .applyInPandas(_fit_group(cfg), FIT_SCHEMA)
     )

@@ -76,9 +76,21 @@ def ingest_feed_odds(
 
 
 def pooled_profiles(lk: Lake, pairs: DataFrame) -> DataFrame:
-    """Profiles over the prior and current season of each league, labelled with the current season."""
-    combined = cal.combine_seasons_for(lk.plays, pairs)
-    results = feat.game_results(combined).join(pairs.select("league_id", "current_season"), "league_id")
+    """Profiles over the prior and current season of each league, labelled with the current season.
+
+    A game with plays in the current season counts only with those plays; other prior-season
+    games count as they are. Built from per-game-and-season results, so the plays are not read
+    again.
+    """
+    r = lk.season_results.join(pairs, "league_id")
+    current = r.where(F.col("season") == F.col("current_season"))
+    prior = r.where(F.col("season") == F.col("prior_season")).join(
+        current.select("league_id", "game_id"), ["league_id", "game_id"], "left_anti"
+    )
+    combined = current.unionByName(prior).drop("prior_season")
+    results = feat.roll_up_results(combined.drop("current_season")).join(
+        pairs.select("league_id", "current_season"), "league_id"
+    )
     return feat.scoring_profiles(results.withColumn("season", F.col("current_season")))
 
 
@@ -105,7 +117,7 @@ def predict_week(
     profiles = pooled_profiles(lk, pairs)
     inp = lk.model_inputs(slate.withColumn("profile_season", F.col("season")))
     inp.profiles = profiles
-    inp.epa = feat.epa_profiles(lk.plays)
+    inp.epa = lk.epa
     picks = md.all_models(inp, model_ids) if tuple(model_ids) != ("monte_carlo",) else md.model_monte_carlo(inp)
     log = gr.prediction_log(picks, prediction_run_id, predicted_at, F.col("season") - 1, lk.config.simulation)
     store.append("game_predictions", log)

@@ -25,6 +25,13 @@ from gridcast.sources.landing import read_landing
 RUN_TIME = datetime(2026, 11, 25, 13, 0, tzinfo=timezone.utc)
 
 
+# Play columns no operator reads: free text, clock and field situation, win probabilities.
+UNUSED_PLAY_COLUMNS = (
+    "desc", "gameday", "qtr", "game_seconds_remaining", "down", "ydstogo", "yardline_100", "yards_gained",
+    "wp", "wpa", "air_yards",
+)
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Keep a small derived table in executor memory (spilling to disk) once it is computed.
 
@@ -64,7 +71,13 @@ class Lake:
 
     @cached_property
     def plays(self) -> DataFrame:
-        return ingest.load_plays(self.raw("plays"), self.schedule, None, False, RUN_TIME)
+        """Loaded plays with the columns the operators read.
+
+        The latest-delivery step shuffles whole rows, so the play descriptions (sometimes thousands
+        of characters) and the situation columns no operator reads are dropped before it.
+        """
+        raw = self.raw("plays").drop(*UNUSED_PLAY_COLUMNS)
+        return ingest.load_plays(raw, self.schedule, None, False, RUN_TIME)
 
     @cached_property
     def ratings(self) -> DataFrame:
@@ -116,9 +129,14 @@ class Lake:
     # The feature tables below are aggregates (one row per game, or per team and season), orders of
     # magnitude smaller than the play table they summarise. They are kept once computed so that the
     # model families, the ensemble and the reports that share them do not rescan the plays.
+    @cached_property
+    def season_results(self) -> DataFrame:
+        """Per game and season of its plays: teams and maximum running scores (NULLs kept)."""
+        return keep(feat.game_results(self.plays, ("game_id", "season"), drop_unscored=False))
+
     @cached_property
     def results(self) -> DataFrame:
-        return keep(feat.game_results(self.plays))
+        return keep(feat.roll_up_results(self.season_results))
 
     @cached_property
     def profiles(self) -> DataFrame:

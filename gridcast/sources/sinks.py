@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -74,17 +75,25 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Append rows, creating the table or adding new columns as needed; empty input does nothing."""
-        if df.isEmpty():
-            return
-        path = self.current_path(name)
-        if path is None:
-            self.overwrite(name, df, partition_by)
-            return
-        w = df.write.mode("append")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
+        """Append rows, creating the table or adding new columns as needed; empty input does nothing.
+
+        The rows are kept while the emptiness check and the write both read them, so their plan
+        runs once.
+        """
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if df.isEmpty():
+                return
+            path = self.current_path(name)
+            if path is None:
+                self.overwrite(name, df, partition_by)
+                return
+            w = df.write.mode("append")
+            if partition_by:
+                w = w.partitionBy(*partition_by)
+            w.parquet(path)
+        finally:
+            df.unpersist()
 
     def upsert(self, name: str, incoming: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
         """Incoming rows replace whole stored rows with equal keys (compared null-safe)."""
