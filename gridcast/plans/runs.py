@@ -222,7 +222,7 @@ def gap_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def player_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return pl.player_dimension(ingest.ingest_rosters(lake(spark, folder).raw("rosters"), None, RUN_TIME))
+    return pl.player_dimension(lake(spark, folder).raw("rosters"))
 
 
 def player_roles(spark: SparkSession, folder: str) -> DataFrame:
