@@ -222,12 +222,13 @@ def match_feed_games(feed: DataFrame, schedule: DataFrame, name_map: DataFrame)
         games, ["league_id", "away_code", "home_code"]
     )
     rank = F.struct(
-        (F.col("cand_day") != F.col("local_gameday")).cast("int").alias("r0"),
+        # A candidate whose date is unknown (or an event without a date) ranks as a non-match.
+        F.coalesce((F.col("cand_day") != F.col("local_gameday")).cast("int"), F.lit(1)).alias("r0"),
         F.col("cand_season"),
         F.col("cand_week"),
         F.col("cand_id"),
     )
-    best = cands.groupBy("_event_row").agg(F.min_by("cand_id", F.coalesce(rank, rank)).alias("game_id"))
+    best = cands.groupBy("_event_row").agg(F.min_by("cand_id", rank).alias("game_id"))
     return keyed.join(best, "_event_row", "left").select(
         "id",
         "fetched_at",
@@ -359,16 +360,18 @@ def coverage_gate(schedule: DataFrame, feed_odds: DataFrame, minimum: float = 0.
 
 
 def prepare_lines(lines: DataFrame, preferred: str = "draftkings") -> DataFrame:
-    """Lines the models use: the preferred book's rows where a league has any, else the latest per game.
+    """Lines the models use: the preferred book's rows if there are any, else the latest per game.
 
+    `lines` holds one row per game and bookmaker. Whether the preferred book is present anywhere is
+    a scalar subquery (one aggregate over all rows), so no window or join gathers the rows.
     `away_spread = spread_line`, `home_spread = -spread_line`; `*_abbr` copy the team codes.
     """
-    is_pref = F.lower(F.col("bookmaker")) == F.lit(preferred.lower())
-    flagged = lines.withColumn("_pref", F.coalesce(is_pref, F.lit(False))).withColumn(
-        "_league_has_pref", F.bool_or("_pref").over(Window.partitionBy("league_id"))
-    )
-    pref_rows = flagged.where(F.col("_league_has_pref") & F.col("_pref"))
-    other = flagged.where(~F.col("_league_has_pref"))
+    is_pref = F.coalesce(F.lower(F.col("bookmaker")) == F.lit(preferred.lower()), F.lit(False))
+    flagged = lines.withColumn("_pref", is_pref)
+    any_pref = F.coalesce(flagged.select(F.bool_or("_pref")).scalar(), F.lit(False))
+    flagged = flagged.withColumn("_any_pref", any_pref)
+    pref_rows = flagged.where(F.col("_any_pref") & F.col("_pref"))
+    other = flagged.where(~F.col("_any_pref"))
     other = latest_per_key(
         other, ["game_id"], ["fetched_at", F.lower(F.col("bookmaker"))], keep=[c for c in flagged.columns if c != "game_id"]
     )
