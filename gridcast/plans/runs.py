@@ -598,7 +598,7 @@ def stage_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _current_loaded_weeks(lk: Lake) -> DataFrame:
-    loaded = cal.loaded_weeks(lk.plays)
+    loaded = cal.loaded_weeks(lk.raw("plays"))
     latest = loaded.groupBy("league_id").agg(F.max("season").alias("season"))
     return loaded.join(latest, ["league_id", "season"], "left_semi")
 
@@ -616,7 +616,7 @@ def net_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_teams(spark: SparkSession, folder: str) -> DataFrame:
     lk = lake(spark, folder)
-    weeks = rp.recent_loaded_weeks(cal.loaded_weeks(lk.plays), 4)
+    weeks = rp.recent_loaded_weeks(cal.loaded_weeks(lk.raw("plays")), 4)
     return rp.top_teams(rp.net_ratings(rp.team_scoring(lk.results, weeks))).withColumn("rank", F.col("rank").cast("int"))
 
 
