@@ -78,6 +78,11 @@ def normal_draw_columns(seed: int) -> tuple[Column, Column]:
     return r * F.cos(F.lit(2 * math.pi) * u2), r * F.sin(F.lit(2 * math.pi) * u2)
 
 
+def _spread_partitions(df: DataFrame) -> int:
+    """Number of partitions to spread per-game generators over: the cluster's default parallelism."""
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
 def sampled_probabilities(
     slate: DataFrame, home: str, away: str, home_std: str, away_std: str, cfg: SimulationConfig = SimulationConfig(),
     keys=("game_id",),
@@ -88,7 +93,8 @@ def sampled_probabilities(
     are strict. Each game row is expanded to its `n` draws inside the task that holds it (a
     generator, not a join) and the shares are combined map-side, so only one partial row per game
     and task is shuffled. Games are spread over tasks by key first, so a slate of many games uses
-    every core.
+    every core: the slate itself is tiny, so it is split into a fixed number of partitions (one
+    per core) that adaptive execution does not merge back.
     """
     floor = F.lit(cfg.std_floor)
     keys = list(keys)
@@ -101,7 +107,7 @@ def sampled_probabilities(
         "home_spread",
         "away_spread",
         "total_line",
-    ).repartition(*keys)
+    ).repartition(_spread_partitions(slate), *keys)
     x = g.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(cfg.n_simulations - 1))))
     z_home, z_away = normal_draw_columns(cfg.random_seed)
     hs = F.greatest(F.col("_h") + F.col("_hs") * z_home, F.lit(0.0))
@@ -142,7 +148,7 @@ def poisson_probabilities(slate: DataFrame, home: str, away: str, max_points: in
         "home_spread",
         "away_spread",
         "total_line",
-    )
+    ).repartition(_spread_partitions(slate), "game_id")
     x = g.select("game_id", "home_spread", "away_spread", "total_line", "_pa", F.posexplode("_ph").alias("i", "p_i"))
     x = x.select("game_id", "home_spread", "away_spread", "total_line", "i", "p_i", F.posexplode("_pa").alias("j", "p_j"))
     x = x.select("game_id", "home_spread", "away_spread", "total_line", "i", "j", (F.col("p_i") * F.col("p_j")).alias("p"))

@@ -241,3 +241,30 @@ def localize_timestamp(text: Column, zone: str = "America/Los_Angeles", eastern:
         .otherwise(naive)
     )
     return F.when(s.isNull() | (s == ""), F.lit(EM_DASH)).otherwise(F.coalesce(F.date_format(local, fmt), text))
+
+
+def confidence_calibration(grades: DataFrame, width: float = 0.05) -> DataFrame:
+    """Hit rate of graded picks per model, market and confidence bucket of `width`.
+
+    A well-calibrated model hits about as often as its confidence says; buckets are labelled by
+    their lower edge. Pushes and missing picks are left out.
+    """
+    def market(name: str, correct: str, conf: str) -> DataFrame:
+        g = grades.where(F.col(correct).isNotNull() & F.col(conf).isNotNull())
+        return g.select(
+            gr.model_of().alias("model_id"),
+            F.lit(name).alias("market"),
+            F.round(F.floor(F.col(conf) / F.lit(width)) * F.lit(width), 4).alias("bucket"),
+            F.col(conf).alias("confidence"),
+            F.col(correct).alias("correct"),
+        )
+
+    both = market("spread", "spread_correct", "spread_confidence").unionByName(
+        market("total", "total_correct", "total_confidence")
+    )
+    return both.groupBy("model_id", "market", "bucket").agg(
+        F.count(F.lit(1)).alias("picks"),
+        F.count_if("correct").alias("hits"),
+        (F.count_if("correct") / F.count(F.lit(1))).alias("hit_rate"),
+        F.avg("confidence").alias("mean_confidence"),
+    )

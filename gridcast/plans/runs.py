@@ -733,3 +733,8 @@ def incremental_plays_load(spark: SparkSession, folder: str) -> DataFrame:
         spark, f"{folder.rstrip('/')}/plays*.parquet", lk.schedule, f"{store.root}/plays", f"{store.root}/_checkpoint"
     )
     return out.select("game_id", "play_id", "season", "week", "game_type", "epa")
+
+
+def confidence_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Hit rate per model, market and 0.05-wide confidence bucket over all graded picks."""
+    return rp.confidence_calibration(grades(lake(spark, folder)))
