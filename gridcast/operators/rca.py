@@ -338,7 +338,7 @@ def rca_report(
 
 def unanalyzed_misses(grades: DataFrame, rca: DataFrame) -> DataFrame:
     """Grades without a root-cause row: `eligible` if missed, else `skipped_not_miss`."""
-    missed_ids = missed_grades(grades).select("grade_id").withColumn("_miss", F.lit(True))
+    missed_ids = missed_grades(grades).select("grade_id").distinct().withColumn("_miss", F.lit(True))
     return (
         grades.select("grade_id").distinct()
         .join(rca.select("grade_id"), "grade_id", "left_anti")

@@ -25,6 +25,7 @@ grades AS (
                  WHEN spread_correct = false THEN 'spread' ELSE 'total' END AS miss_types
   FROM grades WHERE spread_correct = false OR total_correct = false
 )
-SELECT g.grade_id, CASE WHEN m.grade_id IS NOT NULL THEN 'eligible' ELSE 'skipped_not_miss' END AS label
-FROM grades g LEFT JOIN missed m ON g.grade_id = m.grade_id
+SELECT g.grade_id,
+       CASE WHEN g.grade_id IN (SELECT grade_id FROM missed) THEN 'eligible' ELSE 'skipped_not_miss' END AS label
+FROM (SELECT DISTINCT grade_id FROM grades) g
 WHERE g.grade_id NOT IN (SELECT grade_id FROM missed WHERE season = 2025)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from datetime import date, datetime, timezone
 
 
@@ -29,6 +30,7 @@ def normalized(rows) -> list[tuple]:
 def assert_same_rows(got, expected, label: str = "") -> None:
     g, e = normalized(got), normalized(expected)
     if g != e:
-        only_g = [r for r in g if r not in e][:5]
-        only_e = [r for r in e if r not in g][:5]
+        cg, ce = Counter(g), Counter(e)
+        only_g = sorted((cg - ce).elements(), key=_key)[:5]
+        only_e = sorted((ce - cg).elements(), key=_key)[:5]
         raise AssertionError(f"{label}: got {len(g)} rows, expected {len(e)}\n only got: {only_g}\n only expected: {only_e}")

@@ -14,7 +14,8 @@ STATEMENTS = oracle.statements()
 
 # Runs built on the latest delivery of each play. The odd-rows copy repeats plays with equal
 # delivery times but different values, where either copy is a right answer, so on that copy these
-# runs are compared on their keys and row counts only.
+# runs are compared on their keys and row counts only (player roles, whose rows depend on the
+# chosen copy, are not compared there).
 PLAY_TIE_KEYS = {
     "load_plays": ("game_id", "play_id"),
     "game_results": ("game_id",),
@@ -22,6 +23,7 @@ PLAY_TIE_KEYS = {
     "epa_profiles": ("league_id", "season", "team"),
     "scoring_profiles": ("league_id", "season", "team"),
     "shrunk_profiles": ("league_id", "season", "team"),
+    "player_roles": (),
 }
 
 
@@ -49,6 +51,8 @@ def test_run_matches_statement(spark, folders, name):
         cols = rel.columns
         if name in PLAY_TIE_KEYS and os.path.basename(folder) == "odd":
             cols = list(PLAY_TIE_KEYS[name])
+            if not cols:
+                continue
             rel = rel.select(*cols)
         expected = rel.fetchall()
         got = getattr(runs, name)(spark, folder).select(*cols).collect()
