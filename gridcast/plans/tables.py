@@ -10,7 +10,6 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from gridcast.config import COUNTED_GAME_TYPES, ModelConfig
 from gridcast.operators import calendar as cal
 from gridcast.operators import features as feat
 from gridcast.operators import odds as od
+from gridcast.session import checkpoint_dir
 from gridcast.sources import ingest
 from gridcast.sources.landing import read_landing
 
@@ -33,11 +33,14 @@ UNUSED_PLAY_COLUMNS = (
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Keep a small derived table in executor memory (spilling to disk) once it is computed.
+    """Materialize a small derived table once, in the shared checkpoint folder.
 
-    A lost executor's blocks are recomputed from the plan, so this only saves work.
+    The table is computed when first needed and read back from reliable storage: a lost executor
+    does not force a recomputation from the landing files, and every later plan that uses it starts
+    from the stored files instead of carrying the whole plan that built it.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 class Lake:
@@ -127,7 +130,7 @@ class Lake:
 
     # --- features ------------------------------------------------------------------------------
     # The feature tables below are aggregates (one row per game, or per team and season), orders of
-    # magnitude smaller than the play table they summarise. They are kept once computed so that the
+    # magnitude smaller than the play table they summarise. They are materialized once so that the
     # model families, the ensemble and the reports that share them do not rescan the plays.
     @cached_property
     def season_results(self) -> DataFrame:
