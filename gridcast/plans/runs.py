@@ -589,12 +589,11 @@ def miss_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Projected and actual scores by stage for each missed prediction that stored its stages."""
     lk = lake(spark, folder)
-    stages = lk.pick_log.select(
-        "prediction_id", *[f"{k}_proj_{s}" for k in ("pbp", "nfelo", "market") for s in ("home", "away")]
-    ).dropDuplicates(["prediction_id"])
-    missed = rc.missed_grades(grades(lk)).join(stages, "prediction_id", "left")
-    return rp.stage_comparison(missed)
+    stages = [f"{k}_proj_{s}" for k in ("pbp", "nfelo", "market") for s in ("home", "away")]
+    g = gr.grade_predictions(lk.pick_log, lk.schedule, carry=stages)
+    return rp.stage_comparison(rc.missed_grades(g))
 
 
 def _current_loaded_weeks(lk: Lake) -> DataFrame:
