@@ -21,8 +21,13 @@ def col_of(value) -> Column:
 
 
 def round_to(value, digits: int) -> Column:
-    """Round half away from zero to `digits` decimals, as SQL's ROUND does."""
-    return F.round(col_of(value), digits)
+    """Round to `digits` decimals the way NumPy and pandas do: scale, round half to even, unscale.
+
+    Spark's `round` rounds the shortest decimal text of a double half up, which differs on values
+    such as -4.225 (stored just above the tie), so the scaled value is rounded with `rint` instead.
+    """
+    scale = float(10**digits)
+    return F.rint(col_of(value) * F.lit(scale)) / F.lit(scale)
 
 
 def nan_to_null(value) -> Column:

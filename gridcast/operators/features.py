@@ -134,7 +134,7 @@ def _elo_replay(cfg: EloConfig):
             {
                 "league_id": [league] * len(teams),
                 "team": teams,
-                "elo": [float(np.floor(ratings[t] * 10.0 + 0.5 + 1e-6) / 10.0) for t in teams],
+                "elo": [float(np.round(ratings[t], 1)) for t in teams],
                 "games": [games[t] for t in teams],
             }
         )

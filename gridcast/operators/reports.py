@@ -254,7 +254,7 @@ def confidence_calibration(grades: DataFrame, width: float = 0.05) -> DataFrame:
         return g.select(
             gr.model_of().alias("model_id"),
             F.lit(name).alias("market"),
-            F.round(F.floor(F.col(conf) / F.lit(width)) * F.lit(width), 4).alias("bucket"),
+            round_to(F.floor(F.col(conf) / F.lit(width)) * F.lit(width), 4).alias("bucket"),
             F.col(conf).alias("confidence"),
             F.col(correct).alias("correct"),
         )

@@ -646,9 +646,10 @@ def bootstrap_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly checks of the largest league (league 1) for its current season."""
-    ids = spark.createDataFrame([(1,)], "league_id bigint")
-    return ck.weekly_checks(lake(spark, folder), ids).drop("league_id")
+    """Weekly checks of the first league (smallest id) for its current season."""
+    lk = lake(spark, folder)
+    ids = lk.schedule.agg(F.min("league_id").alias("league_id"))
+    return ck.weekly_checks(lk, ids).drop("league_id")
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:

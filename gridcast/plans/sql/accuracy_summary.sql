@@ -22,9 +22,9 @@ grades AS (
          CASE WHEN sr = 'push' OR spread_side IS NULL THEN NULL ELSE spread_side = sr END AS spread_correct,
          CASE WHEN tr = 'push' OR total_pick IS NULL THEN NULL ELSE lower(total_pick) = tr END AS total_correct,
          sr = 'push' AS spread_push, tr = 'push' AS total_push,
-         round(proj_away_score - away_score, 2) AS away_score_error,
-         round(proj_home_score - home_score, 2) AS home_score_error,
-         round(coalesce(proj_total, proj_home_score + proj_away_score) - (home_score + away_score), 2) AS total_error
+         round_even(proj_away_score - away_score, 2) AS away_score_error,
+         round_even(proj_home_score - home_score, 2) AS home_score_error,
+         round_even(coalesce(proj_total, proj_home_score + proj_away_score) - (home_score + away_score), 2) AS total_error
   FROM graded
 )
 SELECT league_id, model_id, count(*) AS games_graded,

@@ -56,6 +56,6 @@ flat AS (
 g AS (SELECT s.league_id, s.season, s.week, count(*) AS total, count(f.game_id) AS matched
       FROM sched s LEFT JOIN flat f ON s.game_id = f.game_id WHERE s.game_type = 'REG' GROUP BY ALL)
 SELECT league_id, season, week, total, matched, total - matched AS unmatched,
-       CASE WHEN total = 0 THEN 1.0 ELSE round(matched / total, 4) END AS rate,
-       CASE WHEN total = 0 THEN 1.0 ELSE round(matched / total, 4) END >= 0.9 AS passed
+       CASE WHEN total = 0 THEN 1.0 ELSE round_even(matched / total, 4) END AS rate,
+       CASE WHEN total = 0 THEN 1.0 ELSE round_even(matched / total, 4) END >= 0.9 AS passed
 FROM g

@@ -9,7 +9,7 @@ lp AS (SELECT * EXCLUDE (rn) FROM (
     SELECT p.*, row_number() OVER (PARTITION BY p.game_id, p.play_id ORDER BY p.ingested_at DESC) AS rn
     FROM plays p JOIN sched s ON p.game_id = s.game_id WHERE p.season_type <> 'PRE') WHERE rn = 1),
 side AS (SELECT game_id, posteam, CAST(sum(coalesce(interception, 0) + coalesce(fumble_lost, 0)) AS BIGINT) AS tov,
-                round(sum(epa), 2) AS epa FROM lp GROUP BY game_id, posteam),
+                round_even(sum(epa), 2) AS epa FROM lp GROUP BY game_id, posteam),
 cnt AS (SELECT game_id, count(*) AS n FROM lp GROUP BY game_id)
 SELECT s.game_id, coalesce(c.n, 0) AS game_play_count,
        CASE WHEN c.n IS NULL THEN NULL ELSE coalesce(h.tov, 0) END AS game_home_turnovers,

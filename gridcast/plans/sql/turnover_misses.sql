@@ -22,9 +22,9 @@ grades AS (
          CASE WHEN sr = 'push' OR spread_side IS NULL THEN NULL ELSE spread_side = sr END AS spread_correct,
          CASE WHEN tr = 'push' OR total_pick IS NULL THEN NULL ELSE lower(total_pick) = tr END AS total_correct,
          sr = 'push' AS spread_push, tr = 'push' AS total_push,
-         round(proj_away_score - away_score, 2) AS away_score_error,
-         round(proj_home_score - home_score, 2) AS home_score_error,
-         round(coalesce(proj_total, proj_home_score + proj_away_score) - (home_score + away_score), 2) AS total_error
+         round_even(proj_away_score - away_score, 2) AS away_score_error,
+         round_even(proj_home_score - home_score, 2) AS home_score_error,
+         round_even(coalesce(proj_total, proj_home_score + proj_away_score) - (home_score + away_score), 2) AS total_error
   FROM graded
 ), missed AS (
   SELECT *, CASE WHEN spread_correct = false AND total_correct = false THEN 'spread,total'
@@ -35,7 +35,7 @@ lp AS (SELECT * EXCLUDE (rn) FROM (
     SELECT p.*, row_number() OVER (PARTITION BY p.game_id, p.play_id ORDER BY p.ingested_at DESC) AS rn
     FROM plays p JOIN sched s ON p.game_id = s.game_id WHERE p.season_type <> 'PRE') WHERE rn = 1),
 side AS (SELECT game_id, posteam, CAST(sum(coalesce(interception, 0) + coalesce(fumble_lost, 0)) AS BIGINT) AS tov,
-                round(sum(epa), 2) AS epa FROM lp GROUP BY game_id, posteam),
+                round_even(sum(epa), 2) AS epa FROM lp GROUP BY game_id, posteam),
 cnt AS (SELECT game_id, count(*) AS n FROM lp GROUP BY game_id),
 sig AS (SELECT s.game_id, CASE WHEN c.n IS NULL THEN NULL ELSE coalesce(h.tov, 0) END AS game_home_turnovers,
                CASE WHEN c.n IS NULL THEN NULL ELSE coalesce(a.tov, 0) END AS game_away_turnovers

@@ -165,7 +165,7 @@ def test_elo_replay_matches_a_plain_loop(spark):
             s = 1.0 if hs > as_ else 0.5 if hs == as_ else 0.0
             r[h], r[a] = rh + 20 * (s - e), ra - 20 * (s - e)
             n[h], n[a] = n.get(h, 0) + 1, n.get(a, 0) + 1
-        expected += [(league, t, round(v, 1), n[t]) for t, v in r.items()]
+        expected += [(league, t, float(np.round(v, 1)), n[t]) for t, v in r.items()]
     got = feat.elo_ratings(df, cfg).collect()
     assert_same_rows(got, expected)
 
