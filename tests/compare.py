@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import math
 from datetime import date, datetime, timezone
+from decimal import Decimal
 
 
 def _norm(v):
+    if isinstance(v, Decimal):
+        v = float(v)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, datetime) and v.tzinfo is not None:
