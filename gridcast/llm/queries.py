@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm import decontaminate, lattice, mixing, quality_rules, quality_votes, simhash, urls
+from gridcast.llm.texts import stored
 
 # Hosts and paths that the page filter lists, with what happens to pages below them.
 URL_RULES = [
@@ -38,7 +39,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix by source weights takes."""
     docs = _table(spark, folder, "documents")
-    sizes = docs.select("doc_id", "source", mixing.word_count(docs.text).alias("words"))
+    sizes = stored(docs.select("doc_id", "source", mixing.word_count(docs.text).alias("words")))
     plan = mixing.plan_mix(sizes, sizes.words, sizes.source, sizes.doc_id)
     return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
 

@@ -57,6 +57,10 @@ class Powers:
     def __init__(self) -> None:
         self.up = self.down = np.ones(1, dtype=np.uint64)
 
+    def __reduce__(self):
+        """Travel to the tasks empty: they make the powers that they need."""
+        return Powers, ()
+
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
             size = max(n, 2 * PIECE_BYTES)
