@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import decontaminate, lattice, mixing, quality_rules, quality_votes, simhash, urls
+from gridcast.llm import decontaminate, lattice, licenses, line_templates, mixing, quality_rules, quality_votes, repeats, simhash, urls
 from gridcast.llm.texts import stored
 
 # Hosts and paths that the page filter lists, with what happens to pages below them.
@@ -27,6 +27,12 @@ def _share(parts: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is in 200-byte strings that also occur elsewhere, and what is left."""
+    docs = _table(spark, folder, "documents")
+    return repeats.remove_repeats(docs, length=200, keep=["doc_id"], kept_text=False)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; one in four ids is held out from learning."""
     docs = _table(spark, folder, "documents")
@@ -44,6 +50,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices found in the documents, one row for each document and licence."""
+    return licenses.find_licenses(_table(spark, folder, "documents"), licenses.notices(spark), keep=["doc_id"])
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, their texts without the lines whose templates recur across documents."""
+    return line_templates.drop_boilerplate(_table(spark, folder, "documents"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, bits=4, keep=["doc_id"])
