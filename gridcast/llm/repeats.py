@@ -86,7 +86,7 @@ class KeyFilter:
         """Made from the long column `key`, one number for each block."""
         mask = F.lit(0).cast("long")
         for k in range(3):
-            place = F.shiftrightunsigned("key", 6 * k).bitwiseAND(F.lit(63)).cast("int")
+            place = F.shiftrightunsigned("key", 58 - self.BLOCKS - 6 * k).bitwiseAND(F.lit(63)).cast("int")
             mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
         block = F.shiftrightunsigned("key", 64 - self.BLOCKS)
         rows = keys.groupBy(block.alias("block")).agg(F.bit_or(mask).alias("bits")).toArrow()
@@ -94,8 +94,9 @@ class KeyFilter:
         self.bits[rows.column("block").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        one, six = np.uint64(1), np.uint64(63)
-        mask = (one << (keys & six)) | (one << ((keys >> np.uint64(6)) & six)) | (one << ((keys >> np.uint64(12)) & six))
+        mask = np.zeros(len(keys), dtype=np.uint64)
+        for k in range(3):
+            mask |= np.uint64(1) << ((keys >> np.uint64(58 - self.BLOCKS - 6 * k)) & np.uint64(63))
         return self.bits[keys >> np.uint64(64 - self.BLOCKS)] & mask == mask
 
 
