@@ -184,7 +184,9 @@ def repeated_ranges(docs: DataFrame, length: int = 200, batches: int = 2) -> Dat
         runs.only(near.value.may_hold(runs.core >> low << low))
         for step, keys in enumerate(open_runs):
             doc = np.searchsorted(piece.offsets, runs.first, side="right") - 1
-            runs.only(keys.value.may_hold(runs.whole() ^ ids[doc].view(np.uint64))).split((BLOCK, 1)[step])
+            runs.only(keys.value.may_hold(runs.whole() ^ ids[doc].view(np.uint64)))
+            # Equal runs have equal parts: one of them is enough to judge others by.
+            runs.only(np.unique(runs.whole(), return_index=True)[1]).split((BLOCK, 1)[step])
         doc = np.searchsorted(piece.offsets, runs.first, side="right") - 1
         first = (runs.first - piece.offsets[doc]).astype(np.int32)
         return {"id": ids[doc], "first": first, "n": runs.n.astype(np.int32), "core": runs.core.view(np.int64), "whole": runs.whole().view(np.int64)}
