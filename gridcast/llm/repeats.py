@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -122,27 +123,27 @@ class SuffixFamily:
     """Suffix arrays of the texts seen so far, at most one for each power of two of batches.
 
     A new batch gets a suffix array of its own, which is merged in order with every array of the family
-    to find the suffixes that both hold. Arrays of equal size are then merged into one of the next size,
-    so each suffix is rewritten a logarithmic number of times.
+    to find the suffixes that both hold. Before a batch comes in, arrays of equal size are merged into one
+    of the next size, so each suffix is rewritten a logarithmic number of times, and never for the last batch.
     """
 
     def __init__(self, length: int) -> None:
         self.length = length
-        self.levels: dict[int, DataFrame] = {}
+        self.levels: list[tuple[int, DataFrame]] = []  # (size, array), largest first
         self.shared: list[DataFrame] = []
 
     def add(self, docs: DataFrame) -> None:
+        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
+            (size, last), (_, other) = self.levels.pop(), self.levels.pop()
+            self.levels.append((2 * size, texts.stored(last.union(other).distinct().sortWithinPartitions("suffix"))))
         length = self.length
         found = _scan(docs, lambda piece, ids: {"suffix": _order(Runs(piece, length).core)}, "suffix long")
         array = texts.stored(found.groupBy("suffix").agg((F.count("*") > 1).alias("again")).sortWithinPartitions("suffix"))
         self.shared.append(array.where("again").select("suffix"))
-        for level in self.levels.values():
-            self.shared.append(array.select("suffix").join(level.hint("merge"), "suffix"))
-        size, array = 0, array.select("suffix")
-        while size in self.levels:
-            array = texts.stored(array.union(self.levels.pop(size)).distinct().sortWithinPartitions("suffix"))
-            size += 1
-        self.levels[size] = array
+        array = array.select("suffix")
+        for _, level in self.levels:
+            self.shared.append(array.join(level.hint("merge"), "suffix"))
+        self.levels.append((1, array))
 
     def repeated(self) -> DataFrame:
         """Column `key`: the suffixes that occurred more than once, as the high bits of a hash."""
@@ -152,6 +153,12 @@ class SuffixFamily:
         return shared.select(F.call_function("shiftleft", F.col("suffix"), F.lit(64 - ORDER_BITS)).alias("key"))
 
 
+def _again(units: DataFrame) -> DataFrame:
+    """Single windows that occur again."""
+    twice = texts.stored(units.groupBy("whole").count().where("count > 1").select("whole"))
+    return units.join(twice, "whole").select("id", "first", "n")
+
+
 def _judge(units: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Runs that occur again as a whole, and keys of those that may do so in part.
 
@@ -191,12 +198,12 @@ def repeated_ranges(docs: DataFrame, length: int = 200, batches: int = 2) -> Dat
         first = (runs.first - piece.offsets[doc]).astype(np.int32)
         return {"id": ids[doc], "first": first, "n": runs.n.astype(np.int32), "core": runs.core.view(np.int64), "whole": runs.whole().view(np.int64)}
 
-    found = None
-    for _ in range(3):
-        repeated, keys = _judge(texts.stored(_scan(docs, units, UNIT)))
-        found = repeated if found is None else found.union(repeated)
-        if len(open_runs) < 2:
-            open_runs = [*open_runs, texts.share(spark, KeyFilter(keys))]
+    runs, keys = _judge(texts.stored(_scan(docs, units, UNIT)))
+    open_runs = [texts.share(spark, KeyFilter(keys))]
+    parts, keys = _judge(texts.stored(_scan(docs, units, UNIT)))
+    open_runs = [*open_runs, texts.share(spark, KeyFilter(keys))]
+    windows = _again(texts.stored(_scan(docs, units, UNIT).drop("core")))
+    found = runs.union(parts).union(windows)
     return texts.stored(found.groupBy("id", "first").agg(F.max("n").alias("n")))
 
 
@@ -230,7 +237,7 @@ def remove_repeats(
     def hit(piece: texts.Piece, ids: np.ndarray) -> dict[str, list]:
         some = np.flatnonzero(touched.value.may_hold(ids.view(np.uint64)))
         some = some[np.unique(ids[some], return_index=True)[1]]
-        return {"id": ids[some], "text": pa.array([piece.text(i) for i in some], pa.binary())}
+        return {"id": ids[some], "text": pa.array([zlib.compress(piece.text(i), 1) for i in some], pa.binary())}
 
     affected = _scan(known, hit, "id long, text binary")
     spans = ranges.groupBy("id").agg(F.collect_list("first").alias("first"), F.collect_list(F.col("first") + F.col("n") - 1 + length).alias("last"))
@@ -238,7 +245,7 @@ def remove_repeats(
     def cut(batches_):
         for batch in batches_:
             ids, bodies, firsts, lasts = batch.columns
-            done = [_remove(t.as_py(), np.array(a.as_py()), np.array(b.as_py())) for t, a, b in zip(bodies, firsts, lasts)]
+            done = [_remove(zlib.decompress(t.as_py()), np.array(a.as_py()), np.array(b.as_py())) for t, a, b in zip(bodies, firsts, lasts)]
             yield pa.RecordBatch.from_pydict({
                 "id": ids,
                 "n_removed": pa.array([d[0] for d in done], pa.int64()),
