@@ -67,14 +67,14 @@ def drop_boilerplate(
     lines = stored(line_templates(docs, lead, text))
     instances = lines.select("document", "place", "above", "below", F.explode("templates").alias("template"))
     common = stored(instances.groupBy("template").count().where(F.col("count") >= least).select("template"))
-    spread = instances.join(common, "template").groupBy("template").agg(
+    # A merge join at every size: what a broadcast would hold grows with the documents.
+    spread = instances.join(common.hint("merge"), "template").groupBy("template").agg(
         F.countDistinct("document").alias("texts"), F.countDistinct("above").alias("above"), F.countDistinct("below").alias("below")
     )
     company = F.greatest("above", "below")
     boilerplate = stored(spread.where((company >= least) & (company >= apart * F.col("texts"))).select("template"))
     dropped = instances.join(boilerplate, "template").groupBy("document").agg(F.collect_set("place").alias("dropped"))
-    # A merge join at every size: what a broadcast would hold grows with the documents.
-    joined = docs.join(dropped.hint("merge"), F.xxhash64(docs[text]) == dropped["document"], "left")
+    joined = docs.join(dropped, F.xxhash64(docs[text]) == dropped["document"], "left")
     kept = F.filter(F.split(docs[text], "\n"), lambda line, i: ~F.array_contains(dropped["dropped"], i))
     cleaned = F.when(dropped["dropped"].isNull(), docs[text]).otherwise(F.array_join(kept, "\n"))
     return joined.select(*[cleaned.alias(c) if c.lower() == text.lower() else docs[f"`{c}`"] for c in docs.columns])
