@@ -30,6 +30,13 @@ def round_to(value, digits: int) -> Column:
     return F.rint(col_of(value) * F.lit(scale)) / F.lit(scale)
 
 
+def wall_clock(instant: Column, zone: str) -> Column:
+    """What clocks in `zone` show at an instant, whatever the session's own time zone is."""
+    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / 1000000).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+
+
 def nan_to_null(value) -> Column:
     c = col_of(value)
     return F.when(F.isnan(c), F.lit(None)).otherwise(c)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from gridcast.config import COUNTED_GAME_TYPES, SEASON_RANGE
+from gridcast.functions.columns import wall_clock
 
 WEEK_KEY = ["league_id", "season", "week"]
 
@@ -88,7 +89,7 @@ def elapsed_weeks(schedule: DataFrame, as_of, game_types: Sequence[str] = ("REG"
     weeks whose latest `gameday` is before the as-of date.
     """
     df = filter_game_types(schedule, game_types)
-    as_of_date = F.to_date(F.from_utc_timestamp(F.lit(as_of).cast("timestamp"), "America/New_York"))
+    as_of_date = F.to_date(wall_clock(F.lit(as_of).cast("timestamp"), "America/New_York"))
     weeks = df.groupBy(*WEEK_KEY).agg(
         F.bool_and(_scored(df)).alias("complete"),
         F.bool_or(_scored(df)).alias("any_scored"),

@@ -123,7 +123,7 @@ def grade_predictions(predictions: DataFrame, schedule: DataFrame, carry=()) ->
         F.col("prediction_id").alias("grade_id"),
         "prediction_id",
         "game_id",
-        model_of().alias("model_id"),
+        "model_id",
         "season",
         "week",
         "actual_winner",

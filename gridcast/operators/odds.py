@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from gridcast.config import BOOKMAKER_PRIORITY, COUNTED_GAME_TYPES
-from gridcast.functions.columns import round_to
+from gridcast.functions.columns import round_to, wall_clock
 from gridcast.functions.dedupe import FILE_PATH, ROW_INDEX, latest_per_key
 
 # The four columns a game needs for "full" odds, and all eight odds columns of the schedule.
@@ -156,7 +156,7 @@ def parse_instant(value) -> Column:
 
 def kickoff_local_time(feed: DataFrame) -> DataFrame:
     """Feed kickoff as the New York calendar date and `yyyy-MM-dd HH:mm` text (DST honoured)."""
-    local = F.from_utc_timestamp(parse_instant("commence_time"), "America/New_York")
+    local = wall_clock(parse_instant("commence_time"), "America/New_York")
     return feed.select(
         "id",
         "fetched_at",
@@ -188,7 +188,7 @@ def _feed_rows(feed: DataFrame, name_map: DataFrame) -> DataFrame:
     """Feed rows with both team codes, local kickoff date and the row's file position."""
     home = name_map.select("league_id", F.col("name").alias("home_team"), F.col("code").alias("home_code"))
     away = name_map.select("league_id", F.col("name").alias("away_team"), F.col("code").alias("away_code"))
-    local = F.from_utc_timestamp(parse_instant("commence_time"), "America/New_York")
+    local = wall_clock(parse_instant("commence_time"), "America/New_York")
     return (
         feed.join(home, ["league_id", "home_team"], "left")
         .join(away, ["league_id", "away_team"], "left")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from gridcast.config import COUNTED_GAME_TYPES
-from gridcast.functions.columns import round_to
+from gridcast.functions.columns import round_to, wall_clock
 from gridcast.operators import features as feat
 from gridcast.operators import grading as gr
 from gridcast.operators.rca import MISS_CAUSES
@@ -229,16 +229,15 @@ def localize_timestamp(text: Column, zone: str = "America/Los_Angeles", eastern:
     """
     s = F.trim(text)
     fmt = "yyyy-MM-dd_HH_mm"
+    written = s.try_cast("timestamp_ntz")
     is_date = s.rlike(r"^\d{4}-\d{2}-\d{2}$")
     is_eastern = s.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$")
     has_zone = s.rlike(r"(Z|[+-]\d{2}:?\d{2})$") & s.rlike(r"^\d{4}-\d{2}-\d{2}[T ]")
-    naive = s.try_cast("timestamp")
-    eastern_wall = F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm"))
     local = (
-        F.when(is_date, naive)
-        .when(is_eastern, F.from_utc_timestamp(F.to_utc_timestamp(eastern_wall, eastern), zone))
-        .when(has_zone, F.from_utc_timestamp(naive, zone))
-        .otherwise(naive)
+        F.when(is_date, written)
+        .when(is_eastern, F.convert_timezone(F.lit(eastern), F.lit(zone), written))
+        .when(has_zone, wall_clock(s.try_cast("timestamp"), zone))
+        .otherwise(written)
     )
     return F.when(s.isNull() | (s == ""), F.lit(EM_DASH)).otherwise(F.coalesce(F.date_format(local, fmt), text))
 
@@ -249,12 +248,14 @@ def confidence_calibration(grades: DataFrame, width: float = 0.05) -> DataFrame:
     A well-calibrated model hits about as often as its confidence says; buckets are labelled by
     their lower edge. Pushes and missing picks are left out.
     """
+    step = round(width * 10000)
+
     def market(name: str, correct: str, conf: str) -> DataFrame:
         g = grades.where(F.col(correct).isNotNull() & F.col(conf).isNotNull())
         return g.select(
             gr.model_of().alias("model_id"),
             F.lit(name).alias("market"),
-            round_to(F.floor(F.col(conf) / F.lit(width)) * F.lit(width), 4).alias("bucket"),
+            (F.floor(F.rint(F.col(conf) * 10000) / step) * step / 10000).alias("bucket"),
             F.col(conf).alias("confidence"),
             F.col(correct).alias("correct"),
         )

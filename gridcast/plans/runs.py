@@ -32,15 +32,10 @@ from gridcast.sources import ingest
 # As-of time of the calendar runs: a Wednesday late in the 2026 season.
 AS_OF = datetime(2026, 11, 25, 13, 0, tzinfo=timezone.utc)
 
-_LAKES: dict[tuple[int, str], Lake] = {}
-
 
 def lake(spark: SparkSession, folder: str) -> Lake:
-    """One `Lake` per session and folder, so queries in one session share derived plans."""
-    key = (id(spark), folder)
-    if key not in _LAKES:
-        _LAKES[key] = Lake(spark, folder)
-    return _LAKES[key]
+    """The tables of a folder as they are now: every run reads what has been delivered since the last."""
+    return Lake(spark, folder)
 
 
 # --- ingest ------------------------------------------------------------------------------------
@@ -573,8 +568,11 @@ def missed_picks(spark: SparkSession, folder: str) -> DataFrame:
     return rp.missed_picks(g, seasons).select("grade_id", "game_id", "season", "week", "spread_pick", "spread_confidence")
 
 
-def game_detail(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.game_detail(rca_rows(lake(spark, folder)))
+def game_detail(spark: SparkSession, folder: str, game_id: str | None = None) -> DataFrame:
+    """The newest root-cause row of one game: the one named, or the latest that has any."""
+    rows = rca_rows(lake(spark, folder))
+    chosen = rows.select("game_id").where(F.lit(game_id).isNull() | (F.col("game_id") == game_id))
+    return rp.game_detail(rows, chosen.agg(F.max("game_id").alias("game_id")))
 
 
 def turnover_misses(spark: SparkSession, folder: str) -> DataFrame:

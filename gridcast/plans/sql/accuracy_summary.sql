@@ -5,7 +5,7 @@ WITH sched AS (
     FROM games WHERE game_type IN ('REG', 'WC', 'DIV', 'CON', 'SB')
   ) WHERE rn = 1
 ), graded AS (
-  SELECT p.*, coalesce(p.model_id, 'monte_carlo') AS model, s.home_team AS s_home, s.away_team AS s_away,
+  SELECT p.*, p.model_id AS model, s.home_team AS s_home, s.away_team AS s_away,
          s.home_score, s.away_score, s.spread_line AS s_spread, s.total_line AS s_total, s.game_type AS s_type,
          CASE WHEN s.spread_line IS NULL THEN NULL WHEN s.home_score - s.away_score - s.spread_line > 0 THEN 'home'
               WHEN s.home_score - s.away_score - s.spread_line < 0 THEN 'away' ELSE 'push' END AS sr,

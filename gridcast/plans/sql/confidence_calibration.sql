@@ -21,7 +21,7 @@ picks AS (
   SELECT model, 'total', total_confidence, lower(total_pick) = tr
   FROM g WHERE tr <> 'push' AND total_pick IS NOT NULL AND total_confidence IS NOT NULL
 )
-SELECT model_id, market, round_even(floor(confidence / 0.05) * 0.05, 4) AS bucket, count(*) AS picks,
+SELECT model_id, market, floor(round_even(confidence * 10000, 0) / 500) * 500 / 10000 AS bucket, count(*) AS picks,
        count(*) FILTER (WHERE correct) AS hits, count(*) FILTER (WHERE correct) / count(*) AS hit_rate,
        avg(confidence) AS mean_confidence
 FROM picks GROUP BY ALL

@@ -17,6 +17,7 @@ from gridcast.config import COUNTED_GAME_TYPES, ModelConfig
 from gridcast.operators import calendar as cal
 from gridcast.operators import features as feat
 from gridcast.operators import odds as od
+from gridcast.operators.models import ModelInputs
 from gridcast.session import checkpoint_dir
 from gridcast.sources import ingest
 from gridcast.sources.landing import read_landing
@@ -174,18 +175,24 @@ class Lake:
     def slate_snapshot(self) -> DataFrame:
         return keep(self.snapshot_for(self.slate))
 
-    def model_inputs(self, slate: DataFrame | None = None):
-        from gridcast.operators.models import ModelInputs
-
-        s = slate if slate is not None else self.slate
-        return ModelInputs(
-            slate=s,
-            profiles=self.profiles,
-            epa=self.epa,
-            elo=self.elo,
-            weights=self.weights,
-            rating_games=self.rating_games,
-            snapshot=self.slate_snapshot if slate is None else self.snapshot_for(s),
-            situational=self.situational,
-            config=self.config,
-        )
+    def model_inputs(self, slate: DataFrame | None = None) -> ModelInputs:
+        return LakeInputs(self, self.slate if slate is None else slate, slate is None)
+
+
+
+class LakeInputs(ModelInputs):
+    """Model inputs that build a feature of the lake when a model first asks for it."""
+
+    def __init__(self, lake: Lake, slate: DataFrame, upcoming: bool) -> None:
+        self.lake, self.slate, self.upcoming, self.config = lake, slate, upcoming, lake.config
+
+    profiles = cached_property(lambda self: self.lake.profiles)
+    epa = cached_property(lambda self: self.lake.epa)
+    elo = cached_property(lambda self: self.lake.elo)
+    weights = cached_property(lambda self: self.lake.weights)
+    rating_games = cached_property(lambda self: self.lake.rating_games)
+    situational = cached_property(lambda self: self.lake.situational)
+
+    @cached_property
+    def snapshot(self) -> DataFrame:
+        return self.lake.slate_snapshot if self.upcoming else self.lake.snapshot_for(self.slate)

@@ -1,9 +1,8 @@
-"""Row comparison helpers for tests: order-free, NULL-aware, with a float tolerance.
+"""Row comparison helpers for tests: order-free, NULL-aware, with a float tolerance of 1e-7.
 
-Two engines can sum the same doubles in a different order, so a rounded value that sits exactly
-on a tie (a mean of integer scores such as -4.225) may come out one unit apart in its last rounded
-digit. Floats are therefore equal when they agree to 1e-7 relative, or when both are rounded to the
-same number of decimals and differ by at most one unit in the last of them.
+Two engines can sum the same doubles in a different order, so a mean that sits exactly on a rounding tie may come
+out one unit apart in its last digit. Where a result has such rounded columns, a test names the
+digits, and values that far apart are equal too.
 """
 
 from __future__ import annotations
@@ -27,26 +26,11 @@ def _norm(v):
     return v
 
 
-def _decimals(x: float) -> int | None:
-    for d in range(0, 5):
-        if abs(x * 10**d - round(x * 10**d)) < 1e-6:
-            return d
-    return None
-
-
-def _float_equal(a: float, b: float) -> bool:
-    if abs(a - b) <= 1e-7 * max(1.0, abs(a), abs(b)):
-        return True
-    da, db = _decimals(a), _decimals(b)
-    d = max(da, db) if da is not None and db is not None else None
-    return d is not None and abs(a - b) <= 10.0 ** (-d) + 1e-9
-
-
-def _equal(a, b) -> bool:
+def _equal(a, b, unit: float = 0.0) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return _float_equal(a, b)
+        return abs(a - b) <= 1e-7 * max(1.0, abs(a), abs(b)) + unit
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_equal(x, y) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_equal(x, y, unit) for x, y in zip(a, b))
     return a == b
 
 
@@ -62,7 +46,9 @@ def normalized(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-def assert_same_rows(got, expected, label: str = "") -> None:
+def assert_same_rows(got, expected, label: str = "", digits: int | None = None) -> None:
+    """Fail unless both have the same rows; `digits` allows one unit in that decimal place."""
+    unit = 0.0 if digits is None else 10.0**-digits
     g, e = normalized(got), normalized(expected)
     groups: dict = {}
     for r in e:
@@ -70,7 +56,7 @@ def assert_same_rows(got, expected, label: str = "") -> None:
     unmatched_got = []
     for r in g:
         bucket = groups.get(_exact_part(r), [])
-        hit = next((i for i, x in enumerate(bucket) if _equal(r, x)), None)
+        hit = next((i for i, x in enumerate(bucket) if _equal(r, x, unit)), None)
         if hit is None:
             unmatched_got.append(r)
         else:

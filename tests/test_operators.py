@@ -80,8 +80,8 @@ def test_grading_handles_pushes_missing_picks_and_lines(spark):
         "total_correct", "spread_push", "total_push", "home_score_error", "total_error",
     ).collect()
     assert_same_rows(got, [
-        ("r:m:g1", "monte_carlo", "H", "push", "over", None, True, True, False, 3.0, 2.0),
-        ("r:m:g2", "monte_carlo", "A2", None, "under", None, True, None, False, 10.0, 11.0),
+        ("r:m:g1", None, "H", "push", "over", None, True, True, False, 3.0, 2.0),
+        ("r:m:g2", None, "A2", None, "under", None, True, None, False, 10.0, 11.0),
     ])
 
 
