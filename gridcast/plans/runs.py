@@ -8,6 +8,7 @@ current season, its upcoming or latest scored week, or a fixed as-of time.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,11 @@ def lake(spark: SparkSession, folder: str) -> Lake:
     return Lake(spark, folder)
 
 
+def written(spark: SparkSession, table: str, rows: DataFrame, partition_by=()) -> DataFrame:
+    """`rows` written as a stored table, and read back from it."""
+    return new_store(spark, table).overwrite(table, rows, partition_by)
+
+
 # --- ingest ------------------------------------------------------------------------------------
 
 
@@ -45,22 +51,22 @@ def ingest_schedule(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["game_id", "league_id", "season", "game_type", "week", "gameday", "away_team", "home_team",
             "away_score", "home_score", "spread_line", "total_line", "away_moneyline", "home_moneyline",
             "div_game", "roof", "temp", "wind", "ingested_at", "_source_file"]
-    return lake(spark, folder).schedule.select(*cols)
+    return written(spark, "schedule", lake(spark, folder).schedule).select(*cols)
 
 
 def ingest_teams(spark: SparkSession, folder: str) -> DataFrame:
     t = ingest.ingest_teams(lake(spark, folder).raw("teams"), RUN_TIME)
-    return t.select("season", "team", "league_id", "team_id", "full", "location", "nickname", "ingested_at", "_source_file")
+    return written(spark, "teams", t).select("season", "team", "league_id", "team_id", "full", "location", "nickname", "ingested_at", "_source_file")
 
 
 def ingest_rosters(spark: SparkSession, folder: str) -> DataFrame:
     r = ingest.ingest_rosters(lake(spark, folder).raw("rosters"), None, RUN_TIME)
-    return r.select("season", "gsis_id", "week", "team", "league_id", "position", "jersey_number", "status",
+    return written(spark, "rosters", r).select("season", "gsis_id", "week", "team", "league_id", "position", "jersey_number", "status",
                     "full_name", "ingested_at", "_source_file")
 
 
 def load_plays(spark: SparkSession, folder: str) -> DataFrame:
-    return lake(spark, folder).plays.select(
+    return written(spark, "plays", lake(spark, folder).plays, ["season"]).select(
         "game_id", "play_id", "league_id", "season", "week", "season_type", "game_type", "posteam", "defteam",
         "play_type", "epa", "total_home_score", "total_away_score", "interception", "fumble_lost",
         "ingested_at", "_source_file",
@@ -68,14 +74,15 @@ def load_plays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.ingest_ratings(lake(spark, folder).raw("rating_weeks"))
+    return written(spark, "ratings", ingest.ingest_ratings(lake(spark, folder).raw("rating_weeks")))
 
 
 def ingest_rating_games(spark: SparkSession, folder: str) -> DataFrame:
     """Rating game lines of each league's current season."""
     lk = lake(spark, folder)
     rg = ingest.ingest_rating_games(lk.raw("rating_games"), None)
-    return rg.join(cal.current_season(lk.schedule), ["league_id", "season"], "left_semi").select(
+    current = rg.join(cal.current_season(lk.schedule), ["league_id", "season"], "left_semi")
+    return written(spark, "rating_games", current).select(
         "game_id", "league_id", "season", *ingest.RATING_GAME_MEASURES
     )
 
@@ -411,32 +418,69 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_games(spark: SparkSession, folder: str) -> DataFrame:
-    return lake(spark, folder).games_clean.drop()
+    return written(spark, "silver_games", lake(spark, folder).games_clean)
 
 
 def silver_game_odds(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.silver_game_odds(lake(spark, folder).odds)
+    return written(spark, "silver_game_odds", layers.silver_game_odds(lake(spark, folder).odds))
 
 
 def silver_players(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.silver_players(lake(spark, folder).raw("rosters")).drop("league_id")
+    return written(spark, "silver_players", layers.silver_players(lake(spark, folder).raw("rosters")).drop("league_id"))
 
 
 def silver_teams(spark: SparkSession, folder: str) -> DataFrame:
-    return lake(spark, folder).teams_clean
+    return written(spark, "silver_teams", lake(spark, folder).teams_clean)
 
 
 def game_summaries(spark: SparkSession, folder: str) -> DataFrame:
     lk = lake(spark, folder)
-    return layers.game_summaries(lk.games_clean, layers.silver_game_odds(lk.odds))
+    return written(spark, "game_summaries", layers.game_summaries(lk.games_clean, layers.silver_game_odds(lk.odds)))
 
 
 def team_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.team_performance(lake(spark, folder).games_clean)
+    return written(spark, "team_performance", layers.team_performance(lake(spark, folder).games_clean))
 
 
 def player_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.player_statistics(layers.silver_players(lake(spark, folder).raw("rosters")))
+    return written(spark, "player_statistics", layers.player_statistics(layers.silver_players(lake(spark, folder).raw("rosters"))))
+
+
+def curated_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the cleaned tables, then the summaries from them; how many rows broke each quality rule."""
+    lk, store = lake(spark, folder), new_store(spark, "curated")
+    sources = {
+        "silver_games": (lk.games_raw, layers.silver_games, layers.game_rules(), layers.game_warnings()),
+        "silver_game_odds": (lk.odds, layers.silver_game_odds, layers.odds_rules(), layers.odds_warnings()),
+        "silver_players": (lk.raw("rosters"), layers.silver_players, layers.player_rules(), layers.player_warnings()),
+        "silver_teams": (lk.raw("teams"), layers.silver_teams, layers.team_rules(), layers.team_warnings()),
+    }
+    clean = {name: store.overwrite(name, make(raw)) for name, (raw, make, _, _) in sources.items()}
+    store.overwrite("game_summaries", layers.game_summaries(clean["silver_games"], clean["silver_game_odds"]))
+    store.overwrite("team_performance", layers.team_performance(clean["silver_games"]))
+    store.overwrite("player_statistics", layers.player_statistics(clean["silver_players"]))
+    reports = [
+        layers.rule_report(raw, drops, warns).select(F.lit(name).alias("table_name"), "*")
+        for name, (raw, _, drops, warns) in sources.items()
+    ]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def bronze_audit(spark: SparkSession, folder: str, ingested: datetime = RUN_TIME) -> DataFrame:
+    """Copy the landed tables unchanged into bronze tables with audit columns; the rows that each holds."""
+    lk, store = lake(spark, folder), new_store(spark, "bronze")
+    sources = {
+        "games": spark.read.parquet(f"{folder}/games.parquet"),
+        "play_by_play": spark.read.parquet(f"{folder}/plays.parquet"),
+        "rosters": spark.read.parquet(f"{folder}/rosters.parquet"),
+        "teams": spark.read.parquet(f"{folder}/teams.parquet"),
+        "game_predictions": spark.read.parquet(f"{folder}/pick_log.parquet"),
+        "game_odds": lk.odds.select(*od.ODDS_TABLE_COLUMNS),
+        "players": player_dimension(spark, folder),
+    }
+    audit = ["_source_table", "_source_schema", "_ingest_timestamp"]
+    copies = [store.overwrite(name, layers.bronze_audit(rows, "landing", name, ingested)) for name, rows in sources.items()]
+    return reduce(DataFrame.unionByName, [c.groupBy(*audit).agg(F.count("*").alias("rows")) for c in copies])
 
 
 # --- root causes -------------------------------------------------------------------------------
