@@ -1,16 +1,16 @@
 """Keep-the-latest deduplication with an explicit order.
 
 Spark rows have no inherent order, so "the last row" is always defined by order columns ending in
-the file position of the row. The latest row per key is found by a grouped aggregate: Spark
-combines map-side first, so a key that holds a large share of the rows is reduced inside each input
-task before the shuffle instead of landing whole in one task as a window partition would.
+the file position of the row. The latest row per key is found map-side first, so a key that holds a
+large share of the rows is reduced inside each input task before the shuffle instead of landing
+whole in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FILE_PATH = "_file_path"
@@ -35,33 +35,21 @@ def latest_per_key(
     NULL key values form their own group, like any other value. `keep` lists the columns to
     return besides the keys (all other columns by default).
 
-    When `order` ends with the file position of each row (so it is unique within a key), the winner
-    of each key is found from the key and order columns alone and the rows are then kept by a
-    semi-join on those values. Only the narrow columns are aggregated and the wide rows are never
-    packed into one value, so a query that needs a few columns reads only those from the files.
-    Otherwise the whole row is carried through `max_by`.
+    When `order` ends with the file position of each row (so it is unique within a key), the first row of
+    a window is kept: Spark limits each key to one row before the only shuffle, and a query that
+    needs a few columns reads only those from the files. Otherwise the whole row is carried through `max_by`.
     """
     keys = list(keys)
     keep = [c for c in (keep if keep is not None else df.columns) if c not in keys]
     names = [o for o in order if isinstance(o, str)]
     if len(names) == len(order) and names[-2:] == [FILE_PATH, ROW_INDEX]:
-        return _latest_by_semi_join(df, keys, names, keep)
+        newest = F.row_number().over(Window.partitionBy(*keys).orderBy(*[F.col(o).desc() for o in names]))
+        return df.withColumn("_place", newest).where(F.col("_place") == 1).select(*keys, *keep)
     order_struct = F.struct(*[(F.col(o) if isinstance(o, str) else o).alias(f"_o{i}") for i, o in enumerate(order)])
     picked = df.groupBy(*keys).agg(F.max_by(F.struct(*keep), order_struct).alias("_latest"))
     return picked.select(*keys, *[F.col("_latest")[c].alias(c) for c in keep])
 
 
-def _latest_by_semi_join(df: DataFrame, keys: list[str], order: list[str], keep: list[str]) -> DataFrame:
-    best = df.groupBy(*keys).agg(F.max(F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)])).alias("_b"))
-    best = best.select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-        *[F.col("_b")[f"_o{i}"].alias(f"_v{i}") for i in range(len(order))],
-    )
-    cond = [df[k].eqNullSafe(best[f"_k{i}"]) for i, k in enumerate(keys)]
-    cond += [df[o].eqNullSafe(best[f"_v{i}"]) for i, o in enumerate(order)]
-    return df.join(best, cond, "left_semi").select(*keys, *keep)
-
-
 def exact_distinct(df: DataFrame) -> DataFrame:
     """Collapse exact repeated rows (partial aggregation before the shuffle)."""
     return df.distinct()

@@ -380,17 +380,21 @@ FIT_SCHEMA = "league_id bigint, market string, weights array<double>, rows bigin
 
 def _fit_group(cfg: LogisticConfig):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("game_id", kind="mergesort")
+        if pdf["count"].sum() < cfg.min_rows:
+            return pd.DataFrame({"league_id": [], "market": [], "weights": [], "rows": []})
         x = np.vstack(pdf["features"].to_numpy()).astype(float)
-        y = pdf["label"].to_numpy(dtype=float)
+        order = np.lexsort((pdf["label"].to_numpy(), *x.T))
+        x, y = x[order], pdf["label"].to_numpy(dtype=float)[order]
+        share = pdf["count"].to_numpy(dtype=float)[order]
+        n = share.sum()
+        share /= n
         w = np.zeros(x.shape[1])
-        n = float(len(y))
         for _ in range(cfg.epochs):
             z = np.clip(x @ w, -cfg.logit_clip, cfg.logit_clip)
             p = 1.0 / (1.0 + np.exp(-z))
-            w = w - cfg.learning_rate * (x.T @ (p - y) / n + cfg.l2 * w)
+            w = w - cfg.learning_rate * (x.T @ (share * (p - y)) + cfg.l2 * w)
         return pd.DataFrame(
-            {"league_id": [pdf["league_id"].iloc[0]], "market": [pdf["market"].iloc[0]], "weights": [list(w)], "rows": [len(y)]}
+            {"league_id": [pdf["league_id"].iloc[0]], "market": [pdf["market"].iloc[0]], "weights": [list(w)], "rows": [int(n)]}
         )
 
     return fit
@@ -399,13 +403,9 @@ def _fit_group(cfg: LogisticConfig):
 def logistic_fit(training: DataFrame, cfg: LogisticConfig = LogisticConfig()) -> DataFrame:
     """One logistic model per `(league_id, market)`: full-batch gradient descent, no intercept.
 
-    Rows are sorted by `game_id` inside each group so the weights do not depend on partitioning.
-    A market with fewer than `min_rows` rows gets no model.
+    Games with equal features and label are counted first and weigh by their count, which gives the same
+    gradient. Scores and half-point lines take few values, so what a task holds does not grow with the
+    games of a league. A market with fewer than `min_rows` rows gets no model.
     """
-    t = training.select("league_id", "market", "game_id", "features", "label")
-    sizes = t.groupBy("league_id", "market").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= cfg.min_rows)
-    return (
-        t.join(sizes.drop("_n"), ["league_id", "market"], "left_semi")
-        .groupBy("league_id", "market")
-        .applyInPandas(_fit_group(cfg), FIT_SCHEMA)
-    )
+    counted = training.groupBy("league_id", "market", "features", "label").count()
+    return counted.groupBy("league_id", "market").applyInPandas(_fit_group(cfg), FIT_SCHEMA)

@@ -22,7 +22,8 @@ from gridcast.operators import grading as gr
 from gridcast.operators import models as md
 from gridcast.operators import odds as od
 from gridcast.operators import rca as rc
-from gridcast.plans.tables import Lake
+from gridcast.plans.tables import RUN_TIME, Lake
+from gridcast.sources import ingest
 from gridcast.sources.sinks import TableStore
 
 
@@ -34,10 +35,42 @@ class NothingToPredict(RuntimeError):
     """No plays, target week or lines to predict from."""
 
 
+class MissingSeason(RuntimeError):
+    """A season to load has no plays; nothing was written."""
+
+
+def load_plays(
+    lk: Lake, store: TableStore, seasons: Sequence[int] | None = None, regular_only: bool = False, skip_missing: bool = True
+) -> DataFrame:
+    """Write the plays of `seasons` (default: every season of the schedule) by season; return them.
+
+    The table `plays_report` says for each of the seasons how many plays were written, or that it was
+    skipped because it has none. Without `skip_missing`, a season without plays fails the job first.
+    """
+    raw = lk.raw("plays")
+    wanted = lk.schedule.select(F.col("season").cast("int")).where("season is not null").distinct()
+    if seasons is not None:
+        wanted = lk.spark.createDataFrame([(s,) for s in seasons], "season int")
+    if not skip_missing:
+        missing = wanted.join(raw.where(F.col("season_type") != "PRE"), "season", "left_anti").collect()
+        if missing:
+            raise MissingSeason("no plays for " + ", ".join(str(r["season"]) for r in missing))
+    plays = store.overwrite("plays", ingest.load_plays(raw, lk.schedule, seasons, regular_only, RUN_TIME), ["season"])
+    counts = plays.groupBy("season").agg(F.count("*").alias("rows"))
+    report = wanted.join(counts, "season", "left").select(
+        "season", F.coalesce("rows", F.lit(0)).alias("rows"), F.when(F.col("rows") > 0, "written").otherwise("skipped").alias("status")
+    )
+    store.overwrite("plays_report", report)
+    return plays
+
+
 def ingest_closing_odds(lk: Lake, store: TableStore) -> DataFrame:
-    """Write the closing-odds table, its long lines, a latest copy and the gap table; return odds."""
-    odds = store.overwrite("game_odds", lk.odds)
-    store.overwrite("odds_lines", od.odds_lines(odds))
+    """Write the closing-odds table, its long lines, a latest copy and the gap table; return odds.
+
+    Stored odds of games that have no closing odds, such as those of the betting feed, stay.
+    """
+    odds = store.upsert("game_odds", lk.odds, ["game_id"], ["ingested_at"])
+    store.upsert("odds_lines", od.odds_lines(lk.odds), ["game_id", "market", "side"], ["price"])
     store.overwrite("game_odds_latest", odds)
     store.overwrite("odds_ingest_gaps", od.odds_gaps(lk.schedule))
     return odds
@@ -278,8 +311,9 @@ def multi_league_weekly_run(
     """For all leagues at once: validate, ingest feed odds, predict, grade and explain.
 
     Leagues whose blocking weekly checks fail are left out of the later steps (one bad league does
-    not stop the others); feed odds are upserted only for next weeks whose coverage passes. Returns
-    one row per league and step with the rows produced.
+    not stop the others); feed odds are upserted, over the closing odds, only for next weeks whose
+    coverage passes. Returns one row per league and step with the rows produced, and a row
+    `left_out` or `uncovered_games` for each league that was left out or got no feed odds.
     """
     from gridcast.plans.checks import weekly_checks
 
@@ -289,8 +323,8 @@ def multi_league_weekly_run(
     nxt = cal.upcoming_weeks(lk.schedule).join(ok, "league_id", "left_semi")
     gate = od.coverage_gate(lk.schedule.join(nxt, ["league_id", "season", "week"], "left_semi"), lk.feed_odds, minimum)
     covered = gate.where("passed").select("league_id", "season", "week")
-    fed = ingest_feed_odds(lk, store, covered, minimum=minimum) if not covered.isEmpty() else None
     ingest_closing_odds(lk, store)
+    fed = ingest_feed_odds(lk, store, covered, minimum=minimum) if not covered.isEmpty() else None
     predicted = predict_week(lk, store, run_id, run_time, model_ids, nxt) if not nxt.isEmpty() else None
     graded = grade_week(lk, store, store.read("game_predictions").unionByName(lk.pick_log, allowMissingColumns=True),
                         f"grade-{run_id}", run_time, None)
@@ -304,6 +338,8 @@ def multi_league_weekly_run(
     steps = [
         checks.where(~F.col("passed")).groupBy("league_id").agg(F.count(F.lit(1)).alias("rows")).select(
             "league_id", F.lit("failed_checks").alias("step"), "rows"),
+        count(blocked, "left_out"),
+        gate.where(~F.col("passed")).select("league_id", F.lit("uncovered_games").alias("step"), F.col("unmatched").cast("bigint").alias("rows")),
         count(fed, "feed_odds"),
         count(predicted, "predictions"),
         count(graded, "grades"),

@@ -7,6 +7,7 @@ current season, its upcoming or latest scored week, or a fixed as-of time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -23,6 +24,7 @@ from gridcast.operators import odds as od
 from gridcast.operators import players as pl
 from gridcast.operators import rca as rc
 from gridcast.operators import reports as rp
+from gridcast.operators.quality import enforce
 from gridcast.plans import checks as ck
 from gridcast.plans import jobs
 from gridcast.plans.tables import RUN_TIME, Lake
@@ -65,8 +67,11 @@ def ingest_rosters(spark: SparkSession, folder: str) -> DataFrame:
                     "full_name", "ingested_at", "_source_file")
 
 
-def load_plays(spark: SparkSession, folder: str) -> DataFrame:
-    return written(spark, "plays", lake(spark, folder).plays, ["season"]).select(
+def load_plays(
+    spark: SparkSession, folder: str, seasons: Sequence[int] | None = None, regular_only: bool = False, skip_missing: bool = True
+) -> DataFrame:
+    """Plays of the chosen seasons, written by season beside a report of written and skipped seasons."""
+    return jobs.load_plays(lake(spark, folder), new_store(spark, "plays"), seasons, regular_only, skip_missing).select(
         "game_id", "play_id", "league_id", "season", "week", "season_type", "game_type", "posteam", "defteam",
         "play_type", "epa", "total_home_score", "total_away_score", "interception", "fumble_lost",
         "ingested_at", "_source_file",
@@ -145,7 +150,8 @@ def training_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_closing_odds(spark: SparkSession, folder: str) -> DataFrame:
-    return lake(spark, folder).odds.select(*od.ODDS_TABLE_COLUMNS)
+    """Closing odds of all games, written with their long lines, a latest copy and the gaps."""
+    return jobs.ingest_closing_odds(lake(spark, folder), new_store(spark, "odds")).select(*od.ODDS_TABLE_COLUMNS)
 
 
 def odds_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -390,7 +396,11 @@ def grades(lk: Lake) -> DataFrame:
 
 
 def grade_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return grades(lake(spark, folder)).select(
+    """All logged predictions of scored games, graded and appended to a grade log."""
+    store, graded = new_store(spark, "grades"), grades(lake(spark, folder))
+    log = gr.stamp_grades(graded, "grade-all", RUN_TIME)
+    store.append("prediction_grades", log)
+    return store.read("prediction_grades", log.schema).select(
         "grade_id", "prediction_id", "game_id", "model_id", "season", "week", "actual_winner", "actual_spread_result",
         "actual_total_result", "spread_correct", "total_correct", "spread_push", "total_push", "away_score_error",
         "home_score_error", "total_error",
@@ -682,16 +692,24 @@ def new_store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, f"{checkpoint_dir(spark)}/gridcast-tables/{label}-{uuid.uuid4().hex[:12]}")
 
 
-def bootstrap_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """All bootstrap checks per league (the gate itself is `quality.enforce`)."""
-    return ck.bootstrap_checks(lake(spark, folder))
+def bootstrap_checks(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """All bootstrap checks per league, stored; with `strict`, a failed blocking check then stops the run.
 
+    The checks expect full-sized leagues of 32 teams, so a folder of smaller leagues is only reported on.
+    """
+    checks = written(spark, "bootstrap_checks", ck.bootstrap_checks(lake(spark, folder)))
+    return enforce(checks) if strict else checks
 
-def weekly_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly checks of the first league (smallest id) for its current season."""
+
+def first_league(lk: Lake) -> DataFrame:
+    return lk.schedule.agg(F.min("league_id").alias("league_id"))
+
+
+def weekly_checks(spark: SparkSession, folder: str, league_id: int | None = None) -> DataFrame:
+    """Checks of one league (default: the smallest id) for its current season; a failed blocking one stops the run."""
     lk = lake(spark, folder)
-    ids = lk.schedule.agg(F.min("league_id").alias("league_id"))
-    return ck.weekly_checks(lk, ids).drop("league_id")
+    ids = first_league(lk) if league_id is None else spark.createDataFrame([(league_id,)], "league_id bigint")
+    return enforce(written(spark, "weekly_checks", ck.weekly_checks(lk, ids))).drop("league_id")
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -742,11 +760,17 @@ def multi_league_weekly_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.multi_league_weekly_run(lk, new_store(spark, "weekly"), "weekly-standard", RUN_ISO)
 
 
-def ingest_feed_odds(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed odds of each league's weeks whose coverage passes, upserted into fresh odds tables."""
+def ingest_feed_odds(spark: SparkSession, folder: str, week: tuple[int, int, int] | None = None) -> DataFrame:
+    """Feed odds of one `(league_id, season, week)`, upserted into odds tables if enough of its games have any.
+
+    The default is the upcoming week of the league with the smallest id.
+    """
     lk = lake(spark, folder)
-    gate = od.coverage_gate(lk.schedule, lk.feed_odds).where("passed").where(F.col("matched") > 0)
-    out = jobs.ingest_feed_odds(lk, new_store(spark, "feed"), gate.select("league_id", "season", "week"))
+    if week is None:
+        chosen = cal.upcoming_weeks(lk.schedule).join(first_league(lk), "league_id", "left_semi")
+    else:
+        chosen = spark.createDataFrame([week], "league_id bigint, season bigint, week bigint")
+    out = jobs.ingest_feed_odds(lk, new_store(spark, "feed"), chosen)
     return out.select(*[c for c in od.FEED_ODDS_COLUMNS if c != "league_id"])
 
 
@@ -760,13 +784,13 @@ def stream_feed_odds(spark: SparkSession, folder: str) -> DataFrame:
     lk = lake(spark, folder)
     store = new_store(spark, "feed-stream")
     out = run_feed_stream(
-        spark, f"{folder.rstrip('/')}/odds_feed*.parquet", lk.schedule, lk.name_map, store, f"{store.root}/_checkpoint"
+        spark, f"{folder.rstrip('/')}/odds_feed*.parquet", lk.schedule, lk.name_map, f"{store.root}/odds", f"{store.root}/_checkpoint"
     )
     return out.select("game_id", "spread_line", "total_line", "home_moneyline", "away_moneyline", "bookmaker")
 
 
 def incremental_plays_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the play files as a stream into a fresh season-partitioned play table; return it."""
+    """Load the play files as a stream into a fresh play table; return it."""
     from gridcast.streaming.plays import run_plays_stream
 
     lk = lake(spark, folder)

@@ -26,13 +26,6 @@ from gridcast.sources.landing import read_landing
 RUN_TIME = datetime(2026, 11, 25, 13, 0, tzinfo=timezone.utc)
 
 
-# Play columns no operator reads: free text, clock and field situation, win probabilities.
-UNUSED_PLAY_COLUMNS = (
-    "desc", "gameday", "qtr", "game_seconds_remaining", "down", "ydstogo", "yardline_100", "yards_gained",
-    "wp", "wpa", "air_yards",
-)
-
-
 def keep(df: DataFrame) -> DataFrame:
     """Materialize a small derived table once, in the shared checkpoint folder.
 
@@ -75,13 +68,8 @@ class Lake:
 
     @cached_property
     def plays(self) -> DataFrame:
-        """Loaded plays with the columns the operators read.
-
-        The latest-delivery step shuffles whole rows, so the play descriptions (sometimes thousands
-        of characters) and the situation columns no operator reads are dropped before it.
-        """
-        raw = self.raw("plays").drop(*UNUSED_PLAY_COLUMNS)
-        return ingest.load_plays(raw, self.schedule, None, False, RUN_TIME)
+        """Loaded plays with every stored column; the scan reads those that a query uses."""
+        return ingest.load_plays(self.raw("plays"), self.schedule, None, False, RUN_TIME)
 
     @cached_property
     def ratings(self) -> DataFrame:
@@ -127,7 +115,8 @@ class Lake:
 
     @cached_property
     def feed_odds(self) -> DataFrame:
-        return od.flatten_feed_odds(self.matched_feed, self.schedule)
+        """Latest feed odds, one row per game; kept because gates, gaps and upserts all read it."""
+        return keep(od.flatten_feed_odds(self.matched_feed, self.schedule))
 
     # --- features ------------------------------------------------------------------------------
     # The feature tables below are aggregates (one row per game, or per team and season), orders of

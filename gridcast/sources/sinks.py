@@ -135,25 +135,52 @@ def replace_season_partition(
     """Swap one season of a season-partitioned table and return the whole table.
 
     Incoming rows of `season` are cast to the stored types, reduced to the last row per `key`
-    (greatest `order`), and written over that season's partition alone (dynamic partition
-    overwrite), so every other season's files stay untouched. Rerunning with the same incoming
-    rows gives the same table. Partition folders do not record the type of `season`; pass the
-    table's `schema` to keep it exactly.
+    (greatest `order`), and written over that season's partition alone; a delivery without rows
+    leaves the season empty. A season that still holds an incoming key is rewritten without it. Other
+    files stay untouched, and rerunning with the same incoming rows gives the same table. Partition
+    folders do not record the type of `season`; pass the table's `schema` to keep it exactly.
     """
     schema = schema or spark.read.parquet(path).schema
-    stored = {f.name: f.dataType for f in schema.fields}
-    inc = incoming.where(F.col("season") == F.lit(season))
-    inc = latest_per_key(inc, [key], list(order))
-    inc = inc.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name in inc.columns])
-    missing = [f.name for f in schema.fields if f.name not in inc.columns]
-    inc = inc.withColumns({c: F.lit(None).cast(stored[c]) for c in missing}).select(*[f.name for f in schema.fields])
-    (
-        inc.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("season").parquet(path)
-    )
+    inc = latest_per_key(incoming.where(F.col("season") == F.lit(season)), [key], list(order))
+    inc = inc.select(*[
+        (F.col(f.name) if f.name in inc.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields
+    ])
+    inc.drop("season").write.mode("overwrite").parquet(f"{path}/season={season}")
+    table = spark.read.schema(schema).parquet(path)
+    ours = F.col("season").eqNullSafe(F.lit(season))
+    keys = table.where(ours).select(key)
+    moved = table.where(~ours).join(keys, key, "left_semi").select("season").distinct().collect()
+    for row in moved:
+        rest = table.where(F.col("season").eqNullSafe(F.lit(row["season"]))).join(keys, key, "left_anti").checkpoint()
+        folder = "__HIVE_DEFAULT_PARTITION__" if row["season"] is None else row["season"]
+        rest.drop("season").write.mode("overwrite").parquet(f"{path}/season={folder}")
     return spark.read.schema(schema).parquet(path)
 
 
+def merge_partitions(
+    path: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], partition_by: Sequence[str] = ("season", "week")
+) -> None:
+    """Merge `rows` into a partitioned table: the row with the greatest `order` stays for each key.
+
+    Only the partitions that `rows` touch are read and rewritten, spread over as many tasks as their size
+    asks for. A key must always belong to the same partition. Merging the same rows again changes nothing.
+    """
+    spark = rows.sparkSession
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    part = F.format_string("/".join(["%s"] * len(partition_by)), *partition_by)
+    touched = [r[0] for r in rows.select(part).distinct().collect()]  # as many as there are weeks at most
+    if touched:
+        both = rows
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+            both = spark.read.parquet(path).where(part.isin(touched)).select(*rows.columns).unionByName(rows)
+        # Stored apart from the files it was read from, which the write replaces.
+        merged = latest_per_key(both, keys, order).checkpoint()
+        writer = merged.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+    rows.unpersist()
+
+
 def upsert_by_key(
     existing: DataFrame | None, incoming: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:

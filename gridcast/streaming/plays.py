@@ -1,10 +1,9 @@
-"""Load arriving play-by-play files incrementally into a season-partitioned play table.
+"""Load arriving play-by-play files incrementally into a play table partitioned by season and week.
 
 Each micro-batch is cleaned like the batch load (no preseason, counted games only, game type from
-the schedule), reduced to the latest delivery per `(game_id, play_id)`, and merged into only the
-season partitions it touches: those partitions are read, combined with the batch, reduced again
-and written back with dynamic partition overwrite. A play that arrives weeks late therefore lands
-in its own season, and replaying a batch after a restart leaves the table unchanged.
+the schedule) and merged into only the weeks it touches, where the latest delivery of each
+`(game_id, play_id)` stays. A play that arrives weeks late therefore lands in its own week, and
+replaying a batch after a restart leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -13,64 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.config import COUNTED_GAME_TYPES
-from gridcast.functions.dedupe import latest_per_key
+from gridcast.session import checkpoint_dir
 from gridcast.sources.landing import conform
 from gridcast.sources.schemas import schema_of
-
-PLAY_COLUMNS = (
-    "game_id", "play_id", "league_id", "season", "week", "season_type", "game_type", "posteam", "defteam",
-    "play_type", "epa", "total_home_score", "total_away_score", "interception", "fumble_lost", "ingested_at",
-)
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")) or (
-        fs.exists(p) and any(st.getPath().getName().startswith("season=") for st in fs.listStatus(p))
-    )
+from gridcast.sources.sinks import merge_partitions
 
 
 def clean_batch(batch: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Batch rows of counted games without preseason, with game type, latest per play."""
+    """Batch rows of counted games without preseason, with all stored columns and the game type."""
     df = conform(batch, schema_of("plays"), keep_extra=()).where(F.col("season_type") != "PRE")
     types = schedule.where(F.col("game_type").isin(list(COUNTED_GAME_TYPES))).select("game_id", "game_type")
-    df = df.join(types, "game_id", "inner").select(*PLAY_COLUMNS)
-    return latest_per_key(df, ["game_id", "play_id"], ["ingested_at"])
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, schedule: DataFrame, table: str) -> None:
-    """Merge one micro-batch into the season partitions it touches."""
-    rows = clean_batch(batch, schedule).persist()
-    # The seasons of one batch: a handful of values, read to prune the stored partitions.
-    seasons = [r["season"] for r in rows.select("season").distinct().collect()]
-    if seasons:
-        if _table_exists(spark, table):
-            stored = spark.read.parquet(table).where(F.col("season").isin(seasons)).select(*PLAY_COLUMNS)
-            both = stored.unionByName(rows)
-        else:
-            both = rows
-        # Cut the lineage to the stored files before overwriting the partitions they live in.
-        merged = latest_per_key(both, ["game_id", "play_id"], ["ingested_at"]).checkpoint(eager=True)
-        (
-            merged.repartition("season").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("season").parquet(table)
-        )
-    rows.unpersist()
+    return df.join(types, "game_id", "inner")
 
 
 def run_plays_stream(
-    spark: SparkSession, plays_path: str, schedule: DataFrame, table: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, plays_path: str, schedule: DataFrame, table: str, checkpoint: str, max_files_per_trigger: int = 100
 ) -> DataFrame:
     """Consume every available play file into `table`; return the table. Restartable from `checkpoint`."""
+    checkpoint_dir(spark)
     stream = spark.readStream.schema(schema_of("plays")).option("maxFilesPerTrigger", max_files_per_trigger).parquet(plays_path)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, _: merge_batch(spark, df, schedule, table))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_partitions(table, clean_batch(batch, schedule), ["game_id", "play_id"], ["ingested_at"])
+
+    query = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return spark.read.parquet(table)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from gridcast.plans import runs
-from gridcast.sources.sinks import TableStore
 from gridcast.streaming.feed_odds import run_feed_stream
 from gridcast.streaming.plays import run_plays_stream
 from tests.compare import assert_same_rows
@@ -21,12 +20,11 @@ def test_feed_stream_in_any_order_equals_batch_and_restarts_cleanly(spark, small
     src = tmp_path / "feed"
     feed.where(F.col("fetched_at") >= cut).coalesce(1).write.parquet(str(src / "a"))
     feed.where(F.col("fetched_at") < cut).coalesce(1).write.parquet(str(src / "b"))
-    store = TableStore(spark, str(tmp_path / "store"))
-    ckpt = str(tmp_path / "ckpt")
-    first = run_feed_stream(spark, f"{src}/*/*.parquet", lk.schedule, lk.name_map, store, ckpt)
+    table, ckpt = str(tmp_path / "odds"), str(tmp_path / "ckpt")
+    first = run_feed_stream(spark, f"{src}/*/*.parquet", lk.schedule, lk.name_map, table, ckpt, max_files_per_trigger=1)
     expected = runs.flatten_feed_odds(spark, small).select(*ODDS_COLS).collect()
     assert_same_rows(first.select(*ODDS_COLS).collect(), expected, "stream")
-    again = run_feed_stream(spark, f"{src}/*/*.parquet", lk.schedule, lk.name_map, store, ckpt)
+    again = run_feed_stream(spark, f"{src}/*/*.parquet", lk.schedule, lk.name_map, table, ckpt)
     assert_same_rows(again.select(*ODDS_COLS).collect(), expected, "restart")
 
 
@@ -40,7 +38,8 @@ def test_incremental_play_load_equals_batch_load(spark, small, tmp_path):
     plays.where(F.col("ingested_at") >= cut).coalesce(1).write.parquet(str(src / "b"))
     table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     cols = ["game_id", "play_id", "season", "week", "game_type", "epa"]
-    out = run_plays_stream(spark, f"{src}/*/*.parquet", lk.schedule, table, ckpt)
+    out = run_plays_stream(spark, f"{src}/*/*.parquet", lk.schedule, table, ckpt, max_files_per_trigger=1)
+    assert set(lk.plays.columns) <= set(out.columns) | {"_source_file"}
     expected = runs.load_plays(spark, small).select(*cols).collect()
     assert_same_rows(out.select(*cols).collect(), expected, "stream")
     again = run_plays_stream(spark, f"{src}/*/*.parquet", lk.schedule, table, ckpt)
