@@ -68,11 +68,12 @@ def latest_run(predictions: DataFrame, model_id: str = DEFAULT_MODEL) -> DataFra
 
 
 def latest_per_game(predictions: DataFrame, model_id: str | None = None) -> DataFrame:
-    """Newest prediction per `(game_id, model_id)` (or per game of one model)."""
+    """Newest prediction per `(game_id, model_id)` (or per game of one model); of equally new ones the fullest row."""
     p = predictions.withColumn("model_id", model_of())
     if model_id is not None:
         p = p.where(F.col("model_id") == model_id)
-    return latest_per_key(p, ["game_id", "model_id"], [predicted_instant(), F.col("ingested_at"), F.col("prediction_id")])
+    filled = F.size(F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), 1) for c in p.columns])))
+    return latest_per_key(p, ["game_id", "model_id"], [predicted_instant(), F.col("ingested_at"), filled, F.col("prediction_id")])
 
 
 GRADE_CONTEXT = (

@@ -430,3 +430,35 @@ def gap_summary(*gap_tables: DataFrame) -> DataFrame:
     for g in gap_tables[1:]:
         union = union.unionByName(g.select("game_id", "gap_reason"))
     return union.groupBy("gap_reason").agg(F.count(F.lit(1)).alias("gaps"))
+
+
+def line_movement(matched: DataFrame) -> DataFrame:
+    """Per game and bookmaker, the first and the last quoted home line and total, and how far each moved.
+
+    `matched` holds feed rows with their `game_id`. Each line counts its own snapshots, so one that is quoted
+    later than the other opens later; of several values at one time the lowest opens and the highest
+    is last. Books that never quote a line have no row.
+    """
+    book = F.col("book")
+
+    def points(market: str, outcome: Column) -> Column:
+        outcomes = F.flatten(F.transform(F.filter(book["markets"], lambda m: m["key"] == market), lambda m: m["outcomes"]))
+        return F.transform(F.filter(outcomes, lambda o: o["name"] == outcome), lambda o: o["point"])
+
+    quotes = matched.where("game_id is not null").select("game_id", "fetched_at", "home_name", F.explode("bookmakers").alias("book"))
+    quotes = quotes.select(
+        "game_id", F.lower(book["key"]).alias("bookmaker"), "fetched_at",
+        points("spreads", F.col("home_name")).alias("home_line"), points("totals", F.lit("Over")).alias("total_line"),
+    ).where("bookmaker is not null and (array_min(home_line) is not null or array_min(total_line) is not null)")
+
+    def at(pick, end, line: str) -> Column:
+        value = end(line)
+        return pick(F.when(value.isNotNull(), F.struct("fetched_at", value.alias("value"))))["value"]
+
+    lines = ("home_line", "total_line")
+    ends = [at(F.min, F.array_min, c).alias(f"open_{c}") for c in lines] + [at(F.max, F.array_max, c).alias(f"last_{c}") for c in lines]
+    moved = quotes.groupBy("game_id", "bookmaker").agg(F.countDistinct("fetched_at").alias("snapshots"), *ends)
+    return moved.select(
+        "game_id", "bookmaker", "snapshots",
+        *[x for c in lines for x in (f"open_{c}", f"last_{c}", (F.col(f"last_{c}") - F.col(f"open_{c}")).alias(f"{c}_move"))],
+    )

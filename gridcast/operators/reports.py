@@ -269,3 +269,35 @@ def confidence_calibration(grades: DataFrame, width: float = 0.05) -> DataFrame:
         (F.count_if("correct") / F.count(F.lit(1))).alias("hit_rate"),
         F.avg("confidence").alias("mean_confidence"),
     )
+
+
+def pick_returns(grades: DataFrame, schedule: DataFrame, threshold: float = 0.55) -> DataFrame:
+    """What one unit on every graded pick earned at the schedule's closing prices.
+
+    Per league, season, model, market and whether the pick was confident. American odds: +150 earns 1.5 and
+    -200 earns 0.5 for a unit. A push returns the stake. Picks without a result or a valid price are no bets.
+    """
+    prices = ["home_spread_odds", "away_spread_odds", "over_odds", "under_odds"]
+    g = grades.drop("season").join(schedule.select("game_id", "season", *prices), "game_id")
+
+    def bet(market: str, side: Column, sides: dict[str, str]) -> Column:
+        price = F.coalesce(*[F.when(side == name, F.col(odds)) for name, odds in sides.items()])
+        return F.struct(
+            F.lit(market).alias("market"),
+            F.coalesce(F.col(f"{market}_confidence") >= threshold, F.lit(False)).alias("confident"),
+            F.when(F.col(f"{market}_push"), "push").when(F.col(f"{market}_correct"), "win").when(~F.col(f"{market}_correct"), "loss").alias("result"),
+            F.when(F.abs(price) >= 100, price).alias("price"),
+        )
+
+    spread = bet("spread", F.col("spread_side"), {"home": "home_spread_odds", "away": "away_spread_odds"})
+    total = bet("total", F.lower("total_pick"), {"over": "over_odds", "under": "under_odds"})
+    bets = g.select("league_id", "season", gr.model_of().alias("model_id"), F.inline(F.array(spread, total)))
+    bets = bets.where("result is not null and price is not null and not isnan(price)")
+    won = F.when(F.col("price") > 0, F.col("price") / 100).otherwise(-100 / F.col("price"))
+    earned = F.when(F.col("result") == "win", won).when(F.col("result") == "loss", -1.0).otherwise(0.0)
+    return bets.groupBy("league_id", "season", "model_id", "market", "confident").agg(
+        F.count("*").alias("bets"),
+        *[F.count_if(F.col("result") == r).alias(name) for r, name in (("win", "wins"), ("loss", "losses"), ("push", "pushes"))],
+        F.sum(earned).alias("profit"),
+        F.avg(earned).alias("roi"),
+    )

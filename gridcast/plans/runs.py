@@ -804,3 +804,19 @@ def incremental_plays_load(spark: SparkSession, folder: str) -> DataFrame:
 def confidence_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Hit rate per model, market and 0.05-wide confidence bucket over all graded picks."""
     return rp.confidence_calibration(grades(lake(spark, folder)))
+
+
+def line_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """How each bookmaker's lines moved between the first and the last snapshot of a game."""
+    return od.line_movement(lake(spark, folder).matched_feed)
+
+
+def pick_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """What the newest pick per game, model and market would have earned at closing prices."""
+    lk = lake(spark, folder)
+    return rp.pick_returns(gr.grade_predictions(gr.latest_per_game(lk.pick_log), lk.schedule), lk.schedule)
+
+
+def player_production(spark: SparkSession, folder: str) -> DataFrame:
+    """What every player produced per season and role."""
+    return pl.player_production(lake(spark, folder).plays, player_dimension(spark, folder))
