@@ -381,7 +381,7 @@ FIT_SCHEMA = "league_id bigint, market string, weights array<double>, rows bigin
 def _fit_group(cfg: LogisticConfig):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         if pdf["count"].sum() < cfg.min_rows:
-            return pd.DataFrame({"league_id": [], "market": [], "weights": [], "rows": []})
+            return pd.DataFrame(columns=["league_id", "market", "weights", "rows"], dtype=object)
         x = np.vstack(pdf["features"].to_numpy()).astype(float)
         order = np.lexsort((pdf["label"].to_numpy(), *x.T))
         x, y = x[order], pdf["label"].to_numpy(dtype=float)[order]

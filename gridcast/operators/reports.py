@@ -184,12 +184,15 @@ def team_scoring(results: DataFrame, weeks: DataFrame | Sequence[int], season: i
 
 
 def net_ratings(scoring: DataFrame) -> DataFrame:
-    """Points relative to the unweighted league mean: offence up is good, defence allowed less is good."""
+    """Points relative to the unweighted league mean: offence up is good, defence allowed less is good.
+
+    The order in which a mean is summed moves its last bits, so these are dropped before rounding ties.
+    """
     league = Window.partitionBy("league_id")
     return scoring.select(
         "league_id", "team",
-        round_to(F.col("pf") - F.avg("pf").over(league), 2).alias("net_offensive"),
-        round_to(F.avg("pa").over(league) - F.col("pa"), 2).alias("net_defensive"),
+        round_to(F.round(F.col("pf") - F.avg("pf").over(league), 9), 2).alias("net_offensive"),
+        round_to(F.round(F.avg("pa").over(league) - F.col("pa"), 9), 2).alias("net_defensive"),
     )
 
 
