@@ -1,39 +1,34 @@
-"""Drop boilerplate lines: templates of a log-parsing tree that recur in unrelated places."""
+"""Drop boilerplate lines: templates of a log-parsing tree that recur in unrelated documents."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.llm.components import connected_components
 from gridcast.llm.texts import stored
 
 STRETCHES = 4
-HEAD = 3  # words by which the neighbour of a line is known
+SHINGLE = 4  # words in a row by which copies of a document are known
+SKETCH = 48  # smallest shingle hashes kept of a document
 FIELD = r"(?<!\S)[^\s0-9]*+[0-9]\S*"  # a token with a digit
 
 
 def line_templates(docs: DataFrame, lead: int = 2, text: str = "text") -> DataFrame:
-    """Rows (document, place, above, below, templates): one for each line with a token of every text.
+    """Rows (document, place, templates): one for each line with a token of every text.
 
-    `document` is the hash of the whole text; `above` and `below` are those of the first words of the lines
-    around, which small edits rarely touch.
+    `document` is the hash of the whole text.
     `templates` has hashes of what the line may be an instance of. A tree of fixed depth parts lines by
     their number of tokens, then by the first `lead` tokens, where tokens with a digit are variable
     fields. At the leaf the other tokens are cut into four stretches. One template has all of them, and
     four more have one stretch as a variable field, if there are enough tokens.
     """
-    rows = docs.select(F.xxhash64(docs[text]).alias("document"), F.split(docs[text], "\n").alias("lines"))
-    heads = F.transform("lines", lambda line: F.xxhash64(F.substring_index(F.trim(line), " ", HEAD)))
-    rows = rows.withColumn("heads", heads)
-    edge, last = F.array(F.lit(0).cast("long")), F.size("heads") - 1
-    above, below = F.concat(edge, F.slice("heads", F.lit(1), last)), F.concat(F.slice("heads", F.lit(2), last), edge)
-    lines = F.arrays_zip(F.col("lines").alias("line"), above.alias("above"), below.alias("below"))
-    rows = rows.select("document", F.posexplode(lines).alias("place", "x")).select("document", "place", "x.*")
+    rows = docs.select(F.xxhash64(docs[text]).alias("document"), F.posexplode(F.split(docs[text], "\n")).alias("place", "line"))
     line = F.translate("line", "\t\r\f\v", "    ")
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, FIELD, "<*>")).otherwise(line)
     tokens = F.array_remove(F.split(masked, " "), "")
     rows = rows.where(F.trim(line) != "")
-    rows = _made_once(rows, ["document", "place", "above", "below"], tokens.alias("tokens"))
+    rows = _made_once(rows, ["document", "place"], tokens.alias("tokens"))
     size = F.size("tokens")
     rest = size - lead
     edges = [F.floor(rest * k / STRETCHES).cast("int") for k in range(STRETCHES + 1)]
@@ -41,12 +36,12 @@ def line_templates(docs: DataFrame, lead: int = 2, text: str = "text") -> DataFr
     leaf = F.xxhash64(size, F.slice("tokens", 1, lead))
     few = F.array(F.xxhash64(F.slice("tokens", F.lit(lead + 1), F.greatest(rest, F.lit(0)))))
     parts = F.when(rest >= 2 * STRETCHES, F.array(*stretches)).otherwise(few)
-    rows = _made_once(rows, ["document", "place", "above", "below"], leaf.alias("leaf"), parts.alias("parts"))
+    rows = _made_once(rows, ["document", "place"], leaf.alias("leaf"), parts.alias("parts"))
     whole = F.xxhash64("leaf", "parts")
     field = F.lit("<*>")
     fields = [F.xxhash64("leaf", *[field if j == k else F.get("parts", F.lit(j)) for j in range(STRETCHES)]) for k in range(STRETCHES)]
     templates = F.when(F.size("parts") == 1, F.array(whole)).otherwise(F.array(whole, *fields))
-    return rows.select("document", "place", "above", "below", templates.alias("templates"))
+    return rows.select("document", "place", templates.alias("templates"))
 
 
 def _made_once(rows: DataFrame, keep: list[str], *columns: Column) -> DataFrame:
@@ -54,25 +49,49 @@ def _made_once(rows: DataFrame, keep: list[str], *columns: Column) -> DataFrame:
     return rows.select(*keep, F.inline(F.array(F.struct(*columns))))
 
 
-def drop_boilerplate(
-    docs: DataFrame, least: int = 5, apart: float = 0.4, lead: int = 2, text: str = "text"
-) -> DataFrame:
+def copy_groups(docs: DataFrame, alike: float = 0.5, text: str = "text") -> DataFrame:
+    """Rows (document, copies): the group of every text that has near copies; other texts have no row.
+
+    A text is known by its smallest hashes of four words in a row, or of four characters where words are
+    not parted by spaces. Texts that share two hashes next to each other in that order are compared with
+    the first text that has them, and linked if the estimated Jaccard similarity is `alike` or more. Shared
+    lines alone do not link texts that have as much text of their own.
+    """
+    words = F.split(docs[text], " ")
+    words = F.when(F.length(docs[text]) > 20 * F.size(words), F.split(docs[text], "")).otherwise(words)
+    rows = _made_once(docs.where(docs[text] != "").select(F.xxhash64(docs[text]).alias("document"), words.alias("words")), ["document"], F.col("words"))
+    places = F.sequence(F.lit(1), F.greatest(F.size("words") - SHINGLE + 1, F.lit(1)))
+    hashes = F.transform(places, lambda i: F.xxhash64(F.slice("words", i, SHINGLE)))
+    sketch = F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH)
+    sketches = stored(rows.select("document", sketch.alias("sketch")).groupBy("document").agg(F.first("sketch").alias("sketch")))
+
+    pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("sketch") - 1, F.lit(1))), lambda i: F.xxhash64(F.slice("sketch", i, 2)))
+    keys = sketches.select("document", F.explode(pairs).alias("key"))
+    first = keys.groupBy("key").agg(F.min("document").alias("first"), F.max("document").alias("last")).where("first < last")
+    near = keys.join(first.select("key", "first").hint("merge"), "key").where("document != first").select("document", "first").distinct()
+    near = near.join(sketches, "document").join(sketches.select(F.col("document").alias("first"), F.col("sketch").alias("other")), "first")
+    union = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH)
+    shared = F.size(F.array_intersect(union, F.array_intersect("sketch", "other")))
+    links = near.where(shared >= alike * F.size(union)).select(F.col("document").alias("a"), F.col("first").alias("b"))
+    return connected_components(links).select(F.col("node").alias("document"), F.col("component").alias("copies"))
+
+
+def drop_boilerplate(docs: DataFrame, least: int = 5, lead: int = 2, text: str = "text") -> DataFrame:
     """`docs` without the lines whose templates recur across documents; other columns stay as they are.
 
-    A template is boilerplate if at least `least` different texts have it and the lines above or below it
-    are different ones in at least the share `apart` of them. Copies of a document repeat their lines
-    too, but among the same neighbours, so they stay whole for near-duplicate removal to judge. All
-    instances of a boilerplate template go. A text that loses every line is empty; null texts stay null.
+    A template is boilerplate if at least `least` unrelated documents have it, whatever surrounds it there.
+    Near copies of a document count as one, so what only they share stays whole for near-duplicate
+    removal to judge. All instances of a boilerplate template go. A text that loses every line is empty;
+    null texts stay null.
     """
     lines = stored(line_templates(docs, lead, text))
-    instances = lines.select("document", "place", "above", "below", F.explode("templates").alias("template"))
+    instances = lines.select("document", "place", F.explode("templates").alias("template"))
     common = stored(instances.groupBy("template").count().where(F.col("count") >= least).select("template"))
     # A merge join at every size: what a broadcast would hold grows with the documents.
-    spread = instances.join(common.hint("merge"), "template").groupBy("template").agg(
-        F.countDistinct("document").alias("texts"), F.countDistinct("above").alias("above"), F.countDistinct("below").alias("below")
-    )
-    company = F.greatest("above", "below")
-    boilerplate = stored(spread.where((company >= least) & (company >= apart * F.col("texts"))).select("template"))
+    holders = instances.join(common.hint("merge"), "template").select("template", "document").distinct()
+    holders = holders.join(copy_groups(docs, text=text), "document", "left")
+    spread = holders.groupBy("template").agg(F.countDistinct(F.coalesce("copies", "document")).alias("documents"))
+    boilerplate = stored(spread.where(F.col("documents") >= least).select("template"))
     dropped = instances.join(boilerplate, "template").groupBy("document").agg(F.collect_set("place").alias("dropped"))
     joined = docs.join(dropped, F.xxhash64(docs[text]) == dropped["document"], "left")
     kept = F.filter(F.split(docs[text], "\n"), lambda line, i: ~F.array_contains(dropped["dropped"], i))

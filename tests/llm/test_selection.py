@@ -82,6 +82,21 @@ def test_boilerplate_goes_and_copies_stay(spark, docs, rows, none):
     assert line_templates.drop_boilerplate(none).count() == 0
 
 
+def test_near_copies_count_once(spark):
+    # Made up: a footer in unrelated texts and in many near copies of one text, which share other lines as well.
+    def copy(i):
+        body = words(7, 150).split()
+        for k in range(3):
+            body[(37 * i + 50 * k) % 150] = f"edit{i}"
+        return "\n".join(" ".join(body[a : a + 15]) for a in range(0, 150, 15))
+
+    footer = "All rights reserved by the owners of this site"
+    texts = [f"{words(i, 40)}\n{footer}\n{words(500 + i, 30)}" for i in range(20)] + [f"{copy(i)}\n{footer}" for i in range(120)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_templates.drop_boilerplate(frame).collect()}
+    assert got == {i: t.replace(f"\n{footer}", "") for i, t in enumerate(texts)}
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(30) if i != 14] + [(50, 50), (3, 1), (None, 4), (60 + 5, 60), (70, 60)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
