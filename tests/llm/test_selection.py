@@ -97,6 +97,15 @@ def test_near_copies_count_once(spark):
     assert got == {i: t.replace(f"\n{footer}", "") for i, t in enumerate(texts)}
 
 
+def test_whole_shared_blocks_go(spark):
+    # Made up: unrelated texts with the same header, passage and footer of several lines each.
+    header, passage, footer = ([words(900 + 10 * k + i, 9) for i in range(n)] for k, n in enumerate((2, 5, 2)))
+    own = [(words(i, 40), words(300 + i, 40)) for i in range(12)]
+    frame = spark.createDataFrame([(i, "\n".join([*header, a, *passage, b, *footer])) for i, (a, b) in enumerate(own)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_templates.drop_boilerplate(frame).collect()}
+    assert got == {i: f"{a}\n{b}" for i, (a, b) in enumerate(own)}
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(30) if i != 14] + [(50, 50), (3, 1), (None, 4), (60 + 5, 60), (70, 60)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
