@@ -19,6 +19,8 @@ FLOORS = np.array([0.15, 0.08, 0.08, 0.12, 0.12])
 COVERAGE = 0.75
 # Factor that makes the scatter of the central 75% consistent for normal data in five dimensions.
 CONSISTENCY = 1.41
+PRIOR_ROWS = 50  # rows that the estimate of a language counts for in that of each of its groups
+FIT = "struct<centre: array<double>, precision: array<double>, scatter: array<double>>"
 ODD = [texts.mixed(np.array([j + 1], dtype=np.uint64))[0] | np.uint64(1) for j in range(64)]
 
 
@@ -113,20 +115,52 @@ def _distance(x: list[Column], fit: str = "fit") -> Column:
 
 
 def _fits(moments: DataFrame) -> DataFrame:
-    """Centre and inverse scatter of each group from its means and mean products."""
+    """Centre and inverse scatter of each group from its means and mean products.
+
+    A group with a `prior`, the estimate of the wider group around it, is drawn towards that with the
+    weight of `PRIOR_ROWS` rows.
+    """
     p = len(MEASURES)
 
     def solve(frames):
         for frame in frames:
             fits = []
-            for mean, products in zip(frame["mean"], frame["products"]):
+            for n, mean, products, prior in zip(frame["n"], frame["mean"], frame["products"], frame["prior"]):
                 mean = np.array(mean, dtype=float)
                 scatter = np.array(products, dtype=float).reshape(p, p) - np.outer(mean, mean)
+                if prior is not None:
+                    own = n / (n + PRIOR_ROWS)
+                    mean = own * mean + (1 - own) * np.array(prior["centre"], dtype=float)
+                    scatter = own * scatter + (1 - own) * np.array(prior["scatter"], dtype=float).reshape(p, p)
                 precision = np.linalg.inv(scatter * CONSISTENCY + np.diag(FLOORS**2))
-                fits.append({"centre": mean.tolist(), "precision": precision.ravel().tolist()})
+                fits.append({"centre": mean.tolist(), "precision": precision.ravel().tolist(), "scatter": scatter.ravel().tolist()})
             yield pd.DataFrame({"group": frame["group"], "fit": fits})
 
-    return moments.mapInPandas(solve, "group string, fit struct<centre: array<double>, precision: array<double>>")
+    return moments.mapInPandas(solve, f"group string, fit {FIT}")
+
+
+def _estimate(used: DataFrame, steps: int, priors: DataFrame | None = None) -> DataFrame:
+    """Rows (group, fit): minimum-covariance-determinant estimates over the rows (group, x) of each group.
+
+    With `priors`, rows (group, prior), the steps start from the prior and stay drawn towards it.
+    """
+    x = [F.col("x")[i] for i in range(len(MEASURES))]
+    if priors is None:
+        start = used.groupBy("group").agg(F.array(*[F.percentile_approx(v, 0.5, 1000) for v in x]).alias("centre"))
+        flat = F.array(*[F.lit(float(v)) for v in np.diag(1 / (4 * FLOORS**2)).ravel()])
+        fit = texts.stored(start.select("group", F.struct("centre", flat.alias("precision"), flat.alias("scatter")).alias("fit")))
+        priors = fit.select("group", F.lit(None).cast(FIT).alias("prior"))
+    else:
+        fit = priors.select("group", F.col("prior").alias("fit"))
+    for _ in range(steps):
+        near = used.join(fit, "group").withColumn("d", _distance(x))
+        limit = texts.stored(near.groupBy("group").agg(F.percentile_approx("d", COVERAGE, 1000).alias("limit")))
+        inner = near.join(limit, "group").where(F.col("d") <= F.col("limit"))
+        moments = inner.groupBy("group").agg(
+            F.count("*").alias("n"), F.array(*[F.avg(v) for v in x]).alias("mean"), F.array(*[F.avg(v * w) for v in x for w in x]).alias("products")
+        )
+        fit = texts.stored(_fits(moments.join(priors, "group").select("group", "n", "mean", "products", "prior")))
+    return fit
 
 
 def reject_outliers(
@@ -134,44 +168,36 @@ def reject_outliers(
     group_by: tuple[str, ...] = ("lang", "source"),
     usable: Column | None = None,
     cutoff: float = 12.83,
-    min_rows: int = 100,
     steps: int = 3,
 ) -> DataFrame:
     """Add `distance` and `outlier` to rows that `count_statistics` made.
 
     For every group (null is a value like any other) a minimum-covariance-determinant estimate is
-    made over all of its rows: from medians and the fixed floors, each concentration step keeps the
-    three quarters of the rows nearest to the centre and takes their mean and covariance. A row is an
+    made over all of its rows: each concentration step keeps the three quarters of the rows nearest to
+    the centre and takes their mean and covariance. The first column of `group_by` names the wider groups,
+    by default the languages. These are estimated first, from medians and the fixed floors, and every
+    group is drawn towards the estimate of its own wider group, the less the more rows it has. A row is an
     outlier if its squared Mahalanobis distance exceeds `cutoff` (by default the 97.5% quantile for
-    five normal measures). Groups under `min_rows` rows are estimated together. Rows for which `usable` is false take no part in the estimates. Input columns
-    named like the results give way to them.
+    five normal measures). Rows for which `usable` is false take no part in the estimates; where a group
+    has no others, the estimate of its wider group judges them. Input columns named like the results give
+    way to them.
     """
     measures = _measures()
     own = [c for c in counted.columns if c.lower() not in ("distance", "outlier")]
-    names = F.to_json(F.struct(*[F.col(c).cast("string").alias(f"k{i}") for i, c in enumerate(group_by)]))
+    wide, name = (F.to_json(F.struct(*[F.col(c).cast("string").alias(f"k{i}") for i, c in enumerate(by)])) for by in (group_by[:1], group_by))
     rows = texts.stored(
         counted.select(
             F.struct(*own).alias("row"),
-            names.alias("name"),
+            wide.alias("wide"),
+            name.alias("group"),
             (usable if usable is not None else F.lit(True)).alias("usable"),
             F.array(*measures.values()).alias("x"),
         )
     )
-    sizes = rows.where("usable").groupBy("name").count()
-    sizes = sizes.select("name", F.when(F.col("count") >= min_rows, F.col("name")).otherwise("").alias("group"))
-    rows = rows.join(sizes, "name", "left").withColumn("group", F.coalesce("group", F.lit("")))
-    x = [F.col("x")[i] for i in range(len(MEASURES))]
     used = rows.where("usable")
-    start = used.groupBy("group").agg(F.array(*[F.percentile_approx(v, 0.5, 1000) for v in x]).alias("centre"))
-    flat = [float(v) for v in np.diag(1 / (4 * FLOORS**2)).ravel()]
-    fit = texts.stored(start.select("group", F.struct("centre", F.array(*map(F.lit, flat)).alias("precision")).alias("fit")))
-    for _ in range(steps):
-        near = used.join(fit, "group").withColumn("d", _distance(x))
-        limit = texts.stored(near.groupBy("group").agg(F.percentile_approx("d", COVERAGE, 1000).alias("limit")))
-        inner = near.join(limit, "group").where(F.col("d") <= F.col("limit"))
-        moments = inner.groupBy("group").agg(
-            F.array(*[F.avg(v) for v in x]).alias("mean"), F.array(*[F.avg(v * w) for v in x for w in x]).alias("products")
-        )
-        fit = texts.stored(_fits(moments))
+    around = _estimate(used.select(F.col("wide").alias("group"), "x"), steps).select(F.col("group").alias("wide"), F.col("fit").alias("prior"))
+    priors = texts.stored(rows.select("wide", "group").distinct().join(around, "wide").select("group", "prior"))
+    fit = priors.join(_estimate(used.select("group", "x"), steps, priors), "group", "left").select("group", F.coalesce("fit", "prior").alias("fit"))
+    x = [F.col("x")[i] for i in range(len(MEASURES))]
     judged = rows.join(fit, "group", "left").withColumn("distance", F.coalesce(_distance(x), F.lit(0.0)))
     return judged.select("row.*", "distance", (F.col("distance") > cutoff).alias("outlier"))

@@ -110,6 +110,16 @@ def test_outliers_are_odd_texts(spark, none):
     assert quality_rules.reject_outliers(quality_rules.count_statistics(none)).count() == 0
 
 
+def test_small_groups_are_judged_by_their_own_language(spark, none):
+    # Made up: a few texts in a script without spaces, one of them full of symbols, beside small English groups.
+    english = [(i, "some plain words in a row that say this or that " * 3 + str(i), "en", f"s{i % 4}") for i in range(200)]
+    japanese = [(1000 + i, "これは普通の文章であり特に変わったところはありません" * 3 + str(i), "ja", f"s{i % 4}") for i in range(20)]
+    odd = [(2000, "#### $$$$ |||| **** &&&& " * 8, "ja", "s0")]
+    frame = spark.createDataFrame([(*r, None, None) for r in english + japanese + odd], none.schema)
+    got = quality_rules.reject_outliers(quality_rules.count_statistics(frame)).where("outlier").collect()
+    assert {r.doc_id for r in got} == {2000}
+
+
 def test_likelihoods(docs, rows, none):
     pieces = sorted({bytes([b]) for b in range(256)} | {b" a", b" ab", b"ab", b"on", b"st", b"est", b" the"})
     train = F.col("doc_id") % 3 != 0
