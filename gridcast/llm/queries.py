@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import decontaminate, lattice, licenses, line_templates, mixing, quality_rules, quality_votes, repeats, simhash, urls
+from gridcast.llm import (
+    alignment,
+    byte_pairs,
+    decontaminate,
+    lattice,
+    licenses,
+    line_templates,
+    mixing,
+    phrases,
+    quality_rules,
+    quality_votes,
+    repeats,
+    simhash,
+    urls,
+)
 from gridcast.llm.texts import stored
 
 # Hosts and paths that the page filter lists, with what happens to pages below them.
@@ -101,3 +115,24 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     scored = lattice.score_texts(docs, _share(7) != 2, lattice.vocabulary(), keep=["doc_id"])
     columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     return scored.select("doc_id", (_share(7) == 2).alias("held_out"), *columns)
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language that stand together most for how often their parts occur."""
+    return phrases.collocations(_table(spark, folder, "documents"), longest=3, least=10, inside=50, top=2000)
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as token ids and back: their number and checksums of both."""
+    pairs = byte_pairs.load_pairs()
+    encoded = byte_pairs.encode_texts(_table(spark, folder, "documents"), pairs, keep=["doc_id"])
+    encoded = encoded.withColumns({"n_tokens": (F.length("ids") / 4).cast("long"), "ids_sha256": F.sha2("ids", 256)})
+    decoded = byte_pairs.decode_ids(encoded, pairs)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how common the pairs of ids are that they link."""
+    vocabularies = byte_pairs.load_pairs(plain=True), alignment.load_pieces()
+    documents, _ = alignment.align_tokens(_table(spark, folder, "documents"), *vocabularies, keep=["doc_id"], digest=True)
+    return documents.withColumnRenamed("groups", "groups_sha256")
