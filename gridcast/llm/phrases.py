@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.texts import LOWER, Piece, pieces, stored, words_of
+from gridcast.llm.texts import BASE, LOWER, Piece, as_bytes, mixed, pieces, share, span_hashes, stored, words_of
 
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 4 << 20
+FILTER_BITS = 1 << 29  # most bits of a filter; beyond, it lets more rare phrases through to the exact count
 STOPS = np.zeros(256, dtype=bool)
 STOPS[[*b".,;:!?\n\v\f\r"]] = True
 IN_WORD = ~STOPS
@@ -21,6 +23,18 @@ IN_WORD[[*b" \t"]] = False
 GAP = 0  # the symbol between pieces; no phrase holds it
 
 
+def sorted_places(columns: list[np.ndarray]) -> np.ndarray:
+    """The places of rows in the order of their columns; equal rows come in any order."""
+    bits = [int(c.max(initial=1)).bit_length() for c in columns]
+    if sum(bits) > 63:
+        return np.lexsort(columns[::-1])
+    key = columns[0].astype(np.int64)
+    for column, width in zip(columns[1:], bits[1:]):
+        key <<= width
+        key |= column
+    return np.argsort(key)
+
+
 class TextIndex:
     """Burrows-Wheeler index of a sequence of word ids, for contexts of up to `depth` words.
 
@@ -30,10 +44,10 @@ class TextIndex:
 
     def __init__(self, ids: np.ndarray, depth: int) -> None:
         ahead = np.concatenate([ids, np.zeros(depth, dtype=ids.dtype)])
-        order = np.lexsort([ahead[k : k + len(ids)] for k in reversed(range(depth))])
+        order = sorted_places([ahead[k : k + len(ids)] for k in range(depth)])
         self.before = ids[order - 1]
-        self.last_to_first = np.empty(len(ids), dtype=np.int64)
-        self.last_to_first[np.argsort(self.before, kind="stable")] = np.arange(len(ids))
+        self.last_to_first = np.empty(len(ids), dtype=np.int32)
+        self.last_to_first[sorted_places([self.before, np.arange(len(ids))])] = np.arange(len(ids), dtype=np.int32)
 
 
 @dataclass
@@ -56,40 +70,84 @@ def extend(index: TextIndex, starts: np.ndarray, others: np.ndarray, counts: np.
     first = np.cumsum(counts) - counts
     places = np.arange(len(owner)) + (starts - first)[owner]
     word = index.before[places]
-    order = np.lexsort([word, owner])
+    order = sorted_places([owner, word])
     owner, word, places = owner[order], word[order], places[order]
     new = np.ones(len(owner), dtype=bool)
     new[1:] = (owner[1:] != owner[:-1]) | (word[1:] != word[:-1])
     at = np.flatnonzero(new)
+    if not len(at):
+        return owner, word, places, places, places
     count = np.diff(np.append(at, len(owner)))
     owner, word = owner[at], word[at]
     # In the other direction the extensions of a phrase follow one another in the order of their words.
     other = others[owner] + at - first[owner]
     real = word != GAP
-    return owner[real], word[real], index.last_to_first[places[at]][real], other[real], count[real]
+    return owner[real], word[real], index.last_to_first[np.minimum.reduceat(places, at)[real]], other[real], count[real]
 
 
-def enumerate_phrases(ids: np.ndarray, longest: int) -> Iterator[Phrases]:
-    """All phrases of up to `longest` words with their counts, the shortest first.
+def enumerate_phrases(ids: np.ndarray, longest: int, wanted: Callable[[list[np.ndarray]], np.ndarray]) -> Phrases:
+    """The phrases of `longest` words with their counts, grown from shorter ones that are all `wanted`.
 
     Phrases grow by a word in front and a word behind in turn. Each step narrows the intervals in the index
     of the text and in that of the reversed text together.
     """
-    forward, backward = TextIndex(ids, longest), TextIndex(ids[::-1], longest)
     counts = np.bincount(ids)
     starts = np.cumsum(counts) - counts
     words = np.flatnonzero(counts)
     words = words[words != GAP]
     found = Phrases(starts[words], starts[words], counts[words], [words])
-    yield found
+    forward = backward = None
     for size in range(1, longest):
         if size % 2:
+            forward = forward or TextIndex(ids, longest)
             owner, word, ahead, back, count = extend(forward, found.forward, found.backward, found.count)
-            found = Phrases(ahead, back, count, [word, *(w[owner] for w in found.words)])
+            words = [word, *(w[owner] for w in found.words)]
         else:
+            backward = backward or TextIndex(ids[::-1], longest)
             owner, word, back, ahead, count = extend(backward, found.backward, found.forward, found.count)
-            found = Phrases(ahead, back, count, [*(w[owner] for w in found.words), word])
-        yield found
+            words = [*(w[owner] for w in found.words), word]
+        kept = np.flatnonzero(wanted(words) if size + 1 < longest else wanted(words[:-1]) & wanted(words[1:]))
+        found = Phrases(ahead[kept], back[kept], count[kept], [w[kept] for w in words])
+    return found
+
+
+def word_hashes(langs: pa.Array, words: pa.Array) -> np.ndarray:
+    """A hash of each word in its language."""
+    total = np.zeros(len(words), dtype=np.uint64)
+    for column in (langs, words):
+        column = as_bytes(column)
+        offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
+        data = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)[offsets[0] : offsets[-1]]
+        total = mixed(total + span_hashes(Piece(data, offsets).prefix_sums(), offsets[:-1] - offsets[0], offsets[1:] - offsets[0]))
+    return total
+
+
+def phrase_places(hashes: list[np.ndarray], bits: int) -> np.ndarray:
+    """The bit of a filter for each phrase, from the hashes of its words in order."""
+    total = np.zeros(len(hashes[0]), dtype=np.uint64)
+    for h in hashes:
+        total = mixed(total * BASE + h)
+    return total & np.uint64(bits - 1)
+
+
+def phrase_filter(frequent: DataFrame, size: int) -> np.ndarray:
+    """Bits that mark the phrases of `size` words: sixteen for each phrase, `FILTER_BITS` at most."""
+    bits = min(FILTER_BITS, 1 << max(15, (16 * frequent.count()).bit_length()))
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                words = pc.split_pattern(batch.column(1), " ").flatten()
+                langs = batch.column(0).take(pa.array(np.repeat(np.arange(batch.num_rows), size)))
+                hashes = word_hashes(langs, words).reshape(-1, size)
+                yield pa.RecordBatch.from_arrays([pa.array(phrase_places(list(hashes.T), bits).astype(np.int64))], ["place"])
+
+    places = frequent.select("lang", "phrase").mapInArrow(run, "place long")
+    parts = places.groupBy(F.expr("place div 32768").alias("part")).agg(F.bitmap_construct_agg(F.col("place") % 32768).alias("marks"))
+    marks = np.zeros(bits // 8, dtype=np.uint8)
+    for row in parts.toLocalIterator():
+        marks[row.part * 4096 : (row.part + 1) * 4096] = np.frombuffer(row.marks, dtype=np.uint8)
+    return marks
 
 
 def word_ids(piece: Piece, langs: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -116,13 +174,30 @@ def word_ids(piece: Piece, langs: np.ndarray) -> tuple[np.ndarray, pa.Array, np.
     return sequence, spelled, keys % (langs.max(initial=0) + 1)
 
 
-def count_phrases(docs: DataFrame, longest: int = 3, text: str = "text", lang: str = "lang") -> DataFrame:
-    """Rows (lang, phrase, size, count): phrases of up to `longest` words, counted over all texts of a language.
+def count_phrases(docs: DataFrame, longest: int = 3, least: int = 1, text: str = "text", lang: str = "lang") -> DataFrame:
+    """Rows (lang, phrase, size, count): phrases of up to `longest` words that occur `least` times or more.
 
-    Texts are lower-cased (A-Z) and cut at `.,;:!?` and line ends; words are parted by spaces and tabs, and
-    overlapping occurrences count. The empty phrase has the number of all words. A null language is `und`.
-    Every task indexes its texts a shard at a time; the shards' counts are then summed.
+    Counts are over all texts of a language. Texts are lower-cased (A-Z) and cut at `.,;:!?` and line ends;
+    words are parted by spaces and tabs, and overlapping occurrences count. The empty phrase has the number
+    of all words. A null language is `und`.
+
+    Every task indexes its texts a shard at a time, and the shards' counts are summed. One length is counted
+    after the other: a phrase can be frequent only if the shorter ones in it are, so a filter of those keeps
+    nearly all rare phrases out of the sums.
     """
+    rows = docs.select(docs[text], F.coalesce(docs[lang], F.lit("und")).alias("lang"))
+    found, filters = [], {}
+    for size in range(1, longest + 1):
+        counted = rows.mapInArrow(_count_shards(size, share(docs.sparkSession, dict(filters))), "lang string, phrase binary, size int, count long")
+        counted = counted.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "size").agg(F.sum("count").alias("count"))
+        found.append(stored(counted.where(F.col("count") >= least)))
+        if size < longest:
+            filters[size] = phrase_filter(found[-1].where(F.col("size") == size), size)
+    return reduce(DataFrame.union, found)
+
+
+def _count_shards(size: int, filters):
+    """An Arrow function that counts the phrases of `size` words in each shard of its texts."""
 
     def run(batches):
         for batch in batches:
@@ -132,20 +207,32 @@ def count_phrases(docs: DataFrame, longest: int = 3, text: str = "text", lang: s
             for piece in pieces(batch.column(0), SHARD_BYTES):
                 sequence, spelled, langs = word_ids(piece, codes[at : at + len(piece)])
                 at += len(piece)
-                if not len(sequence):
-                    continue
-                totals = np.bincount(langs, np.bincount(sequence)[1:]).astype(np.int64)
-                seen = np.flatnonzero(totals)
-                yield _rows(names.take(pa.array(seen)), pa.array([b""] * len(seen), pa.large_binary()), 0, totals[seen])
-                for size, found in enumerate(enumerate_phrases(sequence, longest), 1):
-                    for a in range(0, len(found.count), 1 << 18):
-                        words = [spelled.take(pa.array(w[a : a + (1 << 18)] - 1)) for w in found.words]
-                        phrase = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())) if size > 1 else words[0]
-                        yield _rows(names.take(pa.array(langs[found.words[0][a : a + (1 << 18)] - 1])), phrase, size, found.count[a : a + (1 << 18)])
-
-    rows = docs.select(docs[text], F.coalesce(docs[lang], F.lit("und")).alias("lang"))
-    found = rows.mapInArrow(run, "lang string, phrase binary, size int, count long")
-    return found.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "size").agg(F.sum("count").alias("count"))
+                if len(sequence):
+                    yield from shard_rows(sequence, spelled, langs, names)
+
+    def shard_rows(sequence, spelled, langs, names):
+        if size == 1:
+            counts = np.bincount(sequence)[1:]
+            totals = np.bincount(langs, counts).astype(np.int64)
+            seen = np.flatnonzero(totals)
+            yield _rows(names.take(pa.array(seen)), pa.array([b""] * len(seen), pa.large_binary()), 0, totals[seen])
+            yield _rows(names.take(pa.array(langs)), spelled, 1, counts)
+            return
+        hashes = np.concatenate([np.zeros(1, np.uint64), word_hashes(names.take(pa.array(langs)), spelled)])
+
+        def wanted(words):
+            marks = filters.value[len(words)]
+            place = phrase_places([hashes[w] for w in words], 8 * len(marks)).astype(np.int64)
+            return (marks[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+        usual = wanted([np.arange(len(hashes))])
+        found = enumerate_phrases(np.where(usual[sequence], sequence, GAP), size, wanted)
+        for a in range(0, len(found.count), 1 << 17):
+            words = [w[a : a + (1 << 17)] - 1 for w in found.words]
+            phrase = pc.binary_join_element_wise(*[spelled.take(pa.array(w)) for w in words], pa.scalar(b" ", pa.large_binary()))
+            yield _rows(names.take(pa.array(langs[words[0]])), phrase, size, found.count[a : a + (1 << 17)])
+
+    return run
 
 
 def _rows(langs: pa.Array, phrases: pa.Array, size: int, counts: np.ndarray) -> pa.RecordBatch:
@@ -163,7 +250,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside: int
     `inside` percent as often. `n` is the number of words of the language. Equal scores rank by `a`, then by
     phrase. Empty and null texts have no phrases; a table without candidates gives no rows.
     """
-    frequent = stored(count_phrases(docs, longest, text, lang).where(F.col("count") >= least))
+    frequent = count_phrases(docs, longest, least, text, lang)
     candidates = frequent.where("size > 1").select("lang", "phrase", "size", F.col("count").alias("a"))
 
     words = F.split("phrase", " ")

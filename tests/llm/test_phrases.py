@@ -48,6 +48,8 @@ def test_counts_equal_plain_counting_in_any_shards(spark, rows, monkeypatch):
         monkeypatch.setattr(phrases, "SHARD_BYTES", size)
         found = {(r.lang, r.phrase, r["size"]): r["count"] for r in count_phrases(docs, 4).collect()}
         assert found == plain
+        found = {(r.lang, r.phrase, r["size"]): r["count"] for r in count_phrases(docs, 4, least=9).collect()}
+        assert found == {p: n for p, n in plain.items() if n >= 9}
 
 
 def test_collocations_equal_plain_ranking(spark, rows):
