@@ -5,43 +5,59 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.components import connected_components
 from gridcast.llm.texts import stored
 
 STRETCHES = 4
-SHINGLE = 4  # words in a row by which copies of a document are known
-SKETCH = 48  # smallest shingle hashes kept of a document
-FIELD = r"(?<!\S)[^\s0-9]*+[0-9]\S*"  # a token with a digit
+ENDS = 6  # tokens at either end by which a line is known again when its middle was edited
+FIELD = "0"
+# Tokens without a letter are variable fields as a whole; in others only the digits are.
+VARIABLE = r"(?<!\S)[^\s\p{L}]++(?!\S)|[0-9]++"
 
 
 def line_templates(docs: DataFrame, lead: int = 2, text: str = "text") -> DataFrame:
-    """Rows (document, place, templates): one for each line with a token of every text.
+    """Rows (document, place, share, templates, ends): one for each line with a token of every text.
 
-    `document` is the hash of the whole text.
+    `document` is the hash of the whole text, `share` the line's part of its characters.
     `templates` has hashes of what the line may be an instance of. A tree of fixed depth parts lines by
-    their number of tokens, then by the first `lead` tokens, where tokens with a digit are variable
-    fields. At the leaf the other tokens are cut into four stretches. One template has all of them, and
-    four more have one stretch as a variable field, if there are enough tokens.
+    their number of tokens, then by the first `lead` tokens, where numbers are variable fields. At the leaf
+    the other tokens are cut into four stretches. One template has all of them, and four more have one
+    stretch as a variable field, if there are enough tokens. Templates that are nothing but fields are left
+    out: lines of numbers have nothing in common. `ends` has hashes of the first and the last tokens.
     """
-    rows = docs.select(F.xxhash64(docs[text]).alias("document"), F.posexplode(F.split(docs[text], "\n")).alias("place", "line"))
-    line = F.translate("line", "\t\r\f\v", "    ")
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, FIELD, "<*>")).otherwise(line)
-    tokens = F.array_remove(F.split(masked, " "), "")
-    rows = rows.where(F.trim(line) != "")
-    rows = _made_once(rows, ["document", "place"], tokens.alias("tokens"))
+    share = F.length("line") / F.length("text")
+    rows = docs.select(docs[text].alias("text"), F.posexplode(F.split(docs[text], "\n")).alias("place", "line"))
+    rows = rows.select(F.xxhash64("text").alias("document"), "place", share.alias("share"), F.translate("line", "\t\r\f\v", "    ").alias("line"))
+    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", VARIABLE, FIELD)).otherwise(F.col("line"))
+    rows = rows.where(F.trim("line") != "")
+    keep = ["document", "place", "share"]
+    rows = _made_once(rows, keep, F.array_remove(F.split(masked, " "), "").alias("tokens"))
     size = F.size("tokens")
     rest = size - lead
     edges = [F.floor(rest * k / STRETCHES).cast("int") for k in range(STRETCHES + 1)]
-    stretches = [F.xxhash64(F.slice("tokens", lead + 1 + a, b - a)) for a, b in zip(edges[:-1], edges[1:])]
-    leaf = F.xxhash64(size, F.slice("tokens", 1, lead))
+    slices = [F.slice("tokens", lead + 1 + a, b - a) for a, b in zip(edges[:-1], edges[1:])]
+    first = F.slice("tokens", 1, lead)
+    leaf = F.xxhash64(size, first)
     few = F.array(F.xxhash64(F.slice("tokens", F.lit(lead + 1), F.greatest(rest, F.lit(0)))))
-    parts = F.when(rest >= 2 * STRETCHES, F.array(*stretches)).otherwise(few)
-    rows = _made_once(rows, ["document", "place"], leaf.alias("leaf"), parts.alias("parts"))
-    whole = F.xxhash64("leaf", "parts")
-    field = F.lit("<*>")
-    fields = [F.xxhash64("leaf", *[field if j == k else F.get("parts", F.lit(j)) for j in range(STRETCHES)]) for k in range(STRETCHES)]
+    parts = F.when(rest >= 2 * STRETCHES, F.array(*[F.xxhash64(s) for s in slices])).otherwise(few)
+    ends = F.array(F.xxhash64(F.slice("tokens", 1, ENDS)), F.xxhash64(F.slice("tokens", -F.least(size, F.lit(ENDS)), F.lit(ENDS)), F.lit(1)))
+    # Where the text of a line is: nowhere, in one stretch only, or in more than one place.
+    texts = F.array(_has_text(first), *[_has_text(s) for s in slices])
+    plain = F.array_position("tokens", FIELD) == 0
+    where = F.when(plain, F.lit(None)).when(rest >= 2 * STRETCHES, texts).otherwise(F.array(_has_text(F.col("tokens"))))
+    rows = _made_once(rows, keep, leaf.alias("leaf"), parts.alias("parts"), ends.alias("ends"), where.alias("where"))
+    field = F.lit(FIELD)
+    whole = F.when(F.col("where").isNull() | F.array_contains("where", True), F.xxhash64("leaf", "parts"))
+    fields = []
+    for k in range(STRETCHES):
+        others = F.array(*[F.get("where", F.lit(j)) for j in range(STRETCHES + 1) if j != k + 1])
+        template = F.xxhash64("leaf", *[field if j == k else F.get("parts", F.lit(j)) for j in range(STRETCHES)])
+        fields.append(F.when(F.col("where").isNull() | F.array_contains(others, True), template))
     templates = F.when(F.size("parts") == 1, F.array(whole)).otherwise(F.array(whole, *fields))
-    return rows.select("document", "place", templates.alias("templates"))
+    return rows.select(*keep, F.array_compact(templates).alias("templates"), "ends")
+
+
+def _has_text(tokens: Column) -> Column:
+    return F.size(F.array_remove(tokens, FIELD)) > 0
 
 
 def _made_once(rows: DataFrame, keep: list[str], *columns: Column) -> DataFrame:
@@ -49,48 +65,36 @@ def _made_once(rows: DataFrame, keep: list[str], *columns: Column) -> DataFrame:
     return rows.select(*keep, F.inline(F.array(F.struct(*columns))))
 
 
-def copy_groups(docs: DataFrame, alike: float = 0.5, text: str = "text") -> DataFrame:
-    """Rows (document, copies): the group of every text that has near copies; other texts have no row.
+def unrelated_documents(lines: DataFrame, own: float = 1 / 9) -> DataFrame:
+    """The documents (column `document`) with at least the share `own` of text that no other document has.
 
-    A text is known by its smallest hashes of four words in a row, or of four characters where words are
-    not parted by spaces. Texts that share two hashes next to each other in that order are compared with
-    the first text that has them, and linked if the estimated Jaccard similarity is `alike` or more. Shared
-    lines alone do not link texts that have as much text of their own.
+    A line is a document's own if neither its beginning nor its end occurs in another one. Two near copies
+    of a similarity of 0.8 or more have each less than a ninth of text of their own; pages that share
+    boilerplate have more, however long the boilerplate is.
     """
-    words = F.split(docs[text], " ")
-    words = F.when(F.length(docs[text]) > 20 * F.size(words), F.split(docs[text], "")).otherwise(words)
-    rows = _made_once(docs.where(docs[text] != "").select(F.xxhash64(docs[text]).alias("document"), words.alias("words")), ["document"], F.col("words"))
-    places = F.sequence(F.lit(1), F.greatest(F.size("words") - SHINGLE + 1, F.lit(1)))
-    hashes = F.transform(places, lambda i: F.xxhash64(F.slice("words", i, SHINGLE)))
-    sketch = F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH)
-    sketches = stored(rows.select("document", sketch.alias("sketch")).groupBy("document").agg(F.first("sketch").alias("sketch")))
-
-    pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("sketch") - 1, F.lit(1))), lambda i: F.xxhash64(F.slice("sketch", i, 2)))
-    keys = sketches.select("document", F.explode(pairs).alias("key"))
-    first = keys.groupBy("key").agg(F.min("document").alias("first"), F.max("document").alias("last")).where("first < last")
-    near = keys.join(first.select("key", "first").hint("merge"), "key").where("document != first").select("document", "first").distinct()
-    near = near.join(sketches, "document").join(sketches.select(F.col("document").alias("first"), F.col("sketch").alias("other")), "first")
-    union = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH)
-    shared = F.size(F.array_intersect(union, F.array_intersect("sketch", "other")))
-    links = near.where(shared >= alike * F.size(union)).select(F.col("document").alias("a"), F.col("first").alias("b"))
-    return connected_components(links).select(F.col("node").alias("document"), F.col("component").alias("copies"))
+    ends = lines.select("document", "place", "share", F.explode("ends").alias("end"))
+    once = ends.groupBy("end").agg(F.min("document").alias("document"), F.max("document").alias("last"), F.min(F.struct("place", "share")).alias("line"))
+    # A line whose two ends are its own comes twice.
+    once = once.where("document = last").groupBy("document", "line").count().where("count = 2")
+    return once.groupBy("document").agg(F.sum("line.share").alias("own")).where(F.col("own") >= own).select("document")
 
 
 def drop_boilerplate(docs: DataFrame, least: int = 5, lead: int = 2, text: str = "text") -> DataFrame:
     """`docs` without the lines whose templates recur across documents; other columns stay as they are.
 
     A template is boilerplate if at least `least` unrelated documents have it, whatever surrounds it there.
-    Near copies of a document count as one, so what only they share stays whole for near-duplicate
-    removal to judge. All instances of a boilerplate template go. A text that loses every line is empty;
-    null texts stay null.
+    Documents with hardly any text of their own, such as near copies, count as one all together, so what only
+    copies share stays whole for near-duplicate removal to judge. All instances of a boilerplate template go.
+    A text that loses every line is empty; null texts stay null, and an empty table stays empty.
     """
     lines = stored(line_templates(docs, lead, text))
     instances = lines.select("document", "place", F.explode("templates").alias("template"))
     common = stored(instances.groupBy("template").count().where(F.col("count") >= least).select("template"))
     # A merge join at every size: what a broadcast would hold grows with the documents.
     holders = instances.join(common.hint("merge"), "template").select("template", "document").distinct()
-    holders = holders.join(copy_groups(docs, text=text), "document", "left")
-    spread = holders.groupBy("template").agg(F.countDistinct(F.coalesce("copies", "document")).alias("documents"))
+    unrelated = unrelated_documents(lines).withColumn("unrelated", F.lit(True))
+    holders = holders.join(unrelated, "document", "left")
+    spread = holders.groupBy("template").agg((F.count("unrelated") + F.max(F.col("unrelated").isNull().cast("int"))).alias("documents"))
     boilerplate = stored(spread.where(F.col("documents") >= least).select("template"))
     dropped = instances.join(boilerplate, "template").groupBy("document").agg(F.collect_set("place").alias("dropped"))
     joined = docs.join(dropped, F.xxhash64(docs[text]) == dropped["document"], "left")

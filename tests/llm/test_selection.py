@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
@@ -110,3 +111,32 @@ def test_components(spark):
     links = [(i, i + 1) for i in range(30) if i != 14] + [(50, 50), (3, 1), (None, 4), (60 + 5, 60), (70, 60)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 if i < 15 else 15 for i in range(31)} | {50: 50, 60: 60, 65: 60, 70: 60}
+
+
+def test_lines_that_only_share_numbers_stay(spark):
+    # Made-up texts: one line each in a script without spaces, a lone address, numbers and a date.
+    signs = "".join(chr(0x3042 + 2 * k) for k in range(30))
+    rows = [(i, f"{signs[i : i + 9]}{i}{signs[2 * i % 20 :]}\nhttps://site{i}.example/{words(i, 1)}/{i}7\n{i} 20 {i + 3}.5\n2020-01-{i + 10}\n{words(i + 50, 30)}") for i in range(12)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.text) for r in line_templates.drop_boilerplate(frame).collect()} == set(rows)
+
+
+@pytest.mark.parametrize("shared", [60, 240])
+def test_pages_that_are_mostly_boilerplate_are_cleaned(spark, shared):
+    block = "\n".join(words(900 + k, 12) for k in range(shared // 12))
+    own = {i: "\n".join(words(100 * i + k + 5000, 12) for k in range(5)) for i in range(40)}
+    frame = spark.createDataFrame([(i, f"{block}\n{t}") for i, t in own.items()], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_templates.drop_boilerplate(frame).collect()} == own
+
+
+def test_near_copies_count_as_one_document(spark):
+    # Made-up copies of one text of 150 words in lines of 15, three words of each edited at random.
+    draw = random.Random(5)
+    rows = []
+    for i in range(40):
+        text = words(4, 150).split(" ")
+        for k in draw.sample(range(150), 3):
+            text[k] = f"edit{words(draw.randrange(10**6), 1)}"
+        rows.append((i, "\n".join(" ".join(text[k : k + 15]) for k in range(0, 150, 15))))
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.text) for r in line_templates.drop_boilerplate(frame).collect()} == set(rows)
