@@ -360,22 +360,18 @@ def coverage_gate(schedule: DataFrame, feed_odds: DataFrame, minimum: float = 0.
 
 
 def prepare_lines(lines: DataFrame, preferred: str = "draftkings") -> DataFrame:
-    """Lines the models use: the preferred book's rows if there are any, else the latest per game.
+    """Lines the models use: the preferred book's rows in leagues that have any, else the latest per game.
 
-    `lines` holds one row per game and bookmaker. Whether the preferred book is present anywhere is
-    a scalar subquery (one aggregate over all rows), so no window or join gathers the rows.
-    `away_spread = spread_line`, `home_spread = -spread_line`; `*_abbr` copy the team codes.
+    `lines` holds one row per game and bookmaker. Of several books at the latest time, the first by
+    priority counts. `away_spread = spread_line`, `home_spread = -spread_line`; `*_abbr` copy the team codes.
     """
-    is_pref = F.coalesce(F.lower(F.col("bookmaker")) == F.lit(preferred.lower()), F.lit(False))
-    flagged = lines.withColumn("_pref", is_pref)
-    any_pref = F.coalesce(flagged.select(F.bool_or("_pref")).scalar(), F.lit(False))
-    flagged = flagged.withColumn("_any_pref", any_pref)
-    pref_rows = flagged.where(F.col("_any_pref") & F.col("_pref"))
-    other = flagged.where(~F.col("_any_pref"))
-    other = latest_per_key(
-        other, ["game_id"], ["fetched_at", F.lower(F.col("bookmaker"))], keep=[c for c in flagged.columns if c != "game_id"]
-    )
-    chosen = pref_rows.unionByName(other.select(*flagged.columns))
+    book = F.lower("bookmaker")
+    with_preferred = lines.where(book == preferred.lower()).select("league_id").distinct()
+    # Higher is better; books that are not listed come last.
+    rank = F.coalesce(-F.try_element_at(F.create_map(*[F.lit(x) for i, b in enumerate(BOOKMAKER_PRIORITY) for x in (b, i)]), book), F.lit(-len(BOOKMAKER_PRIORITY)))
+    other = lines.join(with_preferred, "league_id", "left_anti")
+    other = latest_per_key(other, ["game_id"], [F.col("fetched_at"), rank, book], keep=[c for c in lines.columns if c != "game_id"])
+    chosen = lines.where(book == preferred.lower()).unionByName(other.select(*lines.columns))
     return chosen.select(
         "game_id", "league_id", "season", "week", "bookmaker",
         F.col("home_team").alias("home_abbr"),

@@ -188,8 +188,9 @@ def net_ratings(scoring: DataFrame) -> DataFrame:
     league = Window.partitionBy("league_id")
     return scoring.select(
         "league_id", "team",
-        round_to(F.col("pf") - F.avg("pf").over(league), 2).alias("net_offensive"),
-        round_to(F.avg("pa").over(league) - F.col("pa"), 2).alias("net_defensive"),
+        # Nine places first: the last digits of a mean depend on the order of summation and would decide ties.
+        round_to(round_to(F.col("pf") - F.avg("pf").over(league), 9), 2).alias("net_offensive"),
+        round_to(round_to(F.avg("pa").over(league) - F.col("pa"), 9), 2).alias("net_defensive"),
     )
 
 

@@ -8,22 +8,26 @@ The few actions a job takes are small (gates, emptiness checks, counts for repor
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.config import MODEL_IDS, SimulationConfig
 from gridcast.functions.columns import round_to
-from gridcast.functions.dedupe import latest_per_key
+from gridcast.functions.dedupe import file_order, latest_per_key
 from gridcast.operators import calendar as cal
 from gridcast.operators import features as feat
 from gridcast.operators import grading as gr
 from gridcast.operators import models as md
 from gridcast.operators import odds as od
+from gridcast.operators import players as pl
 from gridcast.operators import rca as rc
+from gridcast.operators.quality import enforce
 from gridcast.plans.tables import RUN_TIME, Lake
-from gridcast.sources import ingest
+from gridcast.sources import catalog, ingest
 from gridcast.sources.sinks import TableStore
 
 
@@ -64,6 +68,49 @@ def load_plays(
     return plays
 
 
+class StoredTables(Lake):
+    """The tables of a store in place of those that were delivered."""
+
+    def __init__(self, lk: Lake, store: TableStore) -> None:
+        super().__init__(lk.spark, lk.folder, lk.config)
+        self.schedule = self.schedule_all_types = store.read("games")
+        self.plays, self.odds, self.store = store.read("play_by_play"), store.read("game_odds"), store
+
+    def raw(self, name: str) -> DataFrame:
+        return file_order(self.store.read(name))
+
+
+def bootstrap_load(lk: Lake, store: TableStore, seasons: Sequence[int] | None = None, strict: bool = True) -> DataFrame:
+    """Write all stored tables in order of dependency, describe them in the catalog and check them.
+
+    Returns the rows that each table holds. A second run on the same input leaves the same rows. The checks
+    run last, on the stored tables, and are stored as `bootstrap_checks`; with `strict`, a failed blocking
+    one then stops the run, and the tables stay.
+    """
+    from gridcast.plans.checks import bootstrap_checks
+
+    if seasons is not None:
+        lk.schedule = lk.schedule.where(F.col("season").isin(list(seasons)))
+    store.overwrite("teams", ingest.ingest_teams(lk.raw("teams"), RUN_TIME))
+    store.overwrite("games", lk.schedule)
+    rosters = store.overwrite("rosters", ingest.ingest_rosters(lk.raw("rosters"), seasons, RUN_TIME))
+    ingest_closing_odds(lk, store)
+    plays = store.overwrite("play_by_play", ingest.load_plays(lk.raw("plays"), lk.schedule, seasons, False, RUN_TIME), ["season"])
+    store.overwrite("players", pl.player_dimension(file_order(rosters)))
+    store.overwrite("player_roles", pl.player_roles(plays))
+    tables = ("teams", "games", "rosters", "game_odds", "odds_lines", "game_odds_latest", "odds_ingest_gaps", "play_by_play", "players", "player_roles")
+
+    database = "gridcast_" + hashlib.sha256(store.root.encode()).hexdigest()[:12]
+    catalog.register_tables(store, tables, database)
+    notes = lk.raw("column_notes")
+    store.overwrite("comment_report", catalog.apply_comments(lk.spark, notes, database, {"plays": "play_by_play"}))
+    checks = store.overwrite("bootstrap_checks", bootstrap_checks(StoredTables(lk, store)))
+    if strict:
+        enforce(checks)
+    counts = [store.read(t).agg(F.lit(t).alias("table_name"), F.count("*").alias("rows")) for t in tables]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def ingest_closing_odds(lk: Lake, store: TableStore) -> DataFrame:
     """Write the closing-odds table, its long lines, a latest copy and the gap table; return odds.
 

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from gridcast.config import COUNTED_GAME_TYPES
 from gridcast.operators import calendar as cal
+from gridcast.operators import evaluation as ev
 from gridcast.operators import features as feat
 from gridcast.operators import grading as gr
-from gridcast.operators import layers
+from gridcast.operators import layers, outlook
 from gridcast.operators import models as md
 from gridcast.operators import odds as od
 from gridcast.operators import players as pl
@@ -427,20 +428,42 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
 # --- curated layers ----------------------------------------------------------------------------
 
 
-def silver_games(spark: SparkSession, folder: str) -> DataFrame:
-    return written(spark, "silver_games", lake(spark, folder).games_clean)
+def _curated_sources(lk: Lake) -> dict[str, tuple]:
+    """What each cleaned table is made from, how, and the rules for its rows."""
+    return {
+        "silver_games": (lk.games_raw, layers.silver_games, layers.game_rules(), layers.game_warnings()),
+        "silver_game_odds": (lk.odds, layers.silver_game_odds, layers.odds_rules(), layers.odds_warnings()),
+        "silver_players": (lk.raw("rosters"), layers.silver_players, layers.player_rules(), layers.player_warnings()),
+        "silver_teams": (lk.raw("teams"), layers.silver_teams, layers.team_rules(), layers.team_warnings()),
+    }
+
+
+def curate(lk: Lake, store: TableStore, name: str) -> DataFrame:
+    """Write a cleaned table and, from the same pass, how many rows broke each rule to `quality_rules`."""
+    raw, make, drops, warns = _curated_sources(lk)[name]
+    observed, seen = layers.observe_rules(raw, drops, warns)
+    table = store.overwrite(name, make(observed))
+    counts = seen.get
+    rows = [(name, rule, "drop" if rule in drops else "warn", counts["rows_checked"], counts[rule]) for rule in (*drops, *warns)]
+    found = lk.spark.createDataFrame(rows, "table_name string, rule string, action string, rows_checked bigint, rows_failed bigint")
+    store.append("quality_rules", found)
+    return table
+
 
+def silver_games(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    return curate(lake(spark, folder), store or new_store(spark, "curated"), "silver_games")
 
-def silver_game_odds(spark: SparkSession, folder: str) -> DataFrame:
-    return written(spark, "silver_game_odds", layers.silver_game_odds(lake(spark, folder).odds))
 
+def silver_game_odds(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    return curate(lake(spark, folder), store or new_store(spark, "curated"), "silver_game_odds")
 
-def silver_players(spark: SparkSession, folder: str) -> DataFrame:
-    return written(spark, "silver_players", layers.silver_players(lake(spark, folder).raw("rosters")).drop("league_id"))
 
+def silver_players(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    return curate(lake(spark, folder), store or new_store(spark, "curated"), "silver_players").drop("league_id")
 
-def silver_teams(spark: SparkSession, folder: str) -> DataFrame:
-    return written(spark, "silver_teams", lake(spark, folder).teams_clean)
+
+def silver_teams(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    return curate(lake(spark, folder), store or new_store(spark, "curated"), "silver_teams")
 
 
 def game_summaries(spark: SparkSession, folder: str) -> DataFrame:
@@ -459,21 +482,11 @@ def player_statistics(spark: SparkSession, folder: str) -> DataFrame:
 def curated_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the cleaned tables, then the summaries from them; how many rows broke each quality rule."""
     lk, store = lake(spark, folder), new_store(spark, "curated")
-    sources = {
-        "silver_games": (lk.games_raw, layers.silver_games, layers.game_rules(), layers.game_warnings()),
-        "silver_game_odds": (lk.odds, layers.silver_game_odds, layers.odds_rules(), layers.odds_warnings()),
-        "silver_players": (lk.raw("rosters"), layers.silver_players, layers.player_rules(), layers.player_warnings()),
-        "silver_teams": (lk.raw("teams"), layers.silver_teams, layers.team_rules(), layers.team_warnings()),
-    }
-    clean = {name: store.overwrite(name, make(raw)) for name, (raw, make, _, _) in sources.items()}
+    clean = {name: curate(lk, store, name) for name in _curated_sources(lk)}
     store.overwrite("game_summaries", layers.game_summaries(clean["silver_games"], clean["silver_game_odds"]))
     store.overwrite("team_performance", layers.team_performance(clean["silver_games"]))
     store.overwrite("player_statistics", layers.player_statistics(clean["silver_players"]))
-    reports = [
-        layers.rule_report(raw, drops, warns).select(F.lit(name).alias("table_name"), "*")
-        for name, (raw, _, drops, warns) in sources.items()
-    ]
-    return reduce(DataFrame.unionByName, reports)
+    return store.read("quality_rules")
 
 
 def bronze_audit(spark: SparkSession, folder: str, ingested: datetime = RUN_TIME) -> DataFrame:
@@ -701,6 +714,13 @@ def bootstrap_checks(spark: SparkSession, folder: str, strict: bool = False) ->
     return enforce(checks) if strict else checks
 
 
+def bootstrap_load(
+    spark: SparkSession, folder: str, seasons: Sequence[int] | None = None, strict: bool = False, store: TableStore | None = None
+) -> DataFrame:
+    """First load of all stored tables; the rows that each holds. With `strict`, a failed blocking check stops the run."""
+    return jobs.bootstrap_load(lake(spark, folder), store or new_store(spark, "tables"), seasons, strict)
+
+
 def first_league(lk: Lake) -> DataFrame:
     return lk.schedule.agg(F.min("league_id").alias("league_id"))
 
@@ -726,23 +746,24 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def predict_week(spark: SparkSession, folder: str) -> DataFrame:
+def predict_week(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     lk = lake(spark, folder)
-    return jobs.predict_week(lk, new_store(spark, "predict"), "run-2026-standard", RUN_ISO)
+    return jobs.predict_week(lk, store or new_store(spark, "predict"), "run-2026-standard", RUN_ISO)
 
 
-def grade_week(spark: SparkSession, folder: str) -> DataFrame:
+def grade_week(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Grades of the latest scored week; a `store` that lasts keeps what is graded from being graded again."""
     lk = lake(spark, folder)
-    out = jobs.grade_week(lk, new_store(spark, "grade"), lk.pick_log, "grade-standard", RUN_TIME)
+    out = jobs.grade_week(lk, store or new_store(spark, "grade"), lk.pick_log, "grade-standard", RUN_TIME)
     return out.select(
         "prediction_id", "game_id", "season", "week", "spread_pick", "total_pick", "actual_spread_result",
         "actual_total_result", "spread_correct", "total_correct",
     )
 
 
-def backfill_grades(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_grades(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     lk = lake(spark, folder)
-    return jobs.backfill_grades(lk, new_store(spark, "backfill"), lk.pick_log, "backfill-standard", RUN_TIME)
+    return jobs.backfill_grades(lk, store or new_store(spark, "backfill"), lk.pick_log, "backfill-standard", RUN_TIME)
 
 
 def backtest_season(spark: SparkSession, folder: str) -> DataFrame:
@@ -750,6 +771,30 @@ def backtest_season(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.backtest_season(lk, new_store(spark, "backtest"), jobs.finished_seasons(lk), RUN_ISO)
 
 
+def season_backtest_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of replayed Monte Carlo picks in every finished season that has plays of the season before."""
+    lk = lake(spark, folder)
+    unplayed = F.col("home_score").isNull() & F.col("away_score").isNull()
+    finished = lk.schedule.groupBy("league_id", "season").agg(F.bool_or(unplayed).alias("open")).where("not open").drop("open")
+    before = lk.season_results.select("league_id", (F.col("season") + 1).cast("bigint").alias("season")).distinct()
+    return ev.accuracy_by_week(jobs.backtest_picks(lk, finished.join(before, ["league_id", "season"])), lk.schedule)
+
+
+def ensemble_weight_fit(spark: SparkSession, folder: str) -> DataFrame:
+    lk = lake(spark, folder)
+    return ev.ensemble_weight_fit(lk.pick_log, lk.schedule)
+
+
+def ensemble_vs_members(spark: SparkSession, folder: str) -> DataFrame:
+    lk = lake(spark, folder)
+    return ev.ensemble_vs_members(lk.pick_log, lk.schedule)
+
+
+def season_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    lk = lake(spark, folder)
+    return outlook.season_outlook(lk.games_clean, lk.raw("teams"), lk.elo)
+
+
 def blend_sweep(spark: SparkSession, folder: str) -> DataFrame:
     lk = lake(spark, folder)
     return jobs.blend_sweep(lk, new_store(spark, "sweep"), jobs.finished_seasons(lk), RUN_ISO)

@@ -24,6 +24,6 @@ r AS (SELECT res.* FROM res JOIN cur USING (league_id, season, week)),
 sides AS (SELECT league_id, home_team AS team, home_score AS pf, away_score AS pa FROM r
           UNION ALL SELECT league_id, away_team, away_score, home_score FROM r),
 ts AS (SELECT league_id, team, avg(pf) AS pf, avg(pa) AS pa FROM sides GROUP BY league_id, team)
-SELECT league_id, team, round_even(pf - avg(pf) OVER (PARTITION BY league_id), 2) AS net_offensive,
-       round_even(avg(pa) OVER (PARTITION BY league_id) - pa, 2) AS net_defensive
+SELECT league_id, team, round_even(round_even(pf - avg(pf) OVER (PARTITION BY league_id), 9), 2) AS net_offensive,
+       round_even(round_even(avg(pa) OVER (PARTITION BY league_id) - pa, 9), 2) AS net_defensive
 FROM ts

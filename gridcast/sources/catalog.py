@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.sources.sinks import TableStore
+
 
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -51,6 +53,18 @@ def apply_comments(
     return spark.createDataFrame(out, "table_name string, column_name string, status string")
 
 
+def register_tables(store: TableStore, names: Iterable[str], database: str) -> None:
+    """Make stored tables known to the catalog under `database`, at the place of their newest version.
+
+    The catalog only points to the files: replacing an entry leaves them alone.
+    """
+    spark = store.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in names:
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        spark.catalog.createTable(f"{database}.{name}", path=store.current_path(name), source="parquet")
+
+
 def export_comments(spark: SparkSession, tables: list[str], database: str | None = None) -> DataFrame:
     """Stored table and column comments as `(table_name, column_name, comment)` rows."""
     out = []

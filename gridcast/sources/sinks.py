@@ -65,6 +65,24 @@ class TableStore:
             return None if schema is None else self.spark.createDataFrame([], schema)
         return self.spark.read.option("mergeSchema", "true").parquet(path)
 
+    def ensure(self, name: str, schema: StructType | str) -> DataFrame:
+        """The table, created empty if it is missing, with every column of `schema`.
+
+        Columns that it lacks are added and NULL in stored rows; rows and other columns stay as they are.
+        """
+        empty = self.spark.createDataFrame([], schema)
+        current = self.read(name)
+        if current is None:
+            return self.overwrite(name, empty)
+        names = {c.lower() for c in current.columns}
+        if any(c.lower() not in names for c in empty.columns):
+            # A file without rows brings the columns into the merged schema.
+            added = [f for f in empty.schema if f.name.lower() not in names]
+            full = StructType([*current.schema, *added])
+            self.spark.createDataFrame([], full).coalesce(1).write.mode("append").parquet(self.current_path(name))
+            current = self.read(name)
+        return current
+
     def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write `df` as the table's next version (data and schema replaced); return it read back."""
         path = self._next_path(name)
