@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.texts import BASE, LOWER, Piece, as_bytes, mixed, pieces, share, span_hashes, stored, words_of
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 FILTER_BITS = 1 << 29  # most bits of a filter; beyond, it lets more rare phrases through to the exact count
 STOPS = np.zeros(256, dtype=bool)
 STOPS[[*b".,;:!?\n\v\f\r"]] = True
@@ -66,9 +66,9 @@ def extend(index: TextIndex, starts: np.ndarray, others: np.ndarray, counts: np.
     Returns the phrase that each extends, its new word, its interval's start in `index` and in the index of
     the other direction, and its count.
     """
-    owner = np.repeat(np.arange(len(starts)), counts)
+    owner = np.repeat(np.arange(len(starts), dtype=np.int32), counts)
     first = np.cumsum(counts) - counts
-    places = np.arange(len(owner)) + (starts - first)[owner]
+    places = np.arange(len(owner), dtype=np.int32) + (starts - first).astype(np.int32)[owner]
     word = index.before[places]
     order = sorted_places([owner, word])
     owner, word, places = owner[order], word[order], places[order]
