@@ -9,10 +9,13 @@ task before the shuffle instead of landing whole in one task as a window partiti
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.session import stored
+
 FILE_PATH = "_file_path"
 ROW_INDEX = "_row_index"
 
@@ -51,6 +54,21 @@ def latest_per_key(
     return picked.select(*keys, *[F.col("_latest")[c].alias(c) for c in keep])
 
 
+def drop_older_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per `keys`, like `latest_per_key`, for large tables where few keys repeat.
+
+    The repeated keys are found from the key and order columns alone and stored. All rows then pass by
+    them in place: while the stored keys are small enough to be sent to every task, no row is shuffled.
+    """
+    newest = F.max(F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)]))
+    repeated = df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(newest.alias("_newest"), F.count(F.lit(1)).alias("_copies"))
+    repeated = stored(repeated.where("_copies > 1"))
+    same = [df[k].eqNullSafe(repeated[f"_k{i}"]) for i, k in enumerate(keys)]
+    last = [F.col(o).eqNullSafe(F.col("_newest")[f"_o{i}"]) for i, o in enumerate(order)]
+    kept = F.col("_copies").isNull() | reduce(Column.__and__, last)
+    return df.join(repeated, same, "left").where(kept).select(*df.columns)
+
+
 def _latest_by_semi_join(df: DataFrame, keys: list[str], order: list[str], keep: list[str]) -> DataFrame:
     best = df.groupBy(*keys).agg(F.max(F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)])).alias("_b"))
     best = best.select(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gridcast.config import ENSEMBLE_WEIGHTS, MODEL_IDS, ModelConfig, SimulationConfig
 from gridcast.functions.columns import normal_cdf, round_to, sigmoid
 from gridcast.operators import features as feat
-from gridcast.session import checkpoint_dir
+from gridcast.session import stored
 
 # Columns shared by every model's pick rows, in output order.
 PICK_COLUMNS = (
@@ -423,7 +423,7 @@ def model_ensemble(picks: DataFrame, group=("prediction_run_id", "game_id"), wei
 def all_models(inp: ModelInputs, model_ids=MODEL_IDS) -> DataFrame:
     """Run the chosen families and stack their pick rows; the ensemble always blends all seven.
 
-    The seven families are stacked once and checkpointed (one row per game and family, a
+    The seven families are stacked once and stored (one row per game and family, a
     slate-sized table), so the ensemble reads those rows instead of scoring every family a second
     time, and its plan starts from the stored rows.
     """
@@ -435,8 +435,7 @@ def all_models(inp: ModelInputs, model_ids=MODEL_IDS) -> DataFrame:
     for m in wanted:
         f = FAMILIES[m](inp)
         stacked = f if stacked is None else stacked.unionByName(f, allowMissingColumns=True)
-    checkpoint_dir(stacked.sparkSession)
-    stacked = stacked.checkpoint(eager=True)
+    stacked = stored(stacked)
     out = stacked.where(F.col("model_id").isin([m for m in model_ids if m != "ensemble"]))
     if "ensemble" in model_ids:
         out = out.unionByName(model_ensemble(stacked, group=("game_id",)), allowMissingColumns=True)

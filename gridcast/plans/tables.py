@@ -18,7 +18,7 @@ from gridcast.operators import calendar as cal
 from gridcast.operators import features as feat
 from gridcast.operators import odds as od
 from gridcast.operators.models import ModelInputs
-from gridcast.session import checkpoint_dir
+from gridcast.session import stored
 from gridcast.sources import ingest
 from gridcast.sources.landing import read_landing
 
@@ -26,17 +26,6 @@ from gridcast.sources.landing import read_landing
 RUN_TIME = datetime(2026, 11, 25, 13, 0, tzinfo=timezone.utc)
 
 
-def keep(df: DataFrame) -> DataFrame:
-    """Materialize a small derived table once, in the shared checkpoint folder.
-
-    The table is computed when first needed and read back from reliable storage: a lost executor
-    does not force a recomputation from the landing files, and every later plan that uses it starts
-    from the stored files instead of carrying the whole plan that built it.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 class Lake:
     """Lazy landing and derived tables of one folder."""
 
@@ -60,7 +49,7 @@ class Lake:
         One row per game is a small fraction of the play table, and nearly every run reads it, so
         it is kept once computed.
         """
-        return keep(ingest.ingest_schedule(self.games_raw, None, COUNTED_GAME_TYPES, RUN_TIME))
+        return stored(ingest.ingest_schedule(self.games_raw, None, COUNTED_GAME_TYPES, RUN_TIME))
 
     @cached_property
     def schedule_all_types(self) -> DataFrame:
@@ -116,7 +105,7 @@ class Lake:
     @cached_property
     def feed_odds(self) -> DataFrame:
         """Latest feed odds, one row per game; kept because gates, gaps and upserts all read it."""
-        return keep(od.flatten_feed_odds(self.matched_feed, self.schedule))
+        return stored(od.flatten_feed_odds(self.matched_feed, self.schedule))
 
     # --- features ------------------------------------------------------------------------------
     # The feature tables below are aggregates (one row per game, or per team and season), orders of
@@ -125,27 +114,27 @@ class Lake:
     @cached_property
     def season_results(self) -> DataFrame:
         """Per game and season of its plays: teams and maximum running scores (NULLs kept)."""
-        return keep(feat.game_results(self.plays, ("game_id", "season"), drop_unscored=False))
+        return stored(feat.game_results(self.plays, ("game_id", "season"), drop_unscored=False))
 
     @cached_property
     def results(self) -> DataFrame:
-        return keep(feat.roll_up_results(self.season_results))
+        return stored(feat.roll_up_results(self.season_results))
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return keep(feat.scoring_profiles(self.results))
+        return stored(feat.scoring_profiles(self.results))
 
     @cached_property
     def epa(self) -> DataFrame:
-        return keep(feat.epa_profiles(self.plays))
+        return stored(feat.epa_profiles(self.plays))
 
     @cached_property
     def elo(self) -> DataFrame:
-        return keep(feat.elo_ratings(self.games_clean, self.config.elo))
+        return stored(feat.elo_ratings(self.games_clean, self.config.elo))
 
     @cached_property
     def weights(self) -> DataFrame:
-        return keep(feat.logistic_fit(feat.line_training_set(self.results, self.odds), self.config.logistic))
+        return stored(feat.logistic_fit(feat.line_training_set(self.results, self.odds), self.config.logistic))
 
     @cached_property
     def situational(self) -> DataFrame:
@@ -155,14 +144,14 @@ class Lake:
     def slate(self) -> DataFrame:
         """Each league's upcoming week of its current season, with `profile_season` = prior season."""
         s = cal.week_slate(self.odds, self.schedule)
-        return keep(s.withColumn("profile_season", F.col("season") - 1))
+        return stored(s.withColumn("profile_season", F.col("season") - 1))
 
     def snapshot_for(self, slate: DataFrame) -> DataFrame:
         return feat.ratings_snapshot(self.ratings, slate.select("league_id", "season", "week").distinct())
 
     @cached_property
     def slate_snapshot(self) -> DataFrame:
-        return keep(self.snapshot_for(self.slate))
+        return stored(self.snapshot_for(self.slate))
 
     def model_inputs(self, slate: DataFrame | None = None) -> ModelInputs:
         return LakeInputs(self, self.slate if slate is None else slate, slate is None)

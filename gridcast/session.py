@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every gridcast job relies on: UTC session time (landing timestamps are UTC instants),
 # adaptive execution for skewed leagues, and no web UI.
@@ -59,3 +60,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         value = fallback
     spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """`df` written once as Parquet to the shared checkpoint folder and read back.
+
+    A lost executor then costs no recomputation, later plans start from the files and read only the
+    columns they use, and Spark knows the table's size when it plans joins.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridcast.config import COUNTED_GAME_TYPES
 from gridcast.functions.columns import clean_code, current_code, parse_number
-from gridcast.functions.dedupe import FILE_PATH, ROW_INDEX, latest_per_key
+from gridcast.functions.dedupe import FILE_PATH, ROW_INDEX, drop_older_copies, latest_per_key
 
 FILE_ORDER = (FILE_PATH, ROW_INDEX)
 
@@ -90,9 +90,8 @@ def load_plays(
     if regular_only:
         df = df.where(F.col("season_type") == "REG")
     types = schedule.where(F.col("game_type").isin(list(COUNTED_GAME_TYPES))).select("game_id", "game_type")
-    joined = df.join(types, "game_id", "inner")
-    deduped = latest_per_key(joined, ["game_id", "play_id"], ["ingested_at", FILE_PATH, ROW_INDEX])
-    return drop_file_order(stamp_lineage(deduped, ingested_at))
+    deduped = drop_older_copies(df, ["game_id", "play_id"], ["ingested_at", FILE_PATH, ROW_INDEX])
+    return drop_file_order(stamp_lineage(deduped.join(types, "game_id", "inner"), ingested_at))
 
 
 def ingest_ratings(rating_weeks: DataFrame, keep_file_order: bool = False) -> DataFrame:

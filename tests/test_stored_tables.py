@@ -97,3 +97,15 @@ def test_history_equals_a_full_replay_after_each_delivery(spark, store):
     assert versions == ["1", "1", "2", "2", "3"]
     current = {(r.league_id, r.team): (round(r.elo, 1), r.games) for r in store.read("elo_current").collect()}
     assert current == {(r.league_id, r.team): (r.elo, r.games) for r in elo_ratings(spark.createDataFrame(corrected, GAME)).collect()}
+
+
+def test_plays_are_not_shuffled_to_drop_copies(spark, odd):
+    from gridcast.functions.dedupe import FILE_PATH, ROW_INDEX, drop_older_copies, latest_per_key
+
+    plays, order = runs.lake(spark, odd).raw("plays"), ["ingested_at", FILE_PATH, ROW_INDEX]
+    kept = drop_older_copies(plays, ["game_id", "play_id"], order)
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    places = [FILE_PATH, ROW_INDEX]
+    expected = latest_per_key(plays, ["game_id", "play_id"], order, keep=places).select(*places)
+    assert kept.count() == expected.count() < plays.count()
+    assert kept.select(*places).exceptAll(expected).isEmpty()
