@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridcast.llm.texts import BASE, LOWER, Piece, as_bytes, mixed, pieces, share, span_hashes, stored, words_of
 
 SHARD_BYTES = 2 << 20
+CHUNK = 1 << 15  # phrases spelled out at a time
 FILTER_BITS = 1 << 29  # most bits of a filter; beyond, it lets more rare phrases through to the exact count
 STOPS = np.zeros(256, dtype=bool)
 STOPS[[*b".,;:!?\n\v\f\r"]] = True
@@ -209,6 +210,7 @@ def _count_shards(size: int, filters):
                 at += len(piece)
                 if len(sequence):
                     yield from shard_rows(sequence, spelled, langs, names)
+                    pa.default_memory_pool().release_unused()
 
     def shard_rows(sequence, spelled, langs, names):
         if size == 1:
@@ -227,10 +229,10 @@ def _count_shards(size: int, filters):
 
         usual = wanted([np.arange(len(hashes))])
         found = enumerate_phrases(np.where(usual[sequence], sequence, GAP), size, wanted)
-        for a in range(0, len(found.count), 1 << 17):
-            words = [w[a : a + (1 << 17)] - 1 for w in found.words]
+        for a in range(0, len(found.count), CHUNK):
+            words = [w[a : a + CHUNK] - 1 for w in found.words]
             phrase = pc.binary_join_element_wise(*[spelled.take(pa.array(w)) for w in words], pa.scalar(b" ", pa.large_binary()))
-            yield _rows(names.take(pa.array(langs[words[0]])), phrase, size, found.count[a : a + (1 << 17)])
+            yield _rows(names.take(pa.array(langs[words[0]])), phrase, size, found.count[a : a + CHUNK])
 
     return run
 
