@@ -79,26 +79,31 @@ class Runs:
 
 
 class KeyFilter:
-    """A blocked Bloom filter of hashes. Its size is fixed; what it lets through is judged exactly later."""
+    """A blocked Bloom filter of hashes. What it lets through is judged exactly later.
 
-    BLOCKS = 20  # log2 of the number of 64-bit blocks
+    It grows with the number of keys, up to 64 MB; beyond some 50 million keys it lets more through.
+    """
+
+    LEAST, MOST = 12, 23  # log2 of the number of 64-bit blocks
 
     def __init__(self, keys: DataFrame) -> None:
         """Made from the long column `key`, one number for each block."""
+        keys = texts.stored(keys)
+        self.blocks = min(max((keys.count() // 3).bit_length(), self.LEAST), self.MOST)
         mask = F.lit(0).cast("long")
         for k in range(3):
-            place = F.shiftrightunsigned("key", 58 - self.BLOCKS - 6 * k).bitwiseAND(F.lit(63)).cast("int")
+            place = F.shiftrightunsigned("key", 58 - self.blocks - 6 * k).bitwiseAND(F.lit(63)).cast("int")
             mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-        block = F.shiftrightunsigned("key", 64 - self.BLOCKS)
+        block = F.shiftrightunsigned("key", 64 - self.blocks)
         rows = keys.groupBy(block.alias("block")).agg(F.bit_or(mask).alias("bits")).toArrow()
-        self.bits = np.zeros(1 << self.BLOCKS, dtype=np.uint64)
+        self.bits = np.zeros(1 << self.blocks, dtype=np.uint64)
         self.bits[rows.column("block").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         mask = np.zeros(len(keys), dtype=np.uint64)
         for k in range(3):
-            mask |= np.uint64(1) << ((keys >> np.uint64(58 - self.BLOCKS - 6 * k)) & np.uint64(63))
-        return self.bits[keys >> np.uint64(64 - self.BLOCKS)] & mask == mask
+            mask |= np.uint64(1) << ((keys >> np.uint64(58 - self.blocks - 6 * k)) & np.uint64(63))
+        return self.bits[keys >> np.uint64(64 - self.blocks)] & mask == mask
 
 
 def _order(core: np.ndarray) -> np.ndarray:
@@ -159,6 +164,18 @@ def _again(units: DataFrame) -> DataFrame:
     return units.join(twice, "whole").select("id", "first", "n")
 
 
+def _in_company(units: DataFrame) -> DataFrame:
+    """`units` without most of those whose core is the only one of its kind: these hold no repeated window."""
+    cores = units.groupBy("core").agg(F.count("*").alias("times")).where("times > 1").select(F.col("core").alias("key"))
+    known = texts.share(units.sparkSession, KeyFilter(cores))
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(known.value.may_hold(batch.column("core").to_numpy().view(np.uint64))))
+
+    return texts.stored(units.mapInArrow(run, UNIT))
+
+
 def _judge(units: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Runs that occur again as a whole, and keys of those that may do so in part.
 
@@ -171,7 +188,7 @@ def _judge(units: DataFrame) -> tuple[DataFrame, DataFrame]:
     return repeated, kinds.join(mixed, "core").select(F.col("whole").bitwiseXOR(F.col("id")).alias("key"))
 
 
-def repeated_ranges(docs: DataFrame, length: int = 200, batches: int = 2) -> DataFrame:
+def repeated_ranges(docs: DataFrame, length: int = 200, batches: int = 4) -> DataFrame:
     """Rows (id, first, n): runs of windows that also start elsewhere, for texts in columns (id, text).
 
     Rows with one id must have equal texts. The suffix arrays propose candidates. They are then judged by all
@@ -200,7 +217,7 @@ def repeated_ranges(docs: DataFrame, length: int = 200, batches: int = 2) -> Dat
 
     runs, keys = _judge(texts.stored(_scan(docs, units, UNIT)))
     open_runs = [texts.share(spark, KeyFilter(keys))]
-    parts, keys = _judge(texts.stored(_scan(docs, units, UNIT)))
+    parts, keys = _judge(_in_company(texts.stored(_scan(docs, units, UNIT))))
     open_runs = [*open_runs, texts.share(spark, KeyFilter(keys))]
     windows = _again(texts.stored(_scan(docs, units, UNIT).drop("core")))
     found = runs.union(parts).union(windows)
@@ -218,7 +235,7 @@ def _remove(text: bytes, first: np.ndarray, last: np.ndarray) -> tuple[int, int,
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 200, batches: int = 2, keep: list[str] | None = None, text: str = "text", kept_text: bool = True
+    docs: DataFrame, length: int = 200, batches: int = 4, keep: list[str] | None = None, text: str = "text", kept_text: bool = True
 ) -> DataFrame:
     """Remove every byte inside a `length`-byte string that also starts anywhere else in the corpus.
 
