@@ -78,17 +78,21 @@ def ensemble_weight_fit(predictions: DataFrame, schedule: DataFrame, weights: Ma
     return predictions.sparkSession.createDataFrame(out, "market string, model_id string, weight double, observations bigint, loss double, fixed_loss double")
 
 
+def newest_ensemble_runs(predictions: DataFrame) -> DataFrame:
+    """Per game, one row for each model of the newest run that has an ensemble prediction of it."""
+    named = predictions.withColumn("model_id", gr.model_of())
+    run = F.max(F.struct(gr.predicted_instant().alias("at"), F.col("prediction_run_id"))).alias("newest")
+    newest = named.where("model_id = 'ensemble'").groupBy("game_id").agg(run).select("game_id", "newest.prediction_run_id")
+    return gr.latest_per_game(named.join(newest, ["game_id", "prediction_run_id"], "left_semi"))
+
+
 def ensemble_vs_members(predictions: DataFrame, schedule: DataFrame) -> DataFrame:
     """Accuracy of the ensemble and of each other model on the games that both graded, per league.
 
     Each game is judged by its newest run with an ensemble prediction. In a market only games count where
     both picks were right or wrong: no push and no missing pick.
     """
-    named = predictions.withColumn("model_id", gr.model_of())
-    run = F.max(F.struct(gr.predicted_instant().alias("at"), F.col("prediction_run_id"))).alias("newest")
-    newest = named.where("model_id = 'ensemble'").groupBy("game_id").agg(run).select("game_id", "newest.prediction_run_id")
-    rows = gr.latest_per_game(named.join(newest, ["game_id", "prediction_run_id"], "left_semi"))
-    grades = gr.grade_predictions(rows, schedule).select("league_id", "game_id", "model_id", "spread_correct", "total_correct")
+    grades = gr.grade_predictions(newest_ensemble_runs(predictions), schedule).select("league_id", "game_id", "model_id", "spread_correct", "total_correct")
     ensemble = grades.where("model_id = 'ensemble'").select("game_id", F.col("spread_correct").alias("spread"), F.col("total_correct").alias("total"))
     both = grades.where("model_id != 'ensemble'").join(ensemble, "game_id")
     columns = []

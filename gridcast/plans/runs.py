@@ -19,7 +19,7 @@ from gridcast.operators import calendar as cal
 from gridcast.operators import evaluation as ev
 from gridcast.operators import features as feat
 from gridcast.operators import grading as gr
-from gridcast.operators import layers, outlook
+from gridcast.operators import board, layers, outlook, tuning
 from gridcast.operators import models as md
 from gridcast.operators import odds as od
 from gridcast.operators import players as pl
@@ -790,6 +790,34 @@ def ensemble_vs_members(spark: SparkSession, folder: str) -> DataFrame:
     return ev.ensemble_vs_members(lk.pick_log, lk.schedule)
 
 
+def pick_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How many models back each ensemble pick, and how the pick ended."""
+    lk = lake(spark, folder)
+    return board.pick_agreement(lk.pick_log, lk.schedule)
+
+
+def best_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """The best line and price now on offer for each pick on a game to come."""
+    lk = lake(spark, folder)
+    return board.best_quotes(_board(lk), lk.matched_feed, lk.schedule)
+
+
+def pick_turning_points(spark: SparkSession, folder: str) -> DataFrame:
+    """When each missed pick was winning for the last time."""
+    lk = lake(spark, folder)
+    return board.pick_turning_points(lk.pick_log, lk.schedule, lk.plays)
+
+
+def elo_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """Elo settings ranked per league by how well they foretell results."""
+    return tuning.elo_tuning(lake(spark, folder).games_clean)
+
+
+def situational_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Situational points learned from all finished games, next to the fixed ones."""
+    return tuning.situational_fit(lake(spark, folder).schedule)
+
+
 def season_outlook(spark: SparkSession, folder: str) -> DataFrame:
     lk = lake(spark, folder)
     return outlook.season_outlook(lk.games_clean, lk.raw("teams"), lk.elo)
