@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm import texts
 
-# Characters by kind; a term is a run of three kinds, so the vocabulary is closed and language-free.
+# Characters by kind; a term is a run of three kinds, a distance between equal words, or a hashed word.
 KINDS = 10
 OTHER, LETTER, CAPITAL, DIGIT, SPACE, BREAK, STOP, SHOUT, SYMBOL, BAR = range(KINDS)
 KIND = np.full(256, OTHER, dtype=np.int32)
@@ -20,7 +20,9 @@ KIND[[9, 11, 12, 13, 32]], KIND[10] = SPACE, BREAK
 KIND[list(b".,;:'-()")], KIND[list(b"!?")] = STOP, SHOUT
 KIND[list(b"#*$%&@^~`+=_")], KIND[list(b"|<>/\\[]{}")] = SYMBOL, BAR
 BACK = 8  # a word equal to one of the last few is a term for its distance
-TERMS = KINDS**3 + BACK
+FORMS = KINDS**3 + BACK
+WORDS = 1024  # places that words are hashed to
+TERMS = FORMS + WORDS
 
 
 def term_shares(piece: texts.Piece) -> np.ndarray:
@@ -37,6 +39,10 @@ def term_shares(piece: texts.Piece) -> np.ndarray:
     for k in range(1, BACK + 1):
         again = speaker[k:][(hashes[k:] == hashes[:-k]) & (speaker[k:] == speaker[:-k])]
         shares[:, KINDS**3 + k - 1] = np.bincount(again, minlength=n) / np.maximum(words.counts(), 1)
+    lower = texts.Piece(texts.LOWER[piece.data], piece.offsets)
+    place = (texts.span_hashes(lower.prefix_sums(), words.starts, words.ends) % np.uint64(WORDS)).astype(np.int64)
+    found = np.bincount(speaker * WORDS + place, minlength=n * WORDS).reshape(n, WORDS)
+    shares[:, FORMS:] = found / np.maximum(words.counts(), 1)[:, None]
     return np.sqrt(shares)
 
 

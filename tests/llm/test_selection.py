@@ -6,6 +6,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,3 +141,15 @@ def test_near_copies_count_as_one_document(spark):
         rows.append((i, "\n".join(" ".join(text[k : k + 15]) for k in range(0, 150, 15))))
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     assert {(r.doc_id, r.text) for r in line_templates.drop_boilerplate(frame).collect()} == set(rows)
+
+
+def test_votes_tell_texts_apart_by_their_words_alone(spark):
+    draw = np.random.default_rng(11)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    words = ["".join(draw.choice(letters, 6)) for _ in range(240)]
+    rows = [(i, i // 2 % 2, " ".join(draw.choice(words[i // 2 % 2 :: 2], 80))) for i in range(600)]
+    frame = spark.createDataFrame(rows, "doc_id long, quality int, text string")
+    model = quality_votes.fit_votes(frame.drop("quality"), frame.where("doc_id % 2 = 0").drop("text"))
+    held_out = quality_votes.score_quality(frame.where("doc_id % 2 = 1"), model).collect()
+    right = [(r.score >= 0.5) == (r.quality == 1) for r in held_out]
+    assert len(right) == 300 and np.mean(right) > 0.95
