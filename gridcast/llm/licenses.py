@@ -56,6 +56,7 @@ def find_licenses(
     counts in the end is the share of the notice's shingles that the window holds: `contained` or more.
     `at` is the first shingle of the best window. Notices of fewer words than a shingle are never found;
     null, empty and short texts give no rows. `templates` has rows (license, notice) and is a short list.
+    Input columns named like the results give way to them.
     """
     known = templates.select("license", F.explode(_shingles(F.col("notice"), shingle)).alias("notice")).select("license", F.array_distinct("notice").alias("notice"))
     known = known.withColumn("span", F.pow(F.lit(2), F.ceil(F.log2(F.size("notice")))).cast("int")).withColumn("bands", _bands(F.col("notice")))
@@ -63,7 +64,7 @@ def find_licenses(
     keys = known.select(F.explode("notice").alias("h")).agg(F.collect_set("h")).scalar()
     spans = known.agg(F.collect_set("span")).scalar()
 
-    own = F.struct(*[docs[f"`{c}`"] for c in keep])
+    own = F.struct(*[docs[f"`{c}`"] for c in keep if c.lower() not in ("license", "containment", "at")])
     rows = docs.select(own.alias("row"), F.explode(_shingles(docs[text], shingle)).alias("hashes"))
     rows = rows.where(F.arrays_overlap("hashes", keys)).select("row", F.monotonically_increasing_id().alias("text"), "hashes", F.explode(spans).alias("span"))
     starts = F.sequence(F.lit(1), F.size("hashes"), F.col("span"))

@@ -71,6 +71,8 @@ def test_license_notices(spark, none):
     got = licenses.find_licenses(frame, licenses.notices(spark), ["doc_id"]).collect()
     assert {(r.doc_id, r.license) for r in got} == {(0, "MIT"), (1, "Apache-2.0")}
     assert licenses.find_licenses(none, licenses.notices(spark), ["doc_id"]).count() == 0
+    clashing = licenses.find_licenses(frame.withColumn("License", F.lit("own")), licenses.notices(spark), ["doc_id", "License"])
+    assert clashing.columns == ["doc_id", "license", "containment", "at"] and {r.license for r in clashing.collect()} == {"MIT", "Apache-2.0"}
 
 
 def test_boilerplate_goes_and_copies_stay(spark, docs, rows, none):
