@@ -15,9 +15,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.config import MODEL_IDS, SimulationConfig
+from gridcast.config import COUNTED_GAME_TYPES, MODEL_IDS, SimulationConfig
 from gridcast.functions.columns import round_to
-from gridcast.functions.dedupe import file_order, latest_per_key
+from gridcast.functions.dedupe import drop_older_copies, file_order, latest_per_key
 from gridcast.operators import calendar as cal
 from gridcast.operators import features as feat
 from gridcast.operators import grading as gr
@@ -27,6 +27,7 @@ from gridcast.operators import players as pl
 from gridcast.operators import rca as rc
 from gridcast.operators.quality import enforce
 from gridcast.plans.tables import RUN_TIME, Lake
+from gridcast.session import stored
 from gridcast.sources import catalog, ingest
 from gridcast.sources.sinks import TableStore
 
@@ -89,21 +90,16 @@ def bootstrap_load(lk: Lake, store: TableStore, seasons: Sequence[int] | None =
     """
     from gridcast.plans.checks import bootstrap_checks
 
-    if seasons is not None:
-        lk.schedule = lk.schedule.where(F.col("season").isin(list(seasons)))
     store.overwrite("teams", ingest.ingest_teams(lk.raw("teams"), RUN_TIME))
-    store.overwrite("games", lk.schedule)
-    rosters = store.overwrite("rosters", ingest.ingest_rosters(lk.raw("rosters"), seasons, RUN_TIME))
+    lk.schedule = store.overwrite("games", ingest.ingest_schedule(ingest.dated(lk.games_raw), seasons, COUNTED_GAME_TYPES, RUN_TIME))
+    rosters = store.overwrite("rosters", ingest.ingest_rosters(ingest.dated(lk.raw("rosters")), seasons, RUN_TIME))
     ingest_closing_odds(lk, store)
-    plays = store.overwrite("play_by_play", ingest.load_plays(lk.raw("plays"), lk.schedule, seasons, False, RUN_TIME), ["season"])
+    plays = store.overwrite("play_by_play", ingest.load_plays(ingest.dated(lk.raw("plays")), lk.schedule, seasons, False, RUN_TIME), ["season"])
     store.overwrite("players", pl.player_dimension(file_order(rosters)))
-    store.overwrite("player_roles", pl.player_roles(plays))
+    store.overwrite("player_roles", pl.player_roles(plays), ["season"])
     tables = ("teams", "games", "rosters", "game_odds", "odds_lines", "game_odds_latest", "odds_ingest_gaps", "play_by_play", "players", "player_roles")
 
-    database = "gridcast_" + hashlib.sha256(store.root.encode()).hexdigest()[:12]
-    catalog.register_tables(store, tables, database)
-    notes = lk.raw("column_notes")
-    store.overwrite("comment_report", catalog.apply_comments(lk.spark, notes, database, {"plays": "play_by_play"}))
+    _describe(lk, store, tables)
     checks = store.overwrite("bootstrap_checks", bootstrap_checks(StoredTables(lk, store)))
     if strict:
         enforce(checks)
@@ -111,6 +107,93 @@ def bootstrap_load(lk: Lake, store: TableStore, seasons: Sequence[int] | None =
     return reduce(DataFrame.unionByName, counts)
 
 
+def _describe(lk: Lake, store: TableStore, tables: Sequence[str]) -> None:
+    """Make the tables known to the catalog, with the delivered descriptions; store which of these applied."""
+    database = "gridcast_" + hashlib.sha256(store.root.encode()).hexdigest()[:12]
+    catalog.register_tables(store, tables, database)
+    report = catalog.apply_comments(lk.spark, lk.raw("column_notes"), database, {"plays": "play_by_play"})
+    store.overwrite("comment_report", report)
+
+
+def running_season(schedule: DataFrame) -> int:
+    """The latest season from 1999 to 2030 that has a game with both scores."""
+    scored = schedule.where(F.col("season").between(*cal.SEASON_RANGE) & F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+    season = scored.agg(F.max("season")).first()[0]
+    if season is None:
+        raise MissingSeason("no season has a scored game")
+    return season
+
+
+def _refresh_plays(store: TableStore, incoming: DataFrame, season: int) -> None:
+    """Replace one season of the stored plays and of the players' roles in them.
+
+    Other seasons are only looked through for games that the season's delivery also holds. Where there
+    are such, the later delivery of each play stays, and those seasons are written again as well.
+    """
+    incoming = stored(incoming)
+    others = store.read("play_by_play").where(F.col("season") != season)
+    shared = others.join(incoming.select("game_id").distinct(), "game_id", "left_semi").select("season").distinct()
+    touched = [r["season"] for r in shared.collect()]
+    if touched:
+        both = others.where(F.col("season").isin(touched)).unionByName(incoming, allowMissingColumns=True)
+        incoming = stored(drop_older_copies(both, ["game_id", "play_id"], ingest.DELIVERY))
+    for part in [season, *touched]:
+        rows = incoming.where(F.col("season") == part)
+        store.overwrite_season("play_by_play", part, rows)
+        store.overwrite_season("player_roles", part, pl.player_roles(rows))
+
+
+def weekly_refresh(lk: Lake, store: TableStore, season: int | None = None, strict: bool = True) -> DataFrame:
+    """Take a season's newest delivery into the stored tables and check them; rows of earlier seasons and of all.
+
+    `season` defaults to the running one. Other seasons stay as they are, but for a game or roster row that
+    was delivered again under another season: its latest delivery stays. A table that is missing is first
+    filled with the earlier seasons. Only feed odds are kept for the one season alone. The checks run last,
+    for every league, and are stored as `weekly_checks`; with `strict`, a failed blocking one then stops the run.
+    """
+    from gridcast.plans.checks import weekly_checks
+
+    season = running_season(lk.schedule) if season is None else season
+    now, earlier = F.col("season") == season, F.col("season") < season
+    sources = {
+        "games": (ingest.dated(lk.games_raw), lambda rows: ingest.ingest_schedule(rows, ingested_at=RUN_TIME), ["game_id"]),
+        "rosters": (ingest.dated(lk.raw("rosters")), lambda rows: ingest.ingest_rosters(rows, ingested_at=RUN_TIME), ["season", "gsis_id", "week", "team"]),
+        "ratings": (ingest.drop_file_order(lk.ratings), lambda rows: rows, None),
+        "rating_games": (lk.rating_games, lambda rows: rows, None),
+    }
+    for name, (delivered, ingested, keys) in sources.items():
+        held = store.read(name)
+        if held is None:
+            held = store.overwrite(name, ingested(delivered.where(earlier)))
+        rows = held.where(~now).unionByName(ingested(delivered.where(now)), allowMissingColumns=True)
+        store.overwrite(name, latest_per_key(rows, keys, ingest.DELIVERY) if keys else rows)
+
+    plays = ingest.dated(lk.raw("plays"))
+    if not store.exists("play_by_play"):
+        store.overwrite("play_by_play", ingest.load_plays(plays.where(earlier), lk.schedule, ingested_at=RUN_TIME), ["season"])
+    if not store.exists("player_roles"):
+        store.overwrite("player_roles", pl.player_roles(store.read("play_by_play")), ["season"])
+    _refresh_plays(store, ingest.load_plays(plays.where(now), lk.schedule, ingested_at=RUN_TIME), season)
+    rosters = store.read("rosters")
+    store.overwrite("players", pl.player_dimension(file_order(rosters)))
+    store.overwrite("feed_odds", lk.feed_odds.where(now))
+
+    tables = ("games", "rosters", "play_by_play", "ratings", "rating_games", "players", "player_roles", "feed_odds")
+    _describe(lk, store, tables)
+    current = StoredTables(lk, store)
+    current.feed_odds = store.read("feed_odds")
+    checks = store.overwrite("weekly_checks", weekly_checks(current))
+    if strict:
+        enforce(checks)
+    known = rosters.where(earlier).agg(F.countDistinct("gsis_id")).first()[0]
+    before = {"players": F.lit(known), "feed_odds": F.lit(0)}
+    counts = [
+        store.read(t).agg(F.lit(t).alias("table_name"), before.get(t, F.count_if(earlier)).cast("bigint").alias("rows_before"), F.count("*").alias("rows_after"))
+        for t in tables
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def ingest_closing_odds(lk: Lake, store: TableStore) -> DataFrame:
     """Write the closing-odds table, its long lines, a latest copy and the gap table; return odds.
 

@@ -721,6 +721,13 @@ def bootstrap_load(
     return jobs.bootstrap_load(lake(spark, folder), store or new_store(spark, "tables"), seasons, strict)
 
 
+def weekly_refresh(
+    spark: SparkSession, folder: str, season: int | None = None, strict: bool = False, store: TableStore | None = None
+) -> DataFrame:
+    """Bring the stored tables up to date for one season (default: the running one); rows before and after."""
+    return jobs.weekly_refresh(lake(spark, folder), store or new_store(spark, "tables"), season, strict)
+
+
 def first_league(lk: Lake) -> DataFrame:
     return lk.schedule.agg(F.min("league_id").alias("league_id"))
 

@@ -62,6 +62,13 @@ def register_tables(store: TableStore, names: Iterable[str], database: str) -> N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in names:
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        parts = store.season_parts(name)
+        if parts:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in store.read(name).schema)
+            spark.sql(f"CREATE TABLE {database}.{name} ({columns}) USING parquet PARTITIONED BY (season) LOCATION {_quote(f'{store.root}/{name}')}")
+            places = " ".join(f"PARTITION ({part}) LOCATION {_quote(path)}" for part, path in parts.items())
+            spark.sql(f"ALTER TABLE {database}.{name} ADD {places}")
+            continue
         spark.catalog.createTable(f"{database}.{name}", path=store.current_path(name), source="parquet")
 
 

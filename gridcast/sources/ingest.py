@@ -35,6 +35,14 @@ def stamp_lineage(df: DataFrame, ingested_at=None) -> DataFrame:
     return df.withColumns({"ingested_at": _stamp(df, ingested_at), "_source_file": source})
 
 
+DELIVERY = ("delivered_at", "_source_file", "delivered_row")
+
+
+def dated(df: DataFrame) -> DataFrame:
+    """Keep when and where each row was delivered, so that stored rows can be compared with later deliveries."""
+    return df.withColumns({"delivered_at": F.col("ingested_at"), "delivered_row": F.col(ROW_INDEX)})
+
+
 def latest_copy(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Last delivered row per key: greatest source `ingested_at`, then later file position."""
     return latest_per_key(df, keys, ["ingested_at", FILE_PATH, ROW_INDEX])

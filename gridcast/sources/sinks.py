@@ -4,12 +4,14 @@ Parquet has no transactional MERGE or DELETE, so every rewrite goes to a new ver
 (`_v000001`, `_v000002`, ...) under the table folder and becomes visible only once Spark has
 committed it (its `_SUCCESS` marker). Readers always take the newest committed version, so a plan
 that reads a table can safely write the table's next version. Appends add files to the current
-version through Spark's commit protocol.
+version through Spark's commit protocol. A table partitioned by season can also get a new version
+of one season alone (`_p000003/season=2026`), which takes the place of that season in older versions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,9 +54,28 @@ class TableStore:
     def _next_path(self, name: str) -> str:
         fs, p = self._fs_path(f"{self.root}/{name}")
         taken = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
-        nums = [int(n[2:]) for n in taken if n.startswith("_v") and n[2:].isdigit()]
+        nums = [int(n[2:]) for n in taken if n[:2] in ("_v", "_p") and n[2:].isdigit()]
         return f"{self.root}/{name}/_v{(max(nums) + 1 if nums else 1):06d}"
 
+    def _folders(self, path: str, prefix: str) -> list[str]:
+        fs, p = self._fs_path(path)
+        names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+        return sorted(n for n in names if n.startswith(prefix))
+
+    def season_parts(self, name: str) -> dict[str, str]:
+        """The newest folder of each season, if a season was replaced since the table was last written whole."""
+        whole = self.current_path(name)
+        if whole is None:
+            return {}
+        newer = [n for n in self._folders(f"{self.root}/{name}", "_p") if n[2:] > whole[-6:]]
+        parts = {}
+        for folder in newer:
+            for part in self._folders(f"{self.root}/{name}/{folder}", "season="):
+                fs, done = self._fs_path(f"{self.root}/{name}/{folder}/{part}/_SUCCESS")
+                if fs.exists(done):
+                    parts[part] = f"{self.root}/{name}/{folder}/{part}"
+        return {part: f"{whole}/{part}" for part in self._folders(whole, "season=")} | parts if parts else {}
+
     # --- reads and writes ----------------------------------------------------------------------
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -63,7 +84,14 @@ class TableStore:
         path = self.current_path(name)
         if path is None:
             return None if schema is None else self.spark.createDataFrame([], schema)
-        return self.spark.read.option("mergeSchema", "true").parquet(path)
+        folders: dict[str, list[str]] = {}
+        for part in self.season_parts(name).values():
+            folders.setdefault(part.rpartition("/")[0], []).append(part)
+        reader = self.spark.read.option("mergeSchema", "true")
+        if not folders:
+            return reader.parquet(path)
+        versions = [reader.option("basePath", folder).parquet(*parts) for folder, parts in folders.items()]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), versions)
 
     def ensure(self, name: str, schema: StructType | str) -> DataFrame:
         """The table, created empty if it is missing, with every column of `schema`.
@@ -92,6 +120,11 @@ class TableStore:
         w.parquet(path)
         return self.spark.read.parquet(path)
 
+    def overwrite_season(self, name: str, season: int, rows: DataFrame) -> None:
+        """Replace one season of a table partitioned by season; the files of other seasons are neither read nor written."""
+        path = self._next_path(name).replace("/_v", "/_p")
+        rows.drop("season").write.mode("errorifexists").parquet(f"{path}/season={season}")
+
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Append rows, creating the table or adding new columns as needed; empty input does nothing.
 

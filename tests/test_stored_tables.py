@@ -109,3 +109,46 @@ def test_plays_are_not_shuffled_to_drop_copies(spark, odd):
     expected = latest_per_key(plays, ["game_id", "play_id"], order, keep=places).select(*places)
     assert kept.count() == expected.count() < plays.count()
     assert kept.select(*places).exceptAll(expected).isEmpty()
+
+
+def test_refresh_by_season_equals_loading_all_at_once(spark, odd, store, tmp_path):
+    """The odd tables hold a game that was delivered under two seasons."""
+    from gridcast.config import COUNTED_GAME_TYPES
+    from gridcast.operators import players
+    from gridcast.sources import ingest
+
+    lk = runs.lake(spark, odd)
+    first = {r.table_name: (r.rows_before, r.rows_after) for r in runs.weekly_refresh(spark, odd, 2025, store=store).collect()}
+    second = {r.table_name: (r.rows_before, r.rows_after) for r in runs.weekly_refresh(spark, odd, 2026, store=store).collect()}
+    assert len(second) == 8 and second["feed_odds"][0] == 0 and all(first[t][1] == second[t][0] for t in ("play_by_play", "players", "ratings"))
+    raw = {t: lk.raw(t).where("season <= 2026") for t in ("games", "rosters", "plays")}
+    rosters = ingest.ingest_rosters(raw["rosters"])
+    plays = ingest.load_plays(raw["plays"], lk.schedule)
+    expected = {
+        "games": ingest.ingest_schedule(raw["games"], None, COUNTED_GAME_TYPES).drop("ingested_at"),
+        "rosters": rosters.drop("ingested_at"),
+        "play_by_play": plays.select("game_id", "play_id", "season", "game_type", "_source_file"),
+        "ratings": ingest.ingest_ratings(lk.raw("rating_weeks")),
+        "rating_games": lk.rating_games.where("season <= 2026"),
+        "players": players.player_dimension(rosters).select("player_id", "season", "week"),
+        "player_roles": players.player_roles(plays).select("game_id", "play_id", "player_id", "role", "season"),
+        "feed_odds": lk.feed_odds.where("season = 2026"),
+    }
+    for name, rows in expected.items():
+        got = store.read(name).select(*rows.columns)
+        assert second[name][1] == got.count() == rows.count(), name
+        assert got.exceptAll(rows).isEmpty(), name
+    again = {r.table_name: r.rows_after for r in runs.weekly_refresh(spark, odd, 2026, store=store).collect()}
+    assert again == {t: n for t, (_, n) in second.items()}
+    assert store.read("weekly_checks").select("league_id").distinct().count() > 1
+    assert store.read("comment_report").where("status = 'applied'").count() > 0
+
+
+def test_a_replaced_season_hides_its_older_version(spark, store):
+    rows = spark.createDataFrame([(1, 2024), (2, 2025), (3, 2025)], "id long, season int")
+    store.overwrite("t", rows, ["season"])
+    store.overwrite_season("t", 2025, rows.where("id = 3"))
+    store.overwrite_season("t", 2026, rows.where("id = 1"))
+    assert sorted(map(tuple, store.read("t").collect())) == [(1, 2024), (1, 2026), (3, 2025)]
+    store.overwrite("t", rows, ["season"])
+    assert store.read("t").count() == 3 and not store.season_parts("t")
