@@ -15,7 +15,7 @@ from gridcast.llm import texts
 
 LN10 = math.log(10)
 MARK = b" "  # begins every word, where the vocabulary file has a lower one-eighth block
-LONGEST = 16  # bytes of the longest piece used
+FEW = 16  # up to so many equally long words are worked through one by one
 
 
 def vocabulary(path: str | None = None) -> list[bytes]:
@@ -30,7 +30,7 @@ def vocabulary(path: str | None = None) -> list[bytes]:
     for i in range(model.get_piece_size()):
         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)):
             piece = model.id_to_piece(i).replace("▁", " ").encode()
-            if MARK not in piece[1:] and len(piece) <= LONGEST:
+            if MARK not in piece[1:]:
                 own.add(piece.lower())
     return sorted(own)
 
@@ -106,7 +106,7 @@ class Recursion:
         terms = [near * chance for near, chance in zip(self.near, chances)]
         total = np.sum(terms, axis=0)
         self.log = self.log + np.log(total)
-        self.near = [np.ones(len(total)), *(near / total for near in self.near[: self.longest - 1])]
+        self.near = [np.ones(len(total)), *(np.minimum(near / total, 1e300) for near in self.near[: self.longest - 1])]
         return terms
 
 
@@ -120,6 +120,30 @@ def _forward(edges: dict[int, np.ndarray], chances: np.ndarray, n: int, size: in
     return logs
 
 
+def _fitting(table: PieceTable, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every piece that fits somewhere in one word: where it begins, where it ends, and which it is."""
+    sums = texts.Piece(word, np.array([0, len(word)])).prefix_sums()
+    parts = []
+    for k in range(1, min(len(word), table.longest) + 1):
+        at = np.arange(len(word) - k + 1)
+        found = table.find(texts.span_hashes(sums, at, at + k))
+        fits = np.flatnonzero(found >= 0)
+        parts.append((fits, fits + k, found[fits]))
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
+def _chain(size: int, tails: np.ndarray, heads: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """Log of the sum over all ways from place 0 to each place of one word, by steps from tail to head."""
+    order = np.argsort(heads, kind="stable")
+    first = np.searchsorted(heads[order], np.arange(size + 2)).tolist()
+    tails, chances = tails[order].tolist(), chances[order].tolist()
+    logs, exp, log = [0.0], math.exp, math.log
+    for j in range(1, size + 1):
+        newest = logs[-1]
+        logs.append(newest + log(sum([exp(min(logs[tails[e]] - newest, 690.0)) * chances[e] for e in range(first[j], first[j + 1])])))
+    return np.array(logs)
+
+
 def log_chances(words: list[bytes], table: PieceTable, chances: np.ndarray) -> np.ndarray:
     """Natural log of each word's probability, summed over all segmentations into pieces.
 
@@ -127,6 +151,11 @@ def log_chances(words: list[bytes], table: PieceTable, chances: np.ndarray) -> n
     """
     out = np.zeros(len(words))
     for part, rows in _by_length(words):
+        if len(rows) <= FEW:
+            for i, row in zip(part, rows):
+                starts, ends, found = _fitting(table, row)
+                out[i] = _chain(len(row), starts, ends, chances[found])[-1]
+            continue
         out[part] = _forward(_edges(table, rows), chances, *rows.shape)[-1]
     return out
 
@@ -141,6 +170,16 @@ def expected_counts(words: list[bytes], weights: np.ndarray, table: PieceTable,
 
     for part, rows in _by_length(words):
         n, size = rows.shape
+        if n <= FEW:
+            for weight, row in zip(weights[part], rows):
+                starts, ends, found = _fitting(table, row)
+                share = np.ones(len(found))
+                if chances is not None:
+                    chance = chances[found]
+                    ahead, behind = _chain(size, starts, ends, chance), _chain(size, size - ends, size - starts, chance)
+                    share = chance * np.exp(ahead[starts] + behind[size - ends] - ahead[-1])
+                add(found, weight * share)
+            continue
         edges, weight = _edges(table, rows), weights[part]
         if chances is None:
             for found in edges.values():
@@ -198,33 +237,36 @@ def count_words(docs: DataFrame, train: Column, text: str = "text") -> DataFrame
 
 
 def fit_pieces(words: DataFrame, ends: int, pieces: list[bytes], rounds: int = 2) -> tuple[PieceTable, np.ndarray, float]:
-    """Piece probabilities by expectation maximization over all words, and that of the end of a text.
+    """Piece probabilities by expectation maximization over all words, and how many units they are shares of.
 
-    The first counts take every place at which a piece fits. What returns from each round is one
-    number for each piece of the vocabulary.
+    Every training word is also a piece of its own, which covers it whole. One use of each word is
+    spelled in pieces of the vocabulary, which so learn how new words are made; its `n - 1` further uses
+    and the ends of texts count as units beside these pieces. Those counts stay in the table of words, so
+    that the model grows with the corpus; what returns from each round is one number for each piece of
+    the vocabulary. The first counts take every place at which a piece fits.
     """
     spark = words.sparkSession
     table = PieceTable(pieces)
     shared = texts.share(spark, table)
-    chances, end = None, 0.0
+    again = words.where("n > 1").agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0))).first()[0]
+    chances, total = None, 0.0
     for _ in range(rounds + 1):
         given = texts.share(spark, chances)
 
         def run(batches, given=given):
             counts = np.zeros(len(shared.value.hashes))
             for batch in batches:
-                n = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
-                counts += expected_counts(batch.column(0).to_pylist(), n, shared.value, given.value)
+                counts += expected_counts(batch.column(0).to_pylist(), np.ones(len(batch)), shared.value, given.value)
             some = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["piece", "n"])
 
-        sums = words.where("n > 0").select("word", "n").mapInArrow(run, "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
+        sums = words.where("n > 0").select("word").mapInArrow(run, "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
         counts = np.zeros(len(table.hashes))
         counts[:-1] = 0.1
         counts[sums.column("piece").to_numpy()] += sums.column("n").to_numpy()
-        total = counts.sum() + ends + 0.1
-        chances, end = counts / total, (ends + 0.1) / total
-    return table, chances, end
+        total = counts.sum() + again + ends + 0.1
+        chances = counts / total
+    return table, chances, total
 
 
 def _common(words: DataFrame, most: int) -> CommonWords:
@@ -251,7 +293,8 @@ def score_texts(
     Words are runs of anything but ASCII white space with A-Z lower-cased; an end token follows the
     last. The rows that `train` marks are learned from. Adds, beside the columns `keep` (default: all but
     the text), `n_tokens`, `n_known` (tokens seen in training), `train_tokens`, `base_score` (add-one word
-    frequencies) and `score`: the sum over every segmentation of each word into vocabulary pieces.
+    frequencies) and `score`: the sum over every segmentation of each word into vocabulary pieces, the
+    word itself among them if it recurs in training. Words may have any length.
     A null or empty text is only its end token.
 
     Each distinct word is scored once. The `common` most frequent ones are sent to all tasks, which sum
@@ -264,12 +307,14 @@ def score_texts(
     ends = docs.where(learned).count()
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
     tokens, distinct = tokens + ends, distinct + (ends > 0)
-    table, chances, end = fit_pieces(words, ends, pieces, rounds)
+    table, chances, total = fit_pieces(words, ends, pieces, rounds)
     model = texts.share(spark, (table, chances))
 
     def score(batches):
         for batch in batches:
-            scores = log_chances(batch.column(1).to_pylist(), *model.value) / LN10
+            whole = np.maximum(batch.column(2).to_numpy() - 1, 0) / total
+            with np.errstate(divide="ignore"):
+                scores = np.logaddexp(log_chances(batch.column(1).to_pylist(), *model.value), np.log(whole)) / LN10
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(scores)], names=["hash", "n", "score"])
 
     words = texts.stored(words.select("hash", "word", "n").mapInArrow(score, "hash long, n long, score double"))
@@ -309,7 +354,7 @@ def score_texts(
         "n_known": with_rest("known", "more_known") + int(ends > 0),
         "train_tokens": F.lit(tokens).cast("long"),
         "base_score": with_rest("base", "more_base") + math.log10(ends + 1) - n_tokens * math.log10(tokens + distinct + 1),
-        "score": with_rest("common", "more") + math.log10(end),
+        "score": with_rest("common", "more") + math.log10((ends + 0.1) / total),
     }
     own = [F.col("kept")[c].alias(c) for c in names if c.lower() not in results]
     return rows.select(*own, *[v.alias(c) for c, v in results.items()])

@@ -149,6 +149,29 @@ def test_lattice_sums_over_all_segmentations():
             sums.append(sum(sums[i] * known.get(word[i:j], 0) for i in range(j)))
         return math.log(sums[-1])
 
-    some = [b"abcab", b"", b"c", b"abc" * 9]
+    some = [b"abcab", b"", b"c", b"abc" * 9, *[b"cabab"] * 40]  # few and many words of the same length
     assert np.allclose(lattice.log_chances(some, lattice.PieceTable(pieces), chances), [total(b" " + w) for w in some])
     assert np.isfinite(lattice.log_chances([b"abcz" * 2000], lattice.PieceTable(pieces), chances)).all()
+
+
+def test_expected_pieces_are_the_same_one_by_one_and_together():
+    import numpy as np
+
+    table = lattice.PieceTable(sorted({bytes([b]) for b in range(256)} | {b"ab", b"abc", b" a", b"ca"}))
+    chances = np.append(np.full(len(table.hashes) - 1, 1 / 300), 0)
+    one = lattice.expected_counts([b"abcab"], np.ones(1), table, chances)
+    many = lattice.expected_counts([b"abcab"] * 40, np.ones(40), table, chances)
+    assert np.allclose(40 * one, many) and one.sum() > 1
+
+
+def test_recurring_words_are_likelier_and_long_ones_take_seconds(spark, none):
+    import time
+
+    # Made up: a word that recurs, one as long that does not, and a word of a million bytes.
+    rows = [(i, "zqxjk and other words", None, None, None, None) for i in range(200)] + [(900, "zqxjk"), (901, "kjxqz"), (902, "xy" * 500_000)]
+    frame = spark.createDataFrame([(*r[:2], None, None, None, None) for r in rows], none.schema)
+    begun = time.monotonic()
+    pieces = [bytes([b]) for b in range(256)]
+    scores = {r.doc_id: r.score for r in lattice.score_texts(frame, F.col("doc_id") < 900, pieces).collect()}
+    assert scores[900] > scores[901] + 3 and math.isfinite(scores[902])
+    assert time.monotonic() - begun < 60
