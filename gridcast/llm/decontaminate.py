@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from gridcast.llm import texts
 # Words are runs of digits, lower-case letters and all characters beyond ASCII.
 IN_WORD = np.zeros(256, dtype=bool)
 IN_WORD[48:58] = IN_WORD[97:123] = IN_WORD[128:] = True
+SHARD = 4 << 20  # bytes of text in one suffix array; every test window is looked up once in each
+BLOCK = 16 << 20  # bytes of test items that a task holds at a time, in arrays of some nine times that
 LEAD = 4  # words packed into the sort key of a suffix, 16 bits of each word's hash
 FOUND = """struct<n_words: long, spans: array<struct<first: long, last: long>>, items: array<string>,
     longest: struct<words: long, item: string, at: long>>"""
@@ -60,7 +63,9 @@ class TestSuffixes:
         key = _keys(self.hashes)[self.starts]
         free = np.uint64(16) * (LEAD - np.minimum(self.sizes, LEAD)).astype(np.uint64)
         open_bits = (np.uint64(1) << free) - np.uint64(1)
-        self.low, self.high = key & ~open_bits, key | open_bits
+        order = np.argsort(key & ~open_bits)  # lookups then run through a suffix array from end to end
+        self.low, self.high = (key & ~open_bits)[order], (key | open_bits)[order]
+        self.starts, self.sizes, self.owners = self.starts[order], self.sizes[order], self.owners[order]
 
 
 def _matches(hashes: np.ndarray, words: texts.Words, tests: TestSuffixes):
@@ -139,7 +144,7 @@ def find_passages(
     benchmark: DataFrame,
     window: int = 10,
     keep: list[str] | None = None,
-    block_bytes: int = 64 << 20,
+    block_bytes: int = BLOCK,
     item: str = "item_id",
     text: str = "text",
 ) -> DataFrame:
@@ -148,8 +153,8 @@ def find_passages(
     The words of the training texts are sorted into suffix arrays, one per shard of texts, and every
     suffix of the test items is looked up in each by binary search. Letters A-Z count as lower case.
     An item of fewer words than the window must occur whole; an item or text without words (null
-    included) matches nothing. Test items are sent to the tasks `block_bytes` at a time, so any number
-    of them works.
+    included) matches nothing. A task holds `block_bytes` of test items at a time, so any number of them
+    works: beyond one block, the texts are stored once and read again for each block.
 
     Returns the columns `keep` (all but the text if not given) with `n_words`, `n_hit` (words inside
     matches), `items` (distinct ids as text, sorted; items with a null id count as hits but have no
@@ -158,22 +163,33 @@ def find_passages(
     names = keep if keep is not None else [c for c in docs.columns if c.lower() != text.lower()]
     blocks = _blocks(benchmark, window, block_bytes, item, text)
     kept = F.struct(*[docs[f"`{c}`"] for c in names]) if names else F.struct(F.lit(0).alias("none"))
-    found = docs.select(kept.alias("row"), docs[f"`{text}`"].alias("text"))
-    columns = ["row"]
-    for k, block in enumerate(blocks):
+    rows = docs.select(kept.alias("row"), docs[f"`{text}`"].alias("text"))
+    if len(blocks) > 1:
+        rows = texts.stored(rows.withColumn("id", F.monotonically_increasing_id()))
 
-        def work(piece, block=block, k=k):
+    def search(block, keep: list[str]) -> DataFrame:
+        def work(piece):
             part = _search(piece, block.value)
-            rows = zip(part["n_words"].tolist(), part["spans"], part["items"], part["longest"])
-            return {f"found{k}": [dict(zip(("n_words", "spans", "items", "longest"), r)) for r in rows]}
-
-        last = k == len(blocks) - 1
-        found = texts.annotate(found, work, f"found{k} {FOUND}", keep=columns if last else [*columns, "text"])
-        columns.append(f"found{k}")
-    parts = [F.col(f"found{k}") for k in range(len(blocks))]
-    spans = F.array_sort(F.flatten(F.array(*[p["spans"] for p in parts])))
+            found = zip(part["n_words"].tolist(), part["spans"], part["items"], part["longest"])
+            return {"found": [dict(zip(("n_words", "spans", "items", "longest"), f)) for f in found]}
+
+        return texts.annotate(rows, work, f"found {FOUND}", keep=keep, size=SHARD).select(*keep, "found.*")
+
+    found = search(blocks[0], [c for c in rows.columns if c != "text"])
+    if len(blocks) > 1:
+        more = reduce(DataFrame.unionAll, [search(block, ["id"]).where(F.size("spans") > 0) for block in blocks[1:]])
+        more = more.groupBy("id").agg(
+            F.flatten(F.collect_list("spans")).alias("more_spans"), F.flatten(F.collect_list("items")).alias("more_items"), F.max("longest").alias("longer")
+        )
+        found = found.join(more, "id", "left").withColumns(
+            {
+                "spans": F.concat("spans", F.coalesce("more_spans", F.array())),
+                "items": F.concat("items", F.coalesce("more_items", F.array())),
+                "longest": F.greatest("longest", "longer"),
+            }
+        )
     covered = F.aggregate(
-        spans,
+        F.array_sort("spans"),
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
         lambda a, s: F.struct(
             (a["n"] + F.greatest(F.lit(0), s["last"] - F.greatest(a["end"], s["first"]))).alias("n"),
@@ -181,10 +197,10 @@ def find_passages(
         ),
     )["n"]
     results = {
-        "n_words": parts[0]["n_words"],
+        "n_words": F.col("n_words"),
         "n_hit": covered,
-        "items": F.array_sort(F.array_distinct(F.flatten(F.array(*[p["items"] for p in parts])))),
-        "longest": parts[0]["longest"] if len(parts) == 1 else F.greatest(*[p["longest"] for p in parts]),
+        "items": F.array_sort(F.array_distinct("items")),
+        "longest": F.col("longest"),
     }
     own = [F.col("row")[c].alias(c) for c in names if c.lower() not in results]
     return found.select(*own, *[v.alias(c) for c, v in results.items()])
@@ -194,19 +210,25 @@ def remove_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = 10,
-    block_bytes: int = 64 << 20,
+    block_bytes: int = BLOCK,
     item: str = "item_id",
     text: str = "text",
 ) -> DataFrame:
     """The rows of `docs` whose texts repeat no window of a test item; columns stay as they are."""
-    for block in _blocks(benchmark, window, block_bytes, item, text):
+    blocks = _blocks(benchmark, window, block_bytes, item, text)
 
-        def clean(piece, block=block):
+    def rows(of: DataFrame, block, hit: bool) -> DataFrame:
+        def wanted(piece):
             hashes, words = _hashed_words(piece)
             at, _ = _matches(hashes, words, block.value)
-            hit = np.zeros(len(piece), dtype=bool)
-            hit[np.searchsorted(words.first, at, side="right") - 1] = True
-            return ~hit
+            found = np.zeros(len(piece), dtype=bool)
+            found[np.searchsorted(words.first, at, side="right") - 1] = True
+            return found == hit
+
+        return texts.keep_rows(of, wanted, text, SHARD)
 
-        docs = texts.keep_rows(docs, clean, text)
-    return docs
+    if len(blocks) == 1:
+        return rows(docs, blocks[0], hit=False)
+    held = texts.stored(docs.withColumn("\u0001row", F.monotonically_increasing_id()))
+    hits = [rows(held.select("\u0001row", text), block, hit=True).select("\u0001row") for block in blocks]
+    return held.join(reduce(DataFrame.unionAll, hits), "\u0001row", "left_anti").drop("\u0001row")

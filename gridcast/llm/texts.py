@@ -164,8 +164,9 @@ def annotate(
     results: str,
     text: str = "text",
     keep: list[str] | None = None,
+    size: int = PIECE_BYTES,
 ) -> DataFrame:
-    """Columns `keep` of every row, with the columns that `work` computes from its text.
+    """Columns `keep` of every row, with the columns that `work` computes from its text, `size` bytes of text at a time.
 
     `keep` defaults to all columns but the text. `results` is the schema of the new columns; an input
     column with the name of a new one gives way to it.
@@ -180,7 +181,7 @@ def annotate(
 
     def run(batches):
         for batch in batches:
-            parts = [work(piece) for piece in pieces(batch.column(len(kept)))]
+            parts = [work(piece) for piece in pieces(batch.column(len(kept)), size)]
             columns = [batch.column(i) for i in range(len(kept))]
             for name, kind in types:
                 columns.append(pa.chunked_array([pa.array(p[name], type=kind) for p in parts], kind).combine_chunks())
@@ -199,13 +200,13 @@ def _arrow_types(schema: T.StructType) -> list[tuple[str, pa.DataType]]:
     return [(f.name, to_arrow_type(f.dataType)) for f in schema]
 
 
-def keep_rows(docs: DataFrame, wanted: Callable[[Piece], np.ndarray], text: str = "text") -> DataFrame:
+def keep_rows(docs: DataFrame, wanted: Callable[[Piece], np.ndarray], text: str = "text", size: int = PIECE_BYTES) -> DataFrame:
     """The rows whose texts `wanted` marks, with the columns of `docs` and no others."""
     at = [c.lower() for c in docs.columns].index(text.lower())
 
     def run(batches):
         for batch in batches:
-            marks = [wanted(piece) for piece in pieces(batch.column(at))]
+            marks = [wanted(piece) for piece in pieces(batch.column(at), size)]
             yield batch.filter(pa.array(np.concatenate(marks or [np.zeros(0, dtype=bool)])))
 
     return docs.mapInArrow(run, docs.schema)

@@ -81,8 +81,9 @@ def test_benchmark_passages(spark, docs, rows, none):
     for block in (64 << 20, 300):  # all items at once, and several blocks of them
         got = decontaminate.find_passages(docs, benchmark, block_bytes=block)
         assert {r.doc_id: (r.n_words, r.n_hit, list(r["items"])) for r in got.collect()} == expected
-    clean = decontaminate.remove_contaminated(docs, benchmark)
-    assert {r.doc_id for r in clean.collect()} == {k for k, v in expected.items() if not v[1]} and clean.columns == docs.columns
+        clean = decontaminate.remove_contaminated(docs, benchmark, block_bytes=block)
+        assert {r.doc_id for r in clean.collect()} == {k for k, v in expected.items() if not v[1]} and clean.columns == docs.columns
+    assert decontaminate.find_passages(none, benchmark).count() == decontaminate.remove_contaminated(none, benchmark).count() == 0
     assert decontaminate.find_passages(docs, none.select(F.col("doc_id").alias("item_id"), "text")).where("n_hit > 0").count() == 0
 
 
