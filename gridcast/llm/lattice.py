@@ -236,19 +236,21 @@ def count_words(docs: DataFrame, train: Column, text: str = "text") -> DataFrame
     return frame.mapInArrow(run, "hash long, word binary, n long").groupBy("hash", "word").agg(F.sum("n").alias("n"))
 
 
-def fit_pieces(words: DataFrame, ends: int, pieces: list[bytes], rounds: int = 2) -> tuple[PieceTable, np.ndarray, float]:
-    """Piece probabilities by expectation maximization over all words, and how many units they are shares of.
-
-    Every training word is also a piece of its own, which covers it whole. One use of each word is
-    spelled in pieces of the vocabulary, which so learn how new words are made; its `n - 1` further uses
-    and the ends of texts count as units beside these pieces. Those counts stay in the table of words, so
-    that the model grows with the corpus; what returns from each round is one number for each piece of
-    the vocabulary. The first counts take every place at which a piece fits.
+def fit_pieces(words: DataFrame, ends: int, pieces: list[bytes], rounds: int = 2) -> tuple[PieceTable, np.ndarray, float, float]:
+    """Piece probabilities by expectation maximization, the number of units they are shares of, and the discount of words.
+
+    Every training word is also a piece of its own, which covers it whole. A part of one use of each word,
+    the discount, is spelled in pieces of the vocabulary, which so learn how new words are made; the rest of
+    its uses and the ends of texts count as units beside these pieces. The discount follows from how many words
+    occur once and twice. The words' counts stay in their table, so that the model grows with the corpus;
+    what returns from each round is one number for each piece of the vocabulary. The first counts take
+    every place at which a piece fits.
     """
     spark = words.sparkSession
     table = PieceTable(pieces)
     shared = texts.share(spark, table)
-    again = words.where("n > 1").agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0))).first()[0]
+    uses, distinct, once, twice = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    discount = (once + 1) / (once + 2 * twice + 2)
     chances, total = None, 0.0
     for _ in range(rounds + 1):
         given = texts.share(spark, chances)
@@ -256,7 +258,7 @@ def fit_pieces(words: DataFrame, ends: int, pieces: list[bytes], rounds: int = 2
         def run(batches, given=given):
             counts = np.zeros(len(shared.value.hashes))
             for batch in batches:
-                counts += expected_counts(batch.column(0).to_pylist(), np.ones(len(batch)), shared.value, given.value)
+                counts += expected_counts(batch.column(0).to_pylist(), np.full(len(batch), discount), shared.value, given.value)
             some = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["piece", "n"])
 
@@ -264,9 +266,9 @@ def fit_pieces(words: DataFrame, ends: int, pieces: list[bytes], rounds: int = 2
         counts = np.zeros(len(table.hashes))
         counts[:-1] = 0.1
         counts[sums.column("piece").to_numpy()] += sums.column("n").to_numpy()
-        total = counts.sum() + again + ends + 0.1
+        total = counts.sum() + uses - discount * distinct + ends + 0.1
         chances = counts / total
-    return table, chances, total
+    return table, chances, total, discount
 
 
 def _common(words: DataFrame, most: int) -> CommonWords:
@@ -294,7 +296,7 @@ def score_texts(
     last. The rows that `train` marks are learned from. Adds, beside the columns `keep` (default: all but
     the text), `n_tokens`, `n_known` (tokens seen in training), `train_tokens`, `base_score` (add-one word
     frequencies) and `score`: the sum over every segmentation of each word into vocabulary pieces, the
-    word itself among them if it recurs in training. Words may have any length.
+    word itself among them if training has it. Words may have any length.
     A null or empty text is only its end token.
 
     Each distinct word is scored once. The `common` most frequent ones are sent to all tasks, which sum
@@ -307,12 +309,12 @@ def score_texts(
     ends = docs.where(learned).count()
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
     tokens, distinct = tokens + ends, distinct + (ends > 0)
-    table, chances, total = fit_pieces(words, ends, pieces, rounds)
+    table, chances, total, discount = fit_pieces(words, ends, pieces, rounds)
     model = texts.share(spark, (table, chances))
 
     def score(batches):
         for batch in batches:
-            whole = np.maximum(batch.column(2).to_numpy() - 1, 0) / total
+            whole = np.maximum(batch.column(2).to_numpy() - discount, 0) / total
             with np.errstate(divide="ignore"):
                 scores = np.logaddexp(log_chances(batch.column(1).to_pylist(), *model.value), np.log(whole)) / LN10
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(scores)], names=["hash", "n", "score"])
