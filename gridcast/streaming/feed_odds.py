@@ -39,8 +39,9 @@ def merge_batch(table: str, batch: DataFrame, schedule: DataFrame, name_map: Dat
         ROW_INDEX, F.monotonically_increasing_id()
     ).persist()
     matched = od.match_feed_games(feed, schedule, name_map)
-    rows = od.flatten_feed_odds(matched, schedule, preferred, order=("fetched_at", "id"), carry=("id",))
+    rows = od.flatten_feed_odds(matched, schedule, preferred, order=("fetched_at", "id"), carry=("id",)).persist()
     merge_partitions(table, rows, ["game_id"], ["fetched_at", "id"])
+    rows.unpersist()
     feed.unpersist()
 
 

@@ -26,11 +26,18 @@ def clean_batch(batch: DataFrame, schedule: DataFrame) -> DataFrame:
 
 
 def run_plays_stream(
-    spark: SparkSession, plays_path: str, schedule: DataFrame, table: str, checkpoint: str, max_files_per_trigger: int = 100
+    spark: SparkSession, plays_path: str, schedule: DataFrame, table: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Consume every available play file into `table`; return the table. Restartable from `checkpoint`."""
+    """Consume every available play file into `table`; return the table. Restartable from `checkpoint`.
+
+    All waiting files make one batch, so that each week is written once however many there are;
+    `max_files_per_trigger` splits them into batches that are committed one by one.
+    """
     checkpoint_dir(spark)
-    stream = spark.readStream.schema(schema_of("plays")).option("maxFilesPerTrigger", max_files_per_trigger).parquet(plays_path)
+    reader = spark.readStream.schema(schema_of("plays"))
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(plays_path)
 
     def merge(batch: DataFrame, _: int) -> None:
         merge_partitions(table, clean_batch(batch, schedule), ["game_id", "play_id"], ["ingested_at"])

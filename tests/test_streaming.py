@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from gridcast.plans import runs
@@ -44,3 +46,15 @@ def test_incremental_play_load_equals_batch_load(spark, small, tmp_path):
     assert_same_rows(out.select(*cols).collect(), expected, "stream")
     again = run_plays_stream(spark, f"{src}/*/*.parquet", lk.schedule, table, ckpt)
     assert_same_rows(again.select(*cols).collect(), expected, "restart")
+
+
+def test_waiting_play_files_make_one_batch_written_once(spark, small, tmp_path):
+    lk = runs.lake(spark, small)
+    plays = spark.read.parquet(f"{small}/plays.parquet").where("season_type = 'REG'").limit(303)
+    plays.repartition(101).write.parquet(str(tmp_path / "plays"))
+    assert len(list((tmp_path / "plays").glob("*.parquet"))) > 100
+    shared = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(shared.glob("rdd-*"))
+    run_plays_stream(spark, f"{tmp_path}/plays/*.parquet", lk.schedule, str(tmp_path / "table"), str(tmp_path / "ckpt"))
+    assert [p.name for p in (tmp_path / "ckpt" / "commits").iterdir() if p.name.isdigit()] == ["0"]
+    assert set(shared.glob("rdd-*")) == before  # no second copy of the rows
