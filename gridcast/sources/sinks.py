bootstrap_load: write seasons without sorting the plays first

Symptom: The first load spills when it writes plays and player roles by season.
Evidence: Spark sorts all rows of a task by season before it writes the first one. On 526 MB of plays (10.2 million rows kept, 6 cores, 4.8 GB heap) this sort alone spilled 1,030 MB, with 493 MB of execution memory in one task.
Fix: While a partitioned table is written, a task keeps the files of up to 32 seasons open and puts each row straight into its file. Only rows of further seasons are sorted.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 991 -> 833 s, shuffle 1.80 -> 0.81 GB, spill 1.70 -> 0.00 GB, read 1.11 -> 1.14 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 811 -> 571 MB; at 6 GB of input CPU 3950 -> 3059 s, shuffle 12.39 -> 6.40 GB, spill 8.21 -> 0.00 GB, read 6.55 -> 6.69 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 1514 -> 671 MB; with hot keys, at 1 GB of input CPU 932 -> 803 s, shuffle 1.59 -> 0.70 GB, spill 0.62 -> 0.00 GB, read 1.10 -> 1.13 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 877 -> 504 MB.

@@ -10,7 +10,8 @@ of one season alone (`_p000003/season=2026`), which takes the place of that seas
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -20,6 +21,25 @@ from pyspark.sql.types import StringType, StructType
 
 from gridcast.functions.dedupe import latest_per_key
 
+# Partitions, such as seasons, whose files one task keeps open at once.
+OPEN_PARTITIONS = 32
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks put each row straight into the file of its partition.
+
+    By default Spark sorts all rows of a task by partition before it writes the first, so wide rows spill.
+    A task that meets more than `OPEN_PARTITIONS` partitions still sorts the rows of the others.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, OPEN_PARTITIONS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
 
 class TableStore:
     """Versioned Parquet tables under one root folder (any Hadoop-compatible file system)."""
@@ -117,7 +137,8 @@ class TableStore:
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(path)
+        with unsorted_writes(df.sparkSession):
+            w.parquet(path)
         return self.spark.read.parquet(path)
 
     def overwrite_season(self, name: str, season: int, rows: DataFrame) -> None:

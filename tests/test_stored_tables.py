@@ -152,3 +152,26 @@ def test_a_replaced_season_hides_its_older_version(spark, store):
     assert sorted(map(tuple, store.read("t").collect())) == [(1, 2024), (1, 2026), (3, 2025)]
     store.overwrite("t", rows, ["season"])
     assert store.read("t").count() == 3 and not store.season_parts("t")
+
+
+def test_partitioned_writes_do_not_sort_rows_by_season(spark, store, tmp_path, monkeypatch):
+    """Rows stay whole with more seasons than a task keeps open and with an unknown one; so does the session's setting."""
+    from pyspark.sql import DataFrameWriter
+
+    setting, real, plans = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    rows = spark.createDataFrame([(i, 1980 + i % 50 if i else None) for i in range(200)], "id long, season int").coalesce(1)
+    spark.sql(f"CREATE TABLE by_season (id long, season int) USING parquet PARTITIONED BY (season) LOCATION '{tmp_path}/by_season'")
+
+    def planned(writer, path):
+        plans.append(spark.sql("EXPLAIN INSERT INTO by_season SELECT id, CAST(id % 9 AS int) FROM range(99)").first()[0])
+        real(writer, path)
+
+    try:
+        monkeypatch.setattr(DataFrameWriter, "parquet", planned)
+        before = spark.conf.get(setting)
+        written = store.overwrite("t", rows, ["season"])
+        assert spark.conf.get(setting) == before
+    finally:
+        spark.sql("DROP TABLE by_season")
+    assert len(plans) == 1 and "Insert" in plans[0] and "Sort" not in plans[0]
+    assert sorted(map(tuple, written.collect()), key=lambda r: r[0]) == sorted(map(tuple, rows.collect()), key=lambda r: r[0])
