weekly_refresh: look for repeated player roles only in repeated plays

Symptom: The refresh spills when it fills the table of player roles.
Evidence: To drop repeats, all entries (two a play here) were sorted, shuffled and sorted again, though stored plays hardly ever repeat. On 526 MB of plays (10.2 million rows kept, 6 cores, 4.8 GB heap) these steps spilled 543 MB, shuffled 527 MB and held up to 889 MB of execution memory in one task.
Fix: The ids of plays that come more than once are found first, from the id columns alone. Only the entries of those plays are compared; all others are written where they are read.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1264 -> 980 s, shuffle 1.95 -> 0.96 GB, spill 1.81 -> 0.00 GB, read 2.17 -> 2.20 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 945 -> 573 MB; at 6 GB of input CPU 4383 -> 3401 s, shuffle 13.34 -> 7.35 GB, spill 8.21 -> 0.00 GB, read 12.70 -> 12.85 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 1447 -> 671 MB; with hot keys, at 1 GB of input CPU 1312 -> 1071 s, shuffle 1.90 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.43 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 944 -> 505 MB.

@@ -69,6 +69,19 @@ def drop_older_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str])
     return df.join(repeated, same, "left").where(kept).select(*df.columns)
 
 
+def split_repeated(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of `df` that have their `keys` to themselves, and those that share them with others.
+
+    For large tables where few keys repeat: only the second part has to be brought together by key. The
+    repeated keys are found from the key columns alone and stored, so that while they are small enough to be
+    sent to every task, neither part is shuffled.
+    """
+    repeated = df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = stored(repeated.where("_copies > 1").drop("_copies"))
+    same = [df[k].eqNullSafe(repeated[f"_k{i}"]) for i, k in enumerate(keys)]
+    return df.join(repeated, same, "left_anti"), df.join(repeated, same, "left_semi")
+
+
 def _latest_by_semi_join(df: DataFrame, keys: list[str], order: list[str], keep: list[str]) -> DataFrame:
     best = df.groupBy(*keys).agg(F.max(F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)])).alias("_b"))
     best = best.select(

@@ -96,7 +96,7 @@ def bootstrap_load(lk: Lake, store: TableStore, seasons: Sequence[int] | None =
     ingest_closing_odds(lk, store)
     plays = store.overwrite("play_by_play", ingest.load_plays(ingest.dated(lk.raw("plays")), lk.schedule, seasons, False, RUN_TIME), ["season"])
     store.overwrite("players", pl.player_dimension(file_order(rosters)))
-    store.overwrite("player_roles", pl.player_roles(plays), ["season"])
+    store.overwrite("player_roles", pl.player_roles(plays, few_repeats=True), ["season"])
     tables = ("teams", "games", "rosters", "game_odds", "odds_lines", "game_odds_latest", "odds_ingest_gaps", "play_by_play", "players", "player_roles")
 
     _describe(lk, store, tables)
@@ -140,7 +140,7 @@ def _refresh_plays(store: TableStore, incoming: DataFrame, season: int) -> None:
     for part in [season, *touched]:
         rows = incoming.where(F.col("season") == part)
         store.overwrite_season("play_by_play", part, rows)
-        store.overwrite_season("player_roles", part, pl.player_roles(rows))
+        store.overwrite_season("player_roles", part, pl.player_roles(rows, few_repeats=True))
 
 
 def weekly_refresh(lk: Lake, store: TableStore, season: int | None = None, strict: bool = True) -> DataFrame:
@@ -172,7 +172,7 @@ def weekly_refresh(lk: Lake, store: TableStore, season: int | None = None, stric
     if not store.exists("play_by_play"):
         store.overwrite("play_by_play", ingest.load_plays(plays.where(earlier), lk.schedule, ingested_at=RUN_TIME), ["season"])
     if not store.exists("player_roles"):
-        store.overwrite("player_roles", pl.player_roles(store.read("play_by_play")), ["season"])
+        store.overwrite("player_roles", pl.player_roles(store.read("play_by_play"), few_repeats=True), ["season"])
     _refresh_plays(store, ingest.load_plays(plays.where(now), lk.schedule, ingested_at=RUN_TIME), season)
     rosters = store.read("rosters")
     store.overwrite("players", pl.player_dimension(file_order(rosters)))

@@ -175,3 +175,35 @@ def test_partitioned_writes_do_not_sort_rows_by_season(spark, store, tmp_path, m
         spark.sql("DROP TABLE by_season")
     assert len(plans) == 1 and "Insert" in plans[0] and "Sort" not in plans[0]
     assert sorted(map(tuple, written.collect()), key=lambda r: r[0]) == sorted(map(tuple, rows.collect()), key=lambda r: r[0])
+
+
+PLAY = "game_id string, play_id double, season int, passer_player_id string, passer_player_name string, rusher_player_id string"
+
+
+def test_roles_of_plays_that_come_once_are_not_shuffled(spark):
+    from gridcast.operators.players import player_roles
+
+    roles = player_roles(spark.createDataFrame([("g", 1.0, 2025, "p", "P", "r"), ("g", 2.0, 2025, "p", "P", None)], PLAY), few_repeats=True)
+    plan = roles._jdf.queryExecution().executedPlan().toString()
+    once = plan.partition("Union")[2].partition("LeftAnti")[0]  # what is done with plays that come once
+    assert "BroadcastHashJoin" in once and "Exchange" not in once and "Aggregate" not in once
+    assert roles.count() == 3
+
+
+def test_roles_of_repeated_plays_are_told_once(spark):
+    """Copies of a play may name other players; plays without an id, game or players count like any others."""
+    from gridcast.operators.players import player_roles
+
+    nan = float("nan")
+    rows = [
+        ("g", 1.0, 2025, "p", "P", "r"), ("g", 1.0, 2025, "p", "P", "s"), ("g", 2.0, 2025, "p", "P", "p"), ("g", 3.0, 2025, None, None, None),
+        ("g", None, 2025, "p", "P", None), ("g", None, 2025, "p", "P", None), (None, 1.0, 2025, "p", "P", None), (None, 1.0, 2025, "p", "P", None),
+        ("h", nan, 2025, "p", "P", None), ("h", nan, 2025, "p", "P", None), ("h", 0.0, 2025, "p", "P", None), ("h", -0.0, 2025, "p", "P", None),
+    ]
+    expected = sorted([
+        ("g", "1.0", "p", "passer"), ("g", "1.0", "r", "rusher"), ("g", "1.0", "s", "rusher"), ("g", "2.0", "p", "passer"), ("g", "2.0", "p", "rusher"),
+        ("g", "None", "p", "passer"), ("None", "1.0", "p", "passer"), ("h", "nan", "p", "passer"), ("h", "0.0", "p", "passer"),
+    ])
+    for few_repeats in (False, True):
+        roles = player_roles(spark.createDataFrame(rows, PLAY), few_repeats=few_repeats).collect()
+        assert sorted((str(r.game_id), str(r.play_id).lstrip("-"), r.player_id, r.role) for r in roles) == expected
