incremental_plays_load: pick the newest plays where they are read

Symptom: The incremental load spills while it looks for the newest copy of each play.
Evidence: Each task sorted all its wide rows by play before the shuffle, and again after it. On 526 MB of plays (11.1 million rows, 6 cores, 4.8 GB heap) this spilled 1,027 MB and shuffled 1,846 MB, before another shuffle gathered each week.
Fix: Plays delivered more than once are found from their ids and times. Older copies are dropped where they are read, and only copies that are equally new are still grouped by play.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 746 -> 803 s, shuffle 6.69 -> 2.75 GB, spill 0.69 -> 0.00 GB, read 1.82 -> 3.40 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 910 -> 274 MB; at 6 GB of input CPU 3234 -> 3117 s, shuffle 41.76 -> 16.38 GB, spill 8.11 -> 0.00 GB, read 10.83 -> 20.13 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 1409 -> 671 MB; with hot keys, at 1 GB of input CPU 778 -> 778 s, shuffle 5.62 -> 2.35 GB, spill 0.77 -> 0.00 GB, read 1.81 -> 3.41 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 910 -> 240 MB.

@@ -82,6 +82,16 @@ def split_repeated(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataF
     return df.join(repeated, same, "left_anti"), df.join(repeated, same, "left_semi")
 
 
+def latest_in_place(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per `keys`, like `latest_per_key`, for large tables of wide rows.
+
+    Older copies are dropped where they are read. Only rows that are equally new are then grouped by key, so
+    that tasks do not sort all their rows.
+    """
+    once, tied = split_repeated(drop_older_copies(df, keys, order), keys)
+    return once.unionByName(latest_per_key(tied, keys, order))
+
+
 def _latest_by_semi_join(df: DataFrame, keys: list[str], order: list[str], keep: list[str]) -> DataFrame:
     best = df.groupBy(*keys).agg(F.max(F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)])).alias("_b"))
     best = best.select(

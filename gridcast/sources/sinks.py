@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from gridcast.functions.dedupe import latest_per_key
+from gridcast.functions.dedupe import latest_in_place, latest_per_key
 
 # Partitions, such as seasons, whose files one task keeps open at once.
 OPEN_PARTITIONS = 32
@@ -230,13 +230,14 @@ def replace_season_partition(
 
 
 def merge_partitions(
-    path: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], partition_by: Sequence[str] = ("season", "week")
+    path: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], partition_by: Sequence[str] = ("season", "week"), large: bool = False
 ) -> None:
     """Merge `rows` into a partitioned table: the row with the greatest `order` stays for each key.
 
     Only the partitions that `rows` touch are read and rewritten, spread over as many tasks as their size
     asks for. A key must always belong to the same partition. Merging the same rows again changes nothing.
-    `rows` are read twice, first for their partitions alone; persist them if they are costly to make.
+    `rows` are read twice, first for their partitions alone; persist them if they are costly to make. With
+    `large`, for many wide rows, they are read again to find equal keys, which spares sorting them all.
     """
     spark = rows.sparkSession
     part = F.format_string("/".join(["%s"] * len(partition_by)), *partition_by)
@@ -247,7 +248,7 @@ def merge_partitions(
         if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
             both = spark.read.parquet(path).where(part.isin(touched)).select(*rows.columns).unionByName(rows)
         # A dynamic overwrite replaces partitions when all tasks are done, so the plan may read what it replaces.
-        merged = latest_per_key(both, keys, order)
+        merged = (latest_in_place if large else latest_per_key)(both, keys, order)
         writer = merged.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 

@@ -40,7 +40,7 @@ def run_plays_stream(
     stream = reader.parquet(plays_path)
 
     def merge(batch: DataFrame, _: int) -> None:
-        merge_partitions(table, clean_batch(batch, schedule), ["game_id", "play_id"], ["ingested_at"])
+        merge_partitions(table, clean_batch(batch, schedule), ["game_id", "play_id"], ["ingested_at"], large=True)
 
     query = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()

@@ -58,3 +58,31 @@ def test_waiting_play_files_make_one_batch_written_once(spark, small, tmp_path):
     run_plays_stream(spark, f"{tmp_path}/plays/*.parquet", lk.schedule, str(tmp_path / "table"), str(tmp_path / "ckpt"))
     assert [p.name for p in (tmp_path / "ckpt" / "commits").iterdir() if p.name.isdigit()] == ["0"]
     assert set(shared.glob("rdd-*")) == before  # no second copy of the rows
+
+
+def test_newest_plays_are_picked_where_they_are_read(spark):
+    """Newer, equally new and equal copies, and unknown keys and times, leave one row each, as grouping all rows does."""
+    from gridcast.functions.dedupe import latest_in_place, latest_per_key
+
+    rows = [
+        ("g", 1.0, 1, "old"), ("g", 1.0, 2, "new"), ("g", 2.0, 3, "same"), ("g", 2.0, 3, "same"), ("g", 2.0, 1, "old"), ("g", 3.0, 1, "only"),
+        ("g", None, 1, "old"), ("g", None, 2, "new"), (None, 1.0, None, "undated"), (None, 1.0, 1, "dated"), ("h", 1.0, None, "same"), ("h", 1.0, None, "same"),
+    ]
+    plays = spark.createDataFrame(rows, "game_id string, play_id double, ingested_at long, desc string")
+    picked = latest_in_place(plays, ["game_id", "play_id"], ["ingested_at"])
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    once = plan.partition("Union")[2].partition("LeftAnti")[0]  # what is done with rows that are the newest alone
+    assert "BroadcastHashJoin" in once and "Exchange" not in once and "Aggregate" not in once
+    assert_same_rows(picked.collect(), latest_per_key(plays, ["game_id", "play_id"], ["ingested_at"]).select(*plays.columns).collect(), "newest")
+
+
+def test_merging_rows_again_or_none_leaves_the_table(spark, tmp_path):
+    from gridcast.sources.sinks import merge_partitions
+
+    table = str(tmp_path / "table")
+    rows = spark.createDataFrame([(i, i % 3, 2025, i % 40 if i else None, i) for i in range(120)], "id long, at long, season int, week int, n long")
+    merge_partitions(table, rows.limit(0), ["id"], ["at"], large=True)
+    assert not (tmp_path / "table").exists()
+    for part in (rows, rows, rows.limit(0), rows.where("week = 7")):
+        merge_partitions(table, part, ["id"], ["at"], large=True)
+        assert sorted(r.n for r in spark.read.parquet(table).collect()) == list(range(120))
