incremental_plays_load: do not look for weeks to merge in a new table

Symptom: The first load reads all plays once just to list their weeks.
Evidence: That list selects stored weeks to merge with, and a new table has none. On 526 MB of plays (6 cores) the pass took 68 of 548 CPU seconds.
Fix: If the table does not exist yet, only one row is read, to see whether there is anything to write.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 746 -> 803 s, shuffle 6.69 -> 2.75 GB, spill 0.69 -> 0.00 GB, read 1.82 -> 3.40 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 910 -> 274 MB; at 6 GB of input CPU 3234 -> 3117 s, shuffle 41.76 -> 16.38 GB, spill 8.11 -> 0.00 GB, read 10.83 -> 20.13 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 1409 -> 671 MB; with hot keys, at 1 GB of input CPU 778 -> 778 s, shuffle 5.62 -> 2.35 GB, spill 0.77 -> 0.00 GB, read 1.81 -> 3.41 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 910 -> 240 MB.

@@ -241,11 +241,14 @@ def merge_partitions(
     """
     spark = rows.sparkSession
     part = F.format_string("/".join(["%s"] * len(partition_by)), *partition_by)
-    touched = [r[0] for r in rows.select(part).distinct().collect()]  # as many as there are weeks at most
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    held = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+    found = rows.select(*partition_by)
+    found = found.distinct() if held else found.limit(1)  # a new table has no partitions to merge with
+    touched = [r[0] for r in found.select(part).collect()]  # as many as there are weeks at most
     if touched:
         both = rows
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        if held:
             both = spark.read.parquet(path).where(part.isin(touched)).select(*rows.columns).unionByName(rows)
         # A dynamic overwrite replaces partitions when all tasks are done, so the plan may read what it replaces.
         merged = (latest_in_place if large else latest_per_key)(both, keys, order)
