incremental_plays_load: write weeks without sorting their plays first

Symptom: The largest tasks of the incremental load are those that write the weeks.
Evidence: Each sorted all its rows by season and week before it wrote the first one. On 526 MB of plays (6 cores) one task held 386 MB of execution memory for that.
Fix: A task keeps the files of up to 32 weeks open and puts each row straight into its file, as the other partitioned writes do.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 746 -> 803 s, shuffle 6.69 -> 2.75 GB, spill 0.69 -> 0.00 GB, read 1.82 -> 3.40 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 910 -> 274 MB; at 6 GB of input CPU 3234 -> 3117 s, shuffle 41.76 -> 16.38 GB, spill 8.11 -> 0.00 GB, read 10.83 -> 20.13 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 1409 -> 671 MB; with hot keys, at 1 GB of input CPU 778 -> 778 s, shuffle 5.62 -> 2.35 GB, spill 0.77 -> 0.00 GB, read 1.81 -> 3.41 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 910 -> 240 MB.

@@ -253,7 +253,8 @@ def merge_partitions(
         # A dynamic overwrite replaces partitions when all tasks are done, so the plan may read what it replaces.
         merged = (latest_in_place if large else latest_per_key)(both, keys, order)
         writer = merged.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+        with unsorted_writes(spark):
+            writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def upsert_by_key(
