bootstrap_load: keep room for every season while plays are written

Symptom: A task that meets 32 seasons or more sorts its plays after all, with many files open besides.
Evidence: One task that wrote 88 MB of plays dealt over 32 seasons held 875 MB of live heap, and 776 MB when it only sorted them.
Fix: Up to 64 partitions stay open in a task, more than there are seasons since 1999.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 991 -> 833 s, shuffle 1.80 -> 0.81 GB, spill 1.70 -> 0.00 GB, read 1.11 -> 1.14 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 811 -> 571 MB; at 6 GB of input CPU 3950 -> 3059 s, shuffle 12.39 -> 6.40 GB, spill 8.21 -> 0.00 GB, read 6.55 -> 6.69 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 1514 -> 671 MB; with hot keys, at 1 GB of input CPU 932 -> 803 s, shuffle 1.59 -> 0.70 GB, spill 0.62 -> 0.00 GB, read 1.10 -> 1.13 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 877 -> 504 MB.

@@ -21,8 +21,8 @@ from pyspark.sql.types import StringType, StructType
 
 from gridcast.functions.dedupe import latest_in_place, latest_per_key
 
-# Partitions, such as seasons, whose files one task keeps open at once.
-OPEN_PARTITIONS = 32
+# Partitions whose files one task keeps open at once: more than there are seasons since 1999.
+OPEN_PARTITIONS = 64
 
 
 @contextmanager
@@ -30,7 +30,7 @@ def unsorted_writes(spark: SparkSession) -> Iterator[None]:
     """Let tasks put each row straight into the file of its partition.
 
     By default Spark sorts all rows of a task by partition before it writes the first, so wide rows spill.
-    A task that meets more than `OPEN_PARTITIONS` partitions still sorts the rows of the others.
+    A task that meets `OPEN_PARTITIONS` of them sorts the rest of its rows after all.
     """
     setting = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(setting)

@@ -159,7 +159,7 @@ def test_partitioned_writes_do_not_sort_rows_by_season(spark, store, tmp_path, m
     from pyspark.sql import DataFrameWriter
 
     setting, real, plans = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
-    rows = spark.createDataFrame([(i, 1980 + i % 50 if i else None) for i in range(200)], "id long, season int").coalesce(1)
+    rows = spark.createDataFrame([(i, 1900 + i % 90 if i else None) for i in range(200)], "id long, season int").coalesce(1)
     spark.sql(f"CREATE TABLE by_season (id long, season int) USING parquet PARTITIONED BY (season) LOCATION '{tmp_path}/by_season'")
 
     def planned(writer, path):
